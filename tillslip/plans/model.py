@@ -240,6 +240,11 @@ class Warehouse:
     def clean_receipts(self) -> DataFrame:
         return C.clean_receipts(self.receipt_lines)
 
+    @cached_property
+    def clean_receipts_with_export(self) -> DataFrame:
+        """Cleaned receipts plus each line's ``exported_at``."""
+        return C.clean_receipts(self.receipt_lines, keep=("exported_at",))
+
     @cached_property
     def clean_items(self) -> DataFrame:
         return C.clean_items(self.receipt_lines)
@@ -286,13 +291,22 @@ class Warehouse:
         return getattr(self, name)
 
     # shared join shapes -----------------------------------------------------
+    def brands_for_join(self, columns=("name",)) -> DataFrame:
+        """``dim_brands`` narrowed to barcode plus ``columns``, hinted for
+        broadcast only when the brand export passed its size check."""
+        return maybe_broadcast(self.dim_brands.select("barcode", *columns), self.brand_bound)
+
     def brand_join(self, receipt_columns=("receipt_id", "user_id", "date_scanned",
                                           "total_spent"),
                    brand_columns=("name",)) -> DataFrame:
         """fct_receipts ⋈ fct_items ⋈ dim_brands, all inner; a NULL barcode never
-        matches.  The brand side is broadcast only when its size check passed."""
-        brands = self.dim_brands.select("barcode", *brand_columns)
+        matches.
+
+        Items meet the (small) brand side first; the receipt join then pairs two
+        sides that both come out of the per-receipt shuffle of the current-state
+        selection, so it needs no further exchange of its own.
+        """
         items = self.fct_items.where(F.col("barcode").isNotNull())
-        items_branded = items.join(maybe_broadcast(brands, self.brand_bound), "barcode")
+        items_branded = items.join(self.brands_for_join(brand_columns), "barcode")
         receipts = self.fct_receipts.select(*receipt_columns)
         return items_branded.join(receipts, "receipt_id")

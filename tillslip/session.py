@@ -43,21 +43,20 @@ def build_session(master: str | None = None, app_name: str = "tillslip",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder used for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session (or the context's checkpoint
-    directory).  Raises when neither is set: iterative jobs need a shared,
-    fault-tolerant folder and must not fall back to a machine-local one.
+    Uses the context's checkpoint directory or ``spark.checkpoint.dir`` from
+    the session.  Only when neither is set does it fall back to a folder in
+    the session's warehouse directory -- the cluster's shared table storage,
+    never a machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared checkpoint folder")
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or sc.getConf().get("spark.checkpoint.dir", None)
+                  or f"{output_root(spark)}/checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
