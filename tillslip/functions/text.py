@@ -9,9 +9,9 @@
 4. everything but ASCII letters, digits and white space is deleted;
 5. white space is stripped from both ends (inner spacing and case survive).
 
-Spark has no Unicode normalisation function, so step 2 alone runs in an
-Arrow-batched pandas UDF; the other steps are JVM expressions.  White space
-means Python's ASCII white space: space, \\t \\n \\v \\f \\r and \\x1c-\\x1f.
+Spark has no Unicode normalisation function, so the rule runs as one small
+Arrow-batched pandas UDF.  It is applied only to the brand catalogue's names,
+categories and codes, a table that does not grow with the receipts.
 """
 
 from __future__ import annotations
@@ -23,34 +23,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_WS = r"\s\x1c-\x1f"
 
-
-def _make_ascii_fold():
+def _make_clean_text_udf():
     # Built inside a function so that Spark ships the UDF by value: Python
     # workers need nothing from this package to run it.
+    import re
     import unicodedata
 
-    def ascii_fold(values: pd.Series) -> pd.Series:
-        """NFKD-decompose and drop every non-ASCII character (vectorised)."""
-        return values.map(
-            lambda t: unicodedata.normalize("NFKD", t).encode("ascii", "ignore").decode("ascii"),
-            na_action="ignore")
+    dropped = re.compile(r"[^a-zA-Z0-9\s]")
+
+    def clean_one(text: str):
+        if not text:
+            return None
+        folded = unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii")
+        return dropped.sub("", folded.replace("&", "and")).strip()
+
+    def clean_texts(values: pd.Series) -> pd.Series:
+        """Clean each non-null value (vectorised over an Arrow batch)."""
+        return values.map(clean_one, na_action="ignore")
 
-    return F.pandas_udf(ascii_fold, StringType())
+    return F.pandas_udf(clean_texts, StringType())
 
 
-ascii_fold = _make_ascii_fold()
+clean_text_udf = _make_clean_text_udf()
 
 
 def clean_text(col: Column | str) -> Column:
     """Clean a name or category as described in the module docstring."""
     c = F.col(col) if isinstance(col, str) else col
-    folded = ascii_fold(c)
-    spelled = F.replace(folded, F.lit("&"), F.lit("and"))
-    kept = F.regexp_replace(spelled, rf"[^a-zA-Z0-9{_WS}]", "")
-    stripped = F.regexp_replace(kept, rf"^[{_WS}]+|[{_WS}]+$", "")
-    return F.when(c.isNull() | (c == ""), F.lit(None).cast("string")).otherwise(stripped)
+    return clean_text_udf(c)
 
 
 # Description keywords that name a brand when the barcode does not, in the

@@ -64,12 +64,11 @@ def top_brands_by_description(wh: Warehouse, rules=None) -> DataFrame:
     """Top five labels in the newest scan month, reading the brand from item
     description keywords instead of the brand table; counts distinct receipts."""
     month = newest_scan_month(wh.fct_receipts)
-    receipts = wh.fct_receipts.where(in_month(F.col("date_scanned"), month)).select("receipt_id")
-    items = wh.fct_items.select("receipt_id", "description")
+    rows = wh.receipt_items(("receipt_id", "date_scanned")).where(
+        in_month(F.col("date_scanned"), month))
     label = keyword_label(F.col("description")) if rules is None else keyword_label(
         F.col("description"), rules)
-    rows = items.join(receipts, "receipt_id").select("receipt_id", label.alias("brand_name"))
-    counts = rows.groupBy("brand_name").agg(
+    counts = rows.groupBy(label.alias("brand_name")).agg(
         F.count_distinct("receipt_id").cast("bigint").alias("receipts_scanned"))
     top = _top_names(counts, "receipts_scanned")
     return top.select(F.lit(month).cast("date").alias("latest_month"), "brand_name",
@@ -136,14 +135,12 @@ def status_spend_comparison(wh: Warehouse,
 # --- new-user brand questions ------------------------------------------------
 
 def _receipt_brand_lines(wh: Warehouse) -> DataFrame:
-    """Per receipt and brand name: joined item lines, with the receipt's user
-    and total.  Items are aggregated per receipt before any user join."""
-    branded = wh.fct_items.where(F.col("barcode").isNotNull()).join(
-        wh.brands_for_join(), "barcode")
-    per_receipt = branded.groupBy("receipt_id", "name").agg(
+    """Per receipt and brand name: joined item lines and item spend, with the
+    receipt's user and total.  Lines are aggregated per receipt before any
+    user join, so the user join sees one row per receipt and brand."""
+    joined = wh.brand_join(("receipt_id", "user_id", "total_spent"))
+    return joined.groupBy("receipt_id", "user_id", "total_spent", "name").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("final_price").alias("item_spend"))
-    receipts = wh.fct_receipts.select("receipt_id", "user_id", "total_spent")
-    return per_receipt.join(receipts, "receipt_id")
 
 
 def _spend_by_brand(rows: DataFrame) -> DataFrame:

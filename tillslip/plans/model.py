@@ -84,8 +84,9 @@ def current_receipt_lines(parsed_receipts: DataFrame) -> DataFrame:
     return winners.select("_id", "exported_at", "doc", F.parse_json("doc").alias("v"))
 
 
-def fct_receipts_from_clean(cleaned: DataFrame) -> DataFrame:
-    """Rename and type cleaned receipt columns into the fact table's shape."""
+def fct_receipts_from_clean(cleaned: DataFrame, keep=()) -> DataFrame:
+    """Rename and type cleaned receipt columns into the fact table's shape
+    (``keep`` names extra columns to carry along)."""
     status = F.col("rewardsReceiptStatus")
     return cleaned.select(
         F.col("_id").alias("receipt_id"),
@@ -96,6 +97,7 @@ def fct_receipts_from_clean(cleaned: DataFrame) -> DataFrame:
         .alias("rewards_receipt_status"),
         F.col("userId").alias("user_id"),
         F.col("bonusPointsEarnedReason").alias("bonus_points_earned_reason"),
+        *keep,
     )
 
 
@@ -105,8 +107,9 @@ def item_id(receipt_id: F.Column, item_pos: F.Column) -> F.Column:
     return F.concat(receipt_id, F.lit(":"), item_pos.cast("string"))
 
 
-def fct_items_from_clean(items: DataFrame) -> DataFrame:
-    """Type cleaned item rows into the fact table's shape."""
+def fct_items_from_clean(items: DataFrame, keep=()) -> DataFrame:
+    """Type cleaned item rows into the fact table's shape (``keep`` names
+    extra columns to carry along)."""
     partner = F.regexp_replace(F.col("partnerItemId"), r"^\s+|\s+$", "")
     return items.select(
         item_id(F.col("receipt_id"), F.col("item_pos")).alias("item_id"),
@@ -116,6 +119,7 @@ def fct_items_from_clean(items: DataFrame) -> DataFrame:
         to_int(F.col("quantityPurchased")).alias("quantity_purchased"),
         F.when(F.regexp_like(partner, F.lit(r"^[+-]?[0-9]+$")), partner.try_cast("int"))
         .alias("partner_item_id"),
+        *keep,
     )
 
 
@@ -296,17 +300,32 @@ class Warehouse:
         broadcast only when the brand export passed its size check."""
         return maybe_broadcast(self.dim_brands.select("barcode", *columns), self.brand_bound)
 
+    def receipt_items(self, receipt_columns=("receipt_id", "user_id", "date_scanned",
+                                             "total_spent")) -> DataFrame:
+        """fct_items rows with columns of their receipt (fct_receipts ⋈ fct_items).
+
+        Built from the model, an item and its receipt come from the same
+        current-state line, so the rows are produced by one explode of that
+        line -- no join and no second parse.  Over written model tables it is
+        the join on receipt_id.
+        """
+        extra = [c for c in receipt_columns if c != "receipt_id"]
+        if "fct_items" in self._model:
+            return self.fct_items.join(
+                self.fct_receipts.select("receipt_id", *extra), "receipt_id")
+        receipts = fct_receipts_from_clean(C.receipt_values(self.current_receipts, keep=("v",)),
+                                           keep=("v",))
+        exploded = receipts.select(
+            "receipt_id", *extra,
+            F.posexplode(C.item_list(F.col("v"))).alias("item_pos", "_item"))
+        exploded = exploded.withColumn("item_pos", F.col("item_pos").cast("int"))
+        cleaned = C.item_values(exploded, "_item", ["receipt_id", "item_pos", *extra])
+        return fct_items_from_clean(cleaned, keep=extra)
+
     def brand_join(self, receipt_columns=("receipt_id", "user_id", "date_scanned",
                                           "total_spent"),
                    brand_columns=("name",)) -> DataFrame:
         """fct_receipts ⋈ fct_items ⋈ dim_brands, all inner; a NULL barcode never
-        matches.
-
-        Items meet the (small) brand side first; the receipt join then pairs two
-        sides that both come out of the per-receipt shuffle of the current-state
-        selection, so it needs no further exchange of its own.
-        """
-        items = self.fct_items.where(F.col("barcode").isNotNull())
-        items_branded = items.join(self.brands_for_join(brand_columns), "barcode")
-        receipts = self.fct_receipts.select(*receipt_columns)
-        return items_branded.join(receipts, "receipt_id")
+        matches.  The brand side is broadcast only when its size check passed."""
+        items = self.receipt_items(receipt_columns).where(F.col("barcode").isNotNull())
+        return items.join(self.brands_for_join(brand_columns), "barcode")

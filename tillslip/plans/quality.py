@@ -74,14 +74,13 @@ def dq_negative_values(wh: Warehouse) -> DataFrame:
 
 def dq_item_count_mismatch(wh: Warehouse) -> DataFrame:
     """Receipts whose stated item count differs from their summed quantities;
-    NULL on either side is not a mismatch.  Items are summed per receipt
-    before the join."""
-    quantities = wh.fct_items.groupBy("receipt_id").agg(
-        F.sum("quantity_purchased").alias("_quantity"))
-    joined = wh.fct_receipts.select("receipt_id", "purchased_item_count").join(
-        quantities, "receipt_id", "left")
+    NULL on either side is not a mismatch (so receipts without items never
+    count).  Items are summed per receipt before the comparison."""
+    quantities = wh.receipt_items(("receipt_id", "purchased_item_count")).groupBy(
+        "receipt_id").agg(F.first("purchased_item_count").alias("purchased_item_count"),
+                          F.sum("quantity_purchased").alias("_quantity"))
     mismatch = F.col("purchased_item_count") != F.col("_quantity")
-    return count_rows_where(joined, mismatch, "Receipts with Item Count Mismatch")
+    return count_rows_where(quantities, mismatch, "Receipts with Item Count Mismatch")
 
 
 def dq_status_distribution(wh: Warehouse) -> DataFrame:
