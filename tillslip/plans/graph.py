@@ -14,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillslip.operators.sizing import maybe_broadcast
 from tillslip.plans import clean as C
-from tillslip.plans.model import Warehouse, flag_confirmed
+from tillslip.plans.model import Warehouse, brand_code_matches, flag_confirmed
 from tillslip.session import checkpoint_dir
 
 UNKNOWN = C.UNKNOWN
@@ -27,15 +26,8 @@ def brand_verification(wh: Warehouse) -> DataFrame:
     barcode has the code in its upper-cased description, and how many lines."""
     brands = wh.clean_brands.select("_id", "barcode", "brandCode").distinct()
     codes = brands.select("barcode", F.upper("brandCode").alias("_code")).distinct()
-    known = maybe_broadcast(codes.select("barcode").distinct(), wh.brand_bound)
-    lines = (wh.clean_items.where(F.col("barcode").isNotNull()
-                                  & F.col("description").isNotNull())
-             .join(known, "barcode", "left_semi")
-             .groupBy("barcode", F.upper("description").alias("_desc"))
-             .agg(F.count(F.lit(1)).alias("_lines")))
-    matches = (lines.join(maybe_broadcast(codes, wh.brand_bound), "barcode")
-               .where(F.col("_desc").contains(F.col("_code")))
-               .groupBy("barcode", "_code").agg(F.sum("_lines").alias("_matching")))
+    matches = brand_code_matches(codes, wh.clean_items, wh.brand_bound).withColumnRenamed(
+        "_lines", "_matching")
     joined = brands.withColumn("_code", F.upper("brandCode")).join(
         matches, ["barcode", "_code"], "left")
     matching = F.coalesce(F.col("_matching"), F.lit(0)).cast("bigint")

@@ -150,24 +150,35 @@ def build_dim_users(clean_users: DataFrame) -> DataFrame:
     return fail_on_repeated_key(distinct_rows, ["user_id"], "dim_users.user_id")
 
 
+def brand_code_matches(codes: DataFrame, items: DataFrame,
+                       brand_bound: SizeBound | None = None) -> DataFrame:
+    """Item lines whose upper-cased description contains the upper-cased code
+    of a brand record with the same barcode: (barcode, _code, _lines).
+
+    When the brand side passed its size check, items meet the codes in a
+    broadcast join on the map side -- items are never shuffled, and a barcode
+    holding a large share of all items costs nothing extra.  Otherwise items
+    are first narrowed to known barcodes and reduced to distinct (barcode,
+    description) counts before a shuffled join.
+    """
+    lines = items.where(F.col("barcode").isNotNull() & F.col("description").isNotNull()).select(
+        "barcode", F.upper("description").alias("_desc"))
+    if brand_bound is not None and brand_bound.fits:
+        matched = lines.join(F.broadcast(codes), "barcode").where(
+            F.col("_desc").contains(F.col("_code")))
+        return matched.groupBy("barcode", "_code").agg(F.count(F.lit(1)).alias("_lines"))
+    known = codes.select("barcode").distinct()
+    reduced = (lines.join(known, "barcode", "left_semi")
+               .groupBy("barcode", "_desc").agg(F.count(F.lit(1)).alias("_n")))
+    matched = reduced.join(codes, "barcode").where(F.col("_desc").contains(F.col("_code")))
+    return matched.groupBy("barcode", "_code").agg(F.sum("_n").alias("_lines"))
+
+
 def confirmed_brands(brands: DataFrame, items: DataFrame,
                      brand_bound: SizeBound | None = None) -> DataFrame:
-    """Distinct (barcode, brandCode) pairs that some item line confirms.
-
-    A pair is confirmed when an item with that barcode has upper(description)
-    containing upper(brandCode).  Items are first narrowed to barcodes the
-    brand catalogue knows and reduced to distinct (barcode, description)
-    pairs, which also tames a barcode that holds a large share of all items.
-    """
+    """Distinct (barcode, upper(brandCode)) pairs that some item line confirms."""
     codes = brands.select("barcode", F.upper("brandCode").alias("_code")).distinct()
-    known = maybe_broadcast(codes.select("barcode").distinct(), brand_bound)
-    descs = (items.where(F.col("barcode").isNotNull() & F.col("description").isNotNull())
-             .select("barcode", F.upper("description").alias("_desc"))
-             .join(known, "barcode", "left_semi")
-             .distinct())
-    matched = descs.join(maybe_broadcast(codes, brand_bound), "barcode").where(
-        F.col("_desc").contains(F.col("_code")))
-    return matched.select("barcode", "_code").distinct()
+    return brand_code_matches(codes, items, brand_bound).select("barcode", "_code")
 
 
 def flag_confirmed(brands: DataFrame, items: DataFrame,
@@ -217,7 +228,7 @@ class Warehouse:
 
     @classmethod
     def from_exports(cls, spark: SparkSession, exports_dir: str) -> "Warehouse":
-        return cls.from_raw(spark, read_export_table(spark, exports_dir, RECEIPTS),
+        return cls.from_raw(spark, read_export_table(spark, exports_dir, RECEIPTS, spread=True),
                             read_export_table(spark, exports_dir, USERS),
                             read_export_table(spark, exports_dir, BRANDS))
 

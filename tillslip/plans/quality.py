@@ -88,7 +88,9 @@ def dq_status_distribution(wh: Warehouse) -> DataFrame:
     counts = wh.fct_receipts.groupBy("rewards_receipt_status").agg(
         F.count(F.lit(1)).cast("bigint").alias("count"))
     total = F.sum("count").over(Window.partitionBy())
-    share = F.col("count").cast("decimal(38,0)") * 100 / total.cast("decimal(38,0)")
+    # decimal(20,0) operands leave the division 14 fractional digits, so the
+    # five-decimal rounding below is a single rounding of the exact share.
+    share = F.col("count").cast("decimal(20,0)") * 100 / total.cast("decimal(20,0)")
     return counts.select("rewards_receipt_status", "count",
                          percent_label(share).alias("percentage"))
 

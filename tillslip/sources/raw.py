@@ -36,11 +36,33 @@ UNPARSABLE = "unparsable"
 MISSING_ID = "missing_id"
 
 
-def read_export_table(spark: SparkSession, exports_dir: str, name: str) -> DataFrame:
-    """One export stream stored as Parquet ``<exports_dir>/<name>.parquet``."""
-    return (spark.read.parquet(f"{exports_dir.rstrip('/')}/{name}.parquet")
-            .select(F.col("exported_at").cast("timestamp").alias("exported_at"),
-                    F.col("doc").cast("string").alias("doc")))
+def read_export_table(spark: SparkSession, exports_dir: str, name: str,
+                      spread: bool = False) -> DataFrame:
+    """One export stream stored as Parquet ``<exports_dir>/<name>.parquet``.
+
+    With ``spread``, a source with few input splits is spread over the cluster
+    before parsing (see ``spread_when_few_splits``).
+    """
+    lines = (spark.read.parquet(f"{exports_dir.rstrip('/')}/{name}.parquet")
+             .select(F.col("exported_at").cast("timestamp").alias("exported_at"),
+                     F.col("doc").cast("string").alias("doc")))
+    return spread_when_few_splits(lines) if spread else lines
+
+
+def spread_when_few_splits(lines: DataFrame) -> DataFrame:
+    """Hash-spread the lines over the cluster when the source has fewer input
+    splits than the session's default parallelism.
+
+    JSON parsing is the CPU-heavy step; an export stored as one large row
+    group would otherwise be parsed by a single task.  Large exports arrive in
+    many splits and pass through untouched (no extra shuffle).  Spreading by a
+    hash of the line keeps the placement deterministic under task retries.
+    """
+    spark = lines.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target, F.xxhash64("doc"))
 
 
 def read_jsonl_export(spark: SparkSession, path: str) -> DataFrame:
