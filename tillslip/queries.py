@@ -10,6 +10,7 @@ staging, the model, layouts) write under ``session.output_root(spark)``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tillslip.plans import profile as R
 from tillslip.plans import quality as Q
 from tillslip.plans.model import Warehouse
 from tillslip.session import output_root
+from tillslip.streaming import exports as S
 
 
 def warehouse(spark: SparkSession, exports_dir: str) -> Warehouse:
@@ -346,3 +348,36 @@ def learn_brand_from_description(spark: SparkSession, exports_dir: str) -> DataF
 
 def predict_receipt_rejection(spark: SparkSession, exports_dir: str) -> DataFrame:
     return L.predict_receipt_rejection(warehouse(spark, exports_dir))
+
+
+# --- streaming -------------------------------------------------------------------
+
+def _stream_run(spark: SparkSession, exports_dir: str, table: str, name: str) -> S.StreamRun:
+    """A stream over ``<exports_dir>/<table>*.parquet``; its checkpoint and
+    outputs are keyed by the source, so calling again resumes that stream."""
+    source = f"{exports_dir.rstrip('/')}/{table}*.parquet"
+    key = hashlib.sha1(source.encode()).hexdigest()[:12]
+    base = _out(spark, "streams", f"{name}-{key}")
+    return S.StreamRun(source=source, output=f"{base}/out", checkpoint=f"{base}/checkpoint")
+
+
+def stream_clean_receipts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Cleaned receipt rows appended by the streaming cleaner."""
+    cleaned, _ = S.stream_clean_receipts(
+        spark, _stream_run(spark, exports_dir, "receipt_docs", "clean_receipts"))
+    return cleaned
+
+
+def stream_daily_scan_counts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return S.stream_daily_scan_counts(
+        spark, _stream_run(spark, exports_dir, "receipt_docs", "daily_scan_counts"))
+
+
+def stream_receipt_upsert(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return S.stream_receipt_upsert(
+        spark, _stream_run(spark, exports_dir, "receipt_docs", "receipt_upsert"))
+
+
+def stream_user_upsert(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return S.stream_user_upsert(
+        spark, _stream_run(spark, exports_dir, "user_docs", "user_upsert"))
