@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillslip.operators.sizing import maybe_broadcast
 from tillslip.plans.model import Warehouse
+from tillslip.session import checkpoint_dir
 
 SMOOTHING = 1.0
 MAX_BRAND_SHARE = 0.02
@@ -49,28 +50,30 @@ def train_brand_model(training: DataFrame, alpha: float = SMOOTHING,
     """Fit naive Bayes on labelled lines (receipt_id, item_pos, description, label).
 
     Returns ``weights`` (token, label, weight = log((n+alpha)/alpha)) and
-    ``brands`` (label, prior_term = log prior, per_token = log(alpha/(N+alpha V))).
+    ``brands`` (label, prior_term = log prior, per_token = log(alpha/(N+alpha V))),
+    both checkpointed: they are read several times while scoring.
     """
     tokens = description_tokens(training).join(
         training.select("receipt_id", "item_pos", "label"), ["receipt_id", "item_pos"])
-    token_brand = tokens.groupBy("token", "label").agg(F.sum("n").alias("n_tb"))
-    n_brands = training.agg(F.count_distinct("label")).scalar()
+    token_brand = tokens.groupBy("token", "label").agg(F.sum("n").alias("n_tb")).checkpoint()
+    lines_per_brand = training.groupBy("label").agg(
+        F.count(F.lit(1)).alias("lines")).checkpoint()
+    stats = lines_per_brand.agg(F.count(F.lit(1)).alias("brands"),
+                                F.sum("lines").alias("lines")).first()
+    n_brands, total_lines = int(stats["brands"]), int(stats["lines"] or 0)
     spread = token_brand.groupBy("token").agg(F.count(F.lit(1)).alias("brands"))
-    vocab = spread.where(F.col("brands") <= F.greatest(
-        F.lit(min_brands_kept), n_brands * F.lit(max_brand_share))).select("token")
-    kept = token_brand.join(vocab, "token", "left_semi")
-    vocab_size = vocab.agg(F.count(F.lit(1))).scalar()
+    vocab = spread.where(F.col("brands") <= max(min_brands_kept, n_brands * max_brand_share))
+    kept = token_brand.join(vocab.select("token"), "token", "left_semi").checkpoint()
+    vocab_size = kept.select("token").distinct().count()
     weights = kept.select("token", "label",
                           (F.log(F.col("n_tb") + alpha) - math.log(alpha)).alias("weight"))
-    lines_per_brand = training.groupBy("label").agg(F.count(F.lit(1)).alias("lines"))
     tokens_per_brand = kept.groupBy("label").agg(F.sum("n_tb").alias("n_b"))
-    total_lines = training.agg(F.count(F.lit(1))).scalar()
     brands = lines_per_brand.join(tokens_per_brand, "label", "left").select(
         "label",
-        (F.log("lines") - F.log(total_lines)).alias("prior_term"),
+        (F.log("lines") - math.log(max(total_lines, 1))).alias("prior_term"),
         (F.lit(math.log(alpha)) - F.log(F.coalesce("n_b", F.lit(0)) + alpha * vocab_size))
         .alias("per_token"))
-    return weights, brands
+    return weights.checkpoint(), brands.checkpoint()
 
 
 def predict_brands(lines: DataFrame, weights: DataFrame, brands: DataFrame,
@@ -104,16 +107,19 @@ def predict_brands(lines: DataFrame, weights: DataFrame, brands: DataFrame,
 def learn_brand_from_description(wh: Warehouse, model_path: str | None = None) -> DataFrame:
     """Train on barcode-matched lines, predict held-out and unbranded lines.
 
+    Item lines are labelled in one pass (a left join to the brand names) and
+    checkpointed; training, holdout and unlabelled lines are read from it.
     With ``model_path``, the model tables and its holdout accuracy are saved.
     """
+    checkpoint_dir(wh.spark)
     items = wh.fct_items.select("receipt_id", "item_pos", "barcode", "description")
-    labelled = items.where(F.col("barcode").isNotNull()).join(
-        wh.brands_for_join(("name",)), "barcode").withColumnRenamed("name", "label")
+    lines = items.join(wh.brands_for_join(("name",)), "barcode", "left").select(
+        "receipt_id", "item_pos", "description", F.col("name").alias("label")).checkpoint()
     is_holdout = holdout_flag(F.col("receipt_id"))
+    labelled = lines.where(F.col("label").isNotNull())
     training = labelled.where(~is_holdout & F.col("description").isNotNull())
     holdout = labelled.where(is_holdout)
-    unlabelled = items.join(wh.brands_for_join(()), "barcode", "left_anti").where(
-        F.col("description").isNotNull())
+    unlabelled = lines.where(F.col("label").isNull() & F.col("description").isNotNull())
     weights, brands = train_brand_model(training)
     targets = (holdout.select("receipt_id", "item_pos", "description",
                               F.lit(True).alias("is_holdout"))
@@ -122,12 +128,12 @@ def learn_brand_from_description(wh: Warehouse, model_path: str | None = None) -
     predicted = predict_brands(targets, weights, brands, wh.brand_bound)
     result = targets.select("receipt_id", "item_pos", "is_holdout").join(
         predicted, ["receipt_id", "item_pos"]).select(
-        "receipt_id", "item_pos", "is_holdout", "predicted_brand", "score")
+        "receipt_id", "item_pos", "is_holdout", "predicted_brand", "score").checkpoint()
     if model_path:
-        accuracy = holdout_accuracy(result, holdout)
         weights.write.mode("overwrite").parquet(f"{model_path}/weights")
         brands.write.mode("overwrite").parquet(f"{model_path}/brands")
-        accuracy.write.mode("overwrite").parquet(f"{model_path}/metrics")
+        holdout_accuracy(result, holdout).write.mode("overwrite").parquet(
+            f"{model_path}/metrics")
     return result
 
 

@@ -250,16 +250,23 @@ def late_exports_by_month(wh: Warehouse,
 
 # --- approximate rollups -----------------------------------------------------
 
-APPROX_RSD = 0.01
+# HLL sketch size: 2^14 buckets, about 0.8% relative standard error at large
+# counts; small counts are kept as hash lists and are practically exact.
+HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_users_by_month(wh: Warehouse, rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct scanning users per scan month."""
+def distinct_estimate(col: str, lg_k: int = HLL_LG_K) -> F.Column:
+    """Mergeable HyperLogLog sketch estimate of distinct non-null values."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_distinct_users_by_month(wh: Warehouse, lg_k: int = HLL_LG_K) -> DataFrame:
+    """HyperLogLog estimate of distinct scanning users per scan month."""
     rows = wh.fct_receipts.where(F.col("user_id").isNotNull()
                                  & F.col("date_scanned").isNotNull())
     return rows.groupBy(month_start("date_scanned").alias("scan_month")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"),
+        distinct_estimate("user_id", lg_k).alias("users_estimate"),
         F.count(F.lit(1)).cast("bigint").alias("receipts"))
 
 
@@ -276,10 +283,10 @@ def approx_spend_quantiles_by_status(wh: Warehouse,
                         for i, name in enumerate(("p50", "p90", "p99"))])
 
 
-def approx_brand_reach(wh: Warehouse, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_brand_reach(wh: Warehouse, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct users and receipts per brand name; exact line count."""
     joined = wh.brand_join()
     return joined.groupBy(F.col("name").alias("brand_name")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"),
-        F.approx_count_distinct("receipt_id", rsd).cast("double").alias("receipts_estimate"),
+        distinct_estimate("user_id", lg_k).alias("users_estimate"),
+        distinct_estimate("receipt_id", lg_k).alias("receipts_estimate"),
         F.count(F.lit(1)).cast("bigint").alias("item_lines"))
