@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillslip.plans import clean as C
 from tillslip.plans.model import Warehouse, brand_code_matches, flag_confirmed
-from tillslip.session import checkpoint_dir
+from tillslip.sources.tables import materialize
 
 UNKNOWN = C.UNKNOWN
 
@@ -72,21 +72,20 @@ def connected_components(nodes: DataFrame, memberships: DataFrame,
 
     ``nodes`` has column ``node``; ``memberships`` has ``node`` and ``grp``.
     Iterates min-label propagation until no label changes.  Each round's
-    labels are checkpointed into the session's checkpoint folder, which cuts
+    labels are written to the session's shared checkpoint folder, which cuts
     the lineage (plans stay small however deep the components are) and lets
     the convergence test read the labels instead of recomputing them.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    links = memberships.select("node", "grp").checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    links = materialize(memberships.select("node", "grp"), "component_links")
+    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(),
+                         "component_labels")
     for iteration in range(1, max_iterations + 1):
         group_min = links.join(labels, "node").groupBy("grp").agg(
             F.min("label").alias("glabel"))
         offered = links.join(group_min, "grp").select("node", F.col("glabel").alias("label"))
         new_labels = labels.unionByName(offered).groupBy("node").agg(
             F.min("label").alias("label"))
-        new_labels = new_labels.checkpoint()
+        new_labels = materialize(new_labels, "component_labels")
         changed = (new_labels.join(labels.withColumnRenamed("label", "_old"), "node")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = new_labels

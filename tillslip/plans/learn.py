@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillslip.operators.sizing import maybe_broadcast
 from tillslip.plans.model import Warehouse
-from tillslip.session import checkpoint_dir
+from tillslip.sources.tables import materialize
 
 SMOOTHING = 1.0
 MAX_BRAND_SHARE = 0.02
@@ -51,19 +51,21 @@ def train_brand_model(training: DataFrame, alpha: float = SMOOTHING,
 
     Returns ``weights`` (token, label, weight = log((n+alpha)/alpha)) and
     ``brands`` (label, prior_term = log prior, per_token = log(alpha/(N+alpha V))),
-    both checkpointed: they are read several times while scoring.
+    both written to the shared checkpoint folder: scoring reads them often.
     """
     tokens = description_tokens(training).join(
         training.select("receipt_id", "item_pos", "label"), ["receipt_id", "item_pos"])
-    token_brand = tokens.groupBy("token", "label").agg(F.sum("n").alias("n_tb")).checkpoint()
-    lines_per_brand = training.groupBy("label").agg(
-        F.count(F.lit(1)).alias("lines")).checkpoint()
+    token_brand = materialize(tokens.groupBy("token", "label").agg(F.sum("n").alias("n_tb")),
+                              "brand_model_counts")
+    lines_per_brand = materialize(training.groupBy("label").agg(
+        F.count(F.lit(1)).alias("lines")), "brand_model_lines")
     stats = lines_per_brand.agg(F.count(F.lit(1)).alias("brands"),
                                 F.sum("lines").alias("lines")).first()
     n_brands, total_lines = int(stats["brands"]), int(stats["lines"] or 0)
     spread = token_brand.groupBy("token").agg(F.count(F.lit(1)).alias("brands"))
     vocab = spread.where(F.col("brands") <= max(min_brands_kept, n_brands * max_brand_share))
-    kept = token_brand.join(vocab.select("token"), "token", "left_semi").checkpoint()
+    kept = materialize(token_brand.join(vocab.select("token"), "token", "left_semi"),
+                       "brand_model_vocabulary")
     vocab_size = kept.select("token").distinct().count()
     weights = kept.select("token", "label",
                           (F.log(F.col("n_tb") + alpha) - math.log(alpha)).alias("weight"))
@@ -73,7 +75,8 @@ def train_brand_model(training: DataFrame, alpha: float = SMOOTHING,
         (F.log("lines") - math.log(max(total_lines, 1))).alias("prior_term"),
         (F.lit(math.log(alpha)) - F.log(F.coalesce("n_b", F.lit(0)) + alpha * vocab_size))
         .alias("per_token"))
-    return weights.checkpoint(), brands.checkpoint()
+    return (materialize(weights, "brand_model_weights"),
+            materialize(brands, "brand_model_brands"))
 
 
 def predict_brands(lines: DataFrame, weights: DataFrame, brands: DataFrame,
@@ -108,13 +111,12 @@ def learn_brand_from_description(wh: Warehouse, model_path: str | None = None) -
     """Train on barcode-matched lines, predict held-out and unbranded lines.
 
     Item lines are labelled in one pass (a left join to the brand names) and
-    checkpointed; training, holdout and unlabelled lines are read from it.
+    written once; training, holdout and unlabelled lines are read from it.
     With ``model_path``, the model tables and its holdout accuracy are saved.
     """
-    checkpoint_dir(wh.spark)
     items = wh.fct_items.select("receipt_id", "item_pos", "barcode", "description")
-    lines = items.join(wh.brands_for_join(("name",)), "barcode", "left").select(
-        "receipt_id", "item_pos", "description", F.col("name").alias("label")).checkpoint()
+    lines = materialize(items.join(wh.brands_for_join(("name",)), "barcode", "left").select(
+        "receipt_id", "item_pos", "description", F.col("name").alias("label")), "brand_lines")
     is_holdout = holdout_flag(F.col("receipt_id"))
     labelled = lines.where(F.col("label").isNotNull())
     training = labelled.where(~is_holdout & F.col("description").isNotNull())
@@ -128,7 +130,8 @@ def learn_brand_from_description(wh: Warehouse, model_path: str | None = None) -
     predicted = predict_brands(targets, weights, brands, wh.brand_bound)
     result = targets.select("receipt_id", "item_pos", "is_holdout").join(
         predicted, ["receipt_id", "item_pos"]).select(
-        "receipt_id", "item_pos", "is_holdout", "predicted_brand", "score").checkpoint()
+        "receipt_id", "item_pos", "is_holdout", "predicted_brand", "score")
+    result = materialize(result, "brand_predictions")
     if model_path:
         weights.write.mode("overwrite").parquet(f"{model_path}/weights")
         brands.write.mode("overwrite").parquet(f"{model_path}/brands")

@@ -28,6 +28,7 @@ from tillslip.functions.time import round_to_second
 from tillslip.operators.relational import fail_on_repeated_key, keep_first
 from tillslip.operators.sizing import SizeBound, bound_lines, maybe_broadcast
 from tillslip.plans import clean as C
+from tillslip.sources.tables import materialize
 from tillslip.sources.raw import (BRANDS, RECEIPTS, USERS, parse_lines, read_export_table,
                                   valid_lines)
 
@@ -238,6 +239,23 @@ class Warehouse:
         """From raw ``(exported_at, doc)`` DataFrames of the three exports."""
         return cls(spark, parse_lines(receipts), parse_lines(users), parse_lines(brands))
 
+    def materialized(self) -> "Warehouse":
+        """The same warehouse with its model computed once and checkpointed.
+
+        For jobs that read the model many times (the quality report, null
+        profiles): the current-state selection runs once, the four tables are
+        written to the session's shared checkpoint folder, and every later
+        read starts from there instead of from the raw exports.  The tables
+        are written as Parquet into the session's shared checkpoint folder.
+        """
+        current = materialize(self.current_receipts, "current_receipts")
+        staged = Warehouse(self.spark, self.receipt_lines, self.user_lines, self.brand_lines)
+        staged.__dict__["current_receipts"] = current
+        staged.__dict__["brand_bound"] = self.brand_bound
+        model = {name: materialize(getattr(staged, name), name) for name in MODEL_TABLES}
+        return Warehouse(self.spark, self.receipt_lines, self.user_lines, self.brand_lines,
+                         model)
+
     def with_model_tables(self, tables_dir: str) -> "Warehouse":
         model = {name: self.spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}")
                  for name in MODEL_TABLES}

@@ -95,13 +95,50 @@ def dq_status_distribution(wh: Warehouse) -> DataFrame:
                          percent_label(share).alias("percentage"))
 
 
+def _date_rule() -> F.Column:
+    r = F.col
+    return ((r("create_date") > r("date_scanned")) | (r("date_scanned") > r("finished_date"))
+            | (r("purchase_date") > r("date_scanned")))
+
+
+def _negative_rule() -> F.Column:
+    r = F.col
+    return (r("total_spent") < 0) | (r("purchased_item_count") < 0) | (r("points_earned") < 0)
+
+
 def dq_report(wh: Warehouse) -> DataFrame:
-    """All count checks in one labelled result (ten rows)."""
-    duplicates = dq_duplicate_keys(wh).select(
-        "test", F.col("duplicate_count").alias("count"))
-    return union_all([duplicates, dq_orphan_receipts(wh), dq_orphan_items(wh),
-                      dq_items_without_brand(wh), dq_date_order(wh),
-                      dq_negative_values(wh), dq_item_count_mismatch(wh)])
+    """All count checks in one labelled result (ten rows).
+
+    Each model table is scanned once: the receipt checks share one
+    aggregation, orphan and brand checks are anti joins, and the results are
+    stacked into rows at the end.
+    """
+    receipts = wh.fct_receipts.agg(
+        (F.count(F.lit(1)) - F.count_distinct("receipt_id")).alias("fct_receipts duplicates"),
+        F.count_if(_date_rule()).alias("Invalid Date Records"),
+        F.count_if(_negative_rule()).alias("Invalid Numeric Values"))
+    per_table = [
+        wh.model_table(name).agg(
+            (F.count(F.lit(1)) - F.count_distinct(MODEL_KEYS[name])).alias(f"{name} duplicates"))
+        for name in ("dim_users", "fct_items", "dim_brands")]
+    stacked = [
+        _stack(receipts),
+        *[_stack(t) for t in per_table],
+        dq_orphan_receipts(wh), dq_orphan_items(wh), dq_items_without_brand(wh),
+        dq_item_count_mismatch(wh),
+    ]
+    order = ["dim_users duplicates", "fct_receipts duplicates", "fct_items duplicates",
+             "dim_brands duplicates", "Orphaned Receipts", "Orphaned Items",
+             "Items without Brands", "Invalid Date Records", "Invalid Numeric Values",
+             "Receipts with Item Count Mismatch"]
+    rank = F.array_position(F.array(*[F.lit(x) for x in order]), F.col("test"))
+    return union_all(stacked).orderBy(rank).select("test", "count")
+
+
+def _stack(one_row: DataFrame) -> DataFrame:
+    """Turn a one-row DataFrame of labelled counts into (test, count) rows."""
+    return one_row.unpivot([], one_row.columns, "test", "count").select(
+        "test", F.col("count").cast("bigint").alias("count"))
 
 
 def append_quality_history(report: DataFrame, history_path: str) -> None:

@@ -177,11 +177,11 @@ def new_user_cohort_top_brand(spark: SparkSession, exports_dir: str) -> DataFram
 # --- quality -------------------------------------------------------------------
 
 def dq_row_counts(spark: SparkSession, exports_dir: str) -> DataFrame:
-    return Q.dq_row_counts(warehouse(spark, exports_dir))
+    return Q.dq_row_counts(warehouse(spark, exports_dir).materialized())
 
 
 def dq_duplicate_keys(spark: SparkSession, exports_dir: str) -> DataFrame:
-    return Q.dq_duplicate_keys(warehouse(spark, exports_dir))
+    return Q.dq_duplicate_keys(warehouse(spark, exports_dir).materialized())
 
 
 def dq_orphan_receipts(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -214,7 +214,7 @@ def dq_item_count_mismatch(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 def dq_report(spark: SparkSession, exports_dir: str) -> DataFrame:
     """All count checks; the report is appended to the quality history."""
-    report = Q.dq_report(warehouse(spark, exports_dir))
+    report = Q.dq_report(warehouse(spark, exports_dir).materialized())
     Q.append_quality_history(report, _out(spark, "quality_history"))
     return report
 
@@ -230,7 +230,7 @@ def profile_value_counts(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def profile_nulls(spark: SparkSession, exports_dir: str) -> DataFrame:
-    return R.profile_nulls(warehouse(spark, exports_dir))
+    return R.profile_nulls(warehouse(spark, exports_dir).materialized())
 
 
 def profile_raw_keys(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -82,6 +82,20 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType) -> Dat
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet into a fresh folder under the session's
+    shared checkpoint directory and return the table read back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the input once
+    (a reliable checkpoint recomputes it for the write), and the written
+    files give the planner real sizes for join decisions.
+    """
+    from tillslip.session import scratch_path
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def new_version_id() -> str:
     """A sortable, unique version id (UTC time plus a random suffix)."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
