@@ -12,8 +12,10 @@ from pyspark.sql.types import TimestampType
 def as_micros(df: DataFrame) -> DataFrame:
     """Timestamps as epoch microseconds, so results do not depend on the
     Python process's time zone."""
-    return df.select(*[F.unix_micros(F.col(f.name)).alias(f.name)
-                       if isinstance(f.dataType, TimestampType) else F.col(f.name)
+    def col(name):
+        return F.col("`" + name.replace("`", "``") + "`")
+    return df.select(*[F.unix_micros(col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, TimestampType) else col(f.name)
                        for f in df.schema.fields])
 
 

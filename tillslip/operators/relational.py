@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -75,3 +76,24 @@ def count_rows_where(df: DataFrame, cond: Column, label: str) -> DataFrame:
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by position."""
     return functools.reduce(DataFrame.union, frames)
+
+
+def flatten_structs(df: DataFrame, separator: str = ".") -> DataFrame:
+    """Nested struct fields become top-level columns named by their path
+    (``cpg.$id.$oid``); arrays and maps stay whole.  One projection, so the
+    optimizer still prunes whatever the caller does not use."""
+    leaves: list[Column] = []
+
+    def walk(prefix: list[str], dtype) -> None:
+        for field in dtype.fields:
+            path = [*prefix, field.name]
+            if isinstance(field.dataType, StructType):
+                walk(path, field.dataType)
+            else:
+                col = F.col(f"`{path[0]}`")
+                for name in path[1:]:
+                    col = col.getField(name)
+                leaves.append(col.alias(separator.join(path)))
+
+    walk([], df.schema)
+    return df.select(*leaves)
