@@ -1,9 +1,10 @@
 """Business questions over the warehouse model.
 
-Month anchors ("the newest scan month", "the newest signup month") are lazy
-scalar subqueries: Spark computes the one-row aggregate once and filters with
-it, and nothing is collected to the driver.  Month filters are written as
-ranges on the timestamp, so they can reach a Parquet scan of the model tables.
+Month anchors ("the newest scan month") are one-row aggregates joined back
+by equality on the month: Spark computes the anchor once, broadcasts its
+single row, and nothing is collected to the driver.  (A scalar subquery used
+in two places would be planned, and computed, twice.)  Over a receipt table
+laid out by scan month the equality join also prunes month partitions.
 
 Ties are always broken by brand name ascending (binary order), so each top-k
 result is deterministic.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillslip.functions.text import keyword_label, money_label
@@ -25,15 +26,18 @@ TOP_BRANDS = 5
 COHORT_MONTHS = 6
 
 
-def in_month(ts: Column, month: Column) -> Column:
-    """``ts`` falls in the calendar month starting at date ``month``."""
-    start = month.cast("timestamp")
-    return (ts >= start) & (ts < F.add_months(month, 1).cast("timestamp"))
+def newest_month_anchor(receipts: DataFrame, ts: str = "date_scanned",
+                        name: str = "latest_month") -> DataFrame:
+    """One row: the first day of the newest UTC month of ``ts``."""
+    return receipts.agg(F.max(month_start(ts)).alias(name))
 
 
-def newest_scan_month(receipts: DataFrame) -> Column:
-    """Scalar: first day of the newest UTC month of ``date_scanned``."""
-    return receipts.agg(F.max(month_start("date_scanned"))).scalar()
+def in_anchor_month(rows: DataFrame, anchor: DataFrame, ts: str = "date_scanned",
+                    name: str = "latest_month") -> DataFrame:
+    """Rows whose ``ts`` falls in the anchor's month, with the anchor column.
+
+    The anchor has exactly one row, so broadcasting it is always safe."""
+    return rows.join(F.broadcast(anchor), month_start(ts) == F.col(name))
 
 
 def _top_names(counts: DataFrame, metric: str, k: int = TOP_BRANDS) -> DataFrame:
@@ -47,8 +51,7 @@ def top_brands_latest_month(wh: Warehouse, distinct_receipts: bool = False) -> D
     is empty when that month holds no branded line.  With
     ``distinct_receipts`` a receipt with several lines of a brand counts once.
     """
-    month = newest_scan_month(wh.fct_receipts)
-    rows = wh.brand_join().where(in_month(F.col("date_scanned"), month))
+    rows = in_anchor_month(wh.brand_join(), newest_month_anchor(wh.fct_receipts))
     metric = (F.count_distinct("receipt_id") if distinct_receipts else F.count(F.lit(1)))
     counts = rows.groupBy(F.col("name").alias("brand_name")).agg(
         metric.cast("bigint").alias("receipts_scanned"))
@@ -63,30 +66,26 @@ def top_brands_latest_month_by_receipts(wh: Warehouse) -> DataFrame:
 def top_brands_by_description(wh: Warehouse, rules=None) -> DataFrame:
     """Top five labels in the newest scan month, reading the brand from item
     description keywords instead of the brand table; counts distinct receipts."""
-    month = newest_scan_month(wh.fct_receipts)
-    rows = wh.receipt_items(("receipt_id", "date_scanned")).where(
-        in_month(F.col("date_scanned"), month))
+    rows = in_anchor_month(wh.receipt_items(("receipt_id", "date_scanned")),
+                           newest_month_anchor(wh.fct_receipts))
     label = keyword_label(F.col("description")) if rules is None else keyword_label(
         F.col("description"), rules)
-    counts = rows.groupBy(label.alias("brand_name")).agg(
+    counts = rows.groupBy("latest_month", label.alias("brand_name")).agg(
         F.count_distinct("receipt_id").cast("bigint").alias("receipts_scanned"))
-    top = _top_names(counts, "receipts_scanned")
-    return top.select(F.lit(month).cast("date").alias("latest_month"), "brand_name",
-                      "receipts_scanned")
+    return _top_names(counts, "receipts_scanned").select(
+        "latest_month", "brand_name", "receipts_scanned")
 
 
 def top_brands_latest_branded_month(wh: Warehouse) -> DataFrame:
     """Top five brand names by item lines in the newest month that has any
     branded line (a brand-join row with a scan date and a name)."""
     joined = wh.brand_join().where(F.col("date_scanned").isNotNull())
-    month = joined.where(F.col("name").isNotNull()).agg(
-        F.max(month_start("date_scanned"))).scalar()
-    counts = (joined.where(in_month(F.col("date_scanned"), month))
-              .groupBy(F.col("name").alias("brand_name"))
+    anchor = newest_month_anchor(joined.where(F.col("name").isNotNull()))
+    counts = (in_anchor_month(joined, anchor)
+              .groupBy("latest_month", F.col("name").alias("brand_name"))
               .agg(F.count(F.lit(1)).cast("bigint").alias("receipts_scanned")))
-    top = _top_names(counts, "receipts_scanned")
-    return top.select(F.lit(month).cast("date").alias("latest_month"), "brand_name",
-                      "receipts_scanned")
+    return _top_names(counts, "receipts_scanned").select(
+        "latest_month", "brand_name", "receipts_scanned")
 
 
 def monthly_brand_receipts(joined: DataFrame) -> DataFrame:
@@ -97,6 +96,22 @@ def monthly_brand_receipts(joined: DataFrame) -> DataFrame:
             .agg(F.count_distinct("receipt_id").cast("bigint").alias("receipts")))
 
 
+def compared_months(receipts: DataFrame) -> DataFrame:
+    """Two rows (scan_month, role): the newest scan month as 'current' and the
+    earliest month holding a receipt scanned since the first day of the month
+    before it as 'previous' -- the newest month again when the month before
+    has no receipts."""
+    months = receipts.where(F.col("date_scanned").isNotNull()).select(
+        month_start("date_scanned").alias("scan_month")).distinct()
+    recent = (months.withColumn("_newest", F.max("scan_month").over(Window.partitionBy()))
+              .where(F.col("scan_month") >= F.add_months("_newest", -1)))
+    bounds = recent.agg(F.max("scan_month").alias("current"),
+                        F.min("scan_month").alias("previous"))
+    return bounds.select(F.inline(F.array(
+        F.struct(F.col("current").alias("scan_month"), F.lit("current").alias("role")),
+        F.struct(F.col("previous").alias("scan_month"), F.lit("previous").alias("role")))))
+
+
 def brand_rank_month_over_month(wh: Warehouse, top: int = TOP_BRANDS) -> DataFrame:
     """Dense ranks by distinct receipts in the newest scan month and the month
     before, for names ranked within ``top`` in either month.
@@ -104,18 +119,16 @@ def brand_rank_month_over_month(wh: Warehouse, top: int = TOP_BRANDS) -> DataFra
     When the month before has no receipts at all, both ranks come from the
     newest month.  Ties can give more than ``top`` names.
     """
-    latest = newest_scan_month(wh.fct_receipts)
-    window_start = F.add_months(latest, -1).cast("timestamp")
-    earliest = (wh.fct_receipts.where(F.col("date_scanned") >= window_start)
-                .agg(F.min(month_start("date_scanned"))).scalar())
-    joined = wh.brand_join().where(F.col("date_scanned") >= window_start)
-    monthly = monthly_brand_receipts(joined).where(
-        F.col("scan_month").isin(latest, earliest))
+    months = compared_months(wh.fct_receipts)
+    wanted = F.broadcast(months.select(F.col("scan_month").alias("_m")).distinct())
+    monthly = monthly_brand_receipts(
+        wh.brand_join().join(wanted, month_start("date_scanned") == F.col("_m")))
     ranked = dense_rank_within(monthly, ["scan_month"], [F.col("receipts").desc()]).where(
         F.col("rank") <= top)
-    return ranked.groupBy("brand_name").agg(
-        F.max(F.when(F.col("scan_month") == latest, F.col("rank"))).alias("current_rank"),
-        F.max(F.when(F.col("scan_month") == earliest, F.col("rank"))).alias("previous_rank"),
+    with_role = ranked.join(F.broadcast(months), "scan_month")
+    return with_role.groupBy("brand_name").agg(
+        F.max(F.when(F.col("role") == "current", F.col("rank"))).alias("current_rank"),
+        F.max(F.when(F.col("role") == "previous", F.col("rank"))).alias("previous_rank"),
     ).orderBy(F.col("current_rank").asc_nulls_last(), F.col("previous_rank").asc_nulls_last(),
               "brand_name")
 

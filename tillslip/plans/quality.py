@@ -36,10 +36,16 @@ def dq_duplicate_keys(wh: Warehouse) -> DataFrame:
 
 
 def _count_unmatched(left: DataFrame, right: DataFrame, key: str, label: str) -> DataFrame:
-    """Rows of ``left`` whose ``key`` is NULL or absent from ``right``."""
-    unmatched = left.select(key).join(right.select(key).distinct(), key, "left_anti")
-    return unmatched.agg(F.count(F.lit(1)).cast("bigint").alias("count")).select(
-        F.lit(label).alias("test"), "count")
+    """Rows of ``left`` whose ``key`` is NULL or absent from ``right``.
+
+    Rows are counted per key first (partial aggregation map-side), so the
+    anti join shuffles one row per distinct key instead of every row -- a key
+    holding a large share of the rows costs one row.
+    """
+    per_key = left.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    unmatched = per_key.join(right.select(key).distinct(), key, "left_anti")
+    return unmatched.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("count")
+                         ).select(F.lit(label).alias("test"), "count")
 
 
 def dq_orphan_receipts(wh: Warehouse) -> DataFrame:

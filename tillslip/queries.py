@@ -24,6 +24,7 @@ from tillslip.plans import profile as R
 from tillslip.plans import quality as Q
 from tillslip.plans.model import Warehouse
 from tillslip.session import output_root
+from tillslip.sources.raw import RECEIPTS, read_export_table
 from tillslip.streaming import exports as S
 
 
@@ -112,7 +113,7 @@ def incremental_receipt_upsert(spark: SparkSession, exports_dir: str) -> DataFra
     """Merge the later half of the export (by export time) into facts built
     from the earlier half; the result equals a full build."""
     wh = warehouse(spark, exports_dir)
-    times = wh.receipt_lines.select("exported_at")
+    times = read_export_table(spark, exports_dir, RECEIPTS).select("exported_at")
     c0 = times.agg(F.percentile_approx("exported_at", 0.5)).scalar()
     c1 = times.agg(F.max("exported_at")).scalar()
     return P.incremental_receipt_upsert(wh.receipt_lines, c0, c1)
