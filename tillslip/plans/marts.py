@@ -20,6 +20,7 @@ from tillslip.functions.json import epoch_millis_value, field, string_value
 from tillslip.plans.analytics import TOP_BRANDS, monthly_brand_receipts
 from tillslip.plans.model import Warehouse
 from tillslip.sources.raw import valid_lines
+from tillslip.sources.tables import materialize
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -171,8 +172,11 @@ def brand_pair_affinity(wh: Warehouse, min_receipts: int = 2) -> DataFrame:
     A brand on fewer than ``min_receipts`` receipts cannot be part of a
     qualifying pair, so such brands are removed before the self-join (an exact
     pruning).  Pairs are formed within one receipt's distinct brand names.
+    The (receipt, brand) baskets are read four times, so they are written
+    once to the shared checkpoint folder.
     """
-    baskets = wh.brand_join().select("receipt_id", "name").distinct()
+    baskets = materialize(wh.brand_join().select("receipt_id", "name").distinct(),
+                          "brand_baskets")
     brand_counts = baskets.groupBy("name").agg(F.count(F.lit(1)).alias("_receipts"))
     frequent = brand_counts.where(F.col("_receipts") >= min_receipts)
     kept = baskets.join(frequent.select("name"), "name", "left_semi")
