@@ -365,3 +365,42 @@ def test_brand_rank_history(model):
             if ranks[m][n] <= 5:
                 want.append((m, n, len(v), ranks[m][n], prev.get(n)))
     assert normalized(rows(M.brand_rank_history(wh))) == normalized(want)
+
+
+def test_user_reactivation(model):
+    wh, d = model
+    months = defaultdict(Counter)
+    for r in d["fct_receipts"]:
+        if r["user_id"] is not None and r["date_scanned"] is not None:
+            months[r["user_id"]][month_of(r["date_scanned"])] += 1
+    acc = defaultdict(lambda: [0, 0, 0])
+    for user, per_month in months.items():
+        ordered = sorted(per_month)
+        for prev, cur in zip(ordered, ordered[1:]):
+            gap = (cur.year - prev.year) * 12 + cur.month - prev.month - 1
+            if gap >= 3:
+                a = acc[cur]
+                a[0] += 1
+                a[1] += per_month[cur]
+                a[2] = max(a[2], gap)
+    want = normalized((m, *v) for m, v in acc.items())
+    assert normalized(rows(M.user_reactivation(wh))) == want
+
+
+def test_receipt_points_audit(model):
+    wh, d = model
+
+    def lt(a, b):
+        return a is not None and b is not None and a < b
+
+    acc = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for r in d["fct_receipts"]:
+        a = acc[r["rewards_receipt_status"]]
+        a[0] += 1
+        a[1] += r["points_awarded_date"] is not None and r["rewards_receipt_status"] != "ACCEPTED"
+        a[2] += r["rewards_receipt_status"] == "ACCEPTED" and r["finished_date"] is None
+        a[3] += lt(r["points_awarded_date"], r["finished_date"])
+        a[4] += (r["bonus_points_earned"] is not None
+                 and (r["bonus_points_earned_reason"] or "UNKNOWN") == "UNKNOWN")
+    want = normalized((s, *v) for s, v in acc.items())
+    assert normalized(rows(M.receipt_points_audit(wh))) == want

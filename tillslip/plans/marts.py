@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillslip.functions.time import month_start, months_between_starts
@@ -294,3 +294,52 @@ def approx_brand_reach(wh: Warehouse, lg_k: int = HLL_LG_K) -> DataFrame:
         distinct_estimate("user_id", lg_k).alias("users_estimate"),
         distinct_estimate("receipt_id", lg_k).alias("receipts_estimate"),
         F.count(F.lit(1)).cast("bigint").alias("item_lines"))
+
+
+# --- activity and consistency audits ---------------------------------------------
+
+def user_reactivation(wh: Warehouse, idle_months: int = 3) -> DataFrame:
+    """Users who came back after at least ``idle_months`` calendar months
+    without a scanned receipt, counted per month of return.
+
+    Receipts are first reduced to one row per (user, scan month) -- the hot
+    user becomes a few dozen rows -- and only those rows are ordered per user
+    to find the gap before each active month.
+    """
+    active = (wh.fct_receipts.where(F.col("user_id").isNotNull()
+                                    & F.col("date_scanned").isNotNull())
+              .groupBy("user_id", month_start("date_scanned").alias("scan_month"))
+              .agg(F.count(F.lit(1)).alias("_receipts")))
+    ordered = Window.partitionBy("user_id").orderBy("scan_month")
+    gaps = active.withColumn("_previous", F.lag("scan_month").over(ordered)).withColumn(
+        "_gap", months_between_starts(F.col("scan_month"), F.col("_previous")) - 1)
+    returns = gaps.where(F.col("_gap") >= idle_months)
+    return returns.groupBy(F.col("scan_month").alias("return_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("returning_users"),
+        F.sum("_receipts").cast("bigint").alias("receipts_on_return"),
+        F.max("_gap").cast("int").alias("longest_gap_months"))
+
+
+def points_rules() -> dict[str, F.Column]:
+    """The audit rules by name; each is true for a receipt that breaks it."""
+    return {
+        "points awarded while not accepted":
+            F.col("points_awarded_date").isNotNull()
+            & (F.coalesce(F.col("rewards_receipt_status"), F.lit("")) != "ACCEPTED"),
+        "accepted without finish date":
+            (F.col("rewards_receipt_status") == "ACCEPTED") & F.col("finished_date").isNull(),
+        "points awarded before finish":
+            F.col("points_awarded_date") < F.col("finished_date"),
+        "bonus points without reason":
+            F.col("bonus_points_earned").isNotNull()
+            & (F.coalesce(F.col("bonus_points_earned_reason"), F.lit("UNKNOWN")) == "UNKNOWN"),
+    }
+
+
+def receipt_points_audit(wh: Warehouse) -> DataFrame:
+    """Per status, receipts whose points contradict their status or dates,
+    one column of counts per rule, in one pass over the receipts."""
+    return wh.fct_receipts.groupBy("rewards_receipt_status").agg(
+        F.count(F.lit(1)).cast("bigint").alias("receipts"),
+        *[F.count_if(rule).cast("bigint").alias(name.replace(" ", "_"))
+          for name, rule in points_rules().items()])

@@ -339,6 +339,14 @@ def approx_brand_reach(spark: SparkSession, exports_dir: str) -> DataFrame:
     return M.approx_brand_reach(warehouse(spark, exports_dir))
 
 
+def user_reactivation(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return M.user_reactivation(warehouse(spark, exports_dir))
+
+
+def receipt_points_audit(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return M.receipt_points_audit(warehouse(spark, exports_dir))
+
+
 # --- learned models ----------------------------------------------------------------
 
 def learn_brand_from_description(spark: SparkSession, exports_dir: str) -> DataFrame:
