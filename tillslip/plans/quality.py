@@ -49,14 +49,17 @@ def _count_unmatched(left: DataFrame, right: DataFrame, key: str, label: str) ->
 
 
 def dq_orphan_receipts(wh: Warehouse) -> DataFrame:
+    """Receipts whose user is NULL or missing from the user dimension."""
     return _count_unmatched(wh.fct_receipts, wh.dim_users, "user_id", "Orphaned Receipts")
 
 
 def dq_orphan_items(wh: Warehouse) -> DataFrame:
+    """Item lines whose receipt is NULL or missing from the receipt facts."""
     return _count_unmatched(wh.fct_items, wh.fct_receipts, "receipt_id", "Orphaned Items")
 
 
 def dq_items_without_brand(wh: Warehouse) -> DataFrame:
+    """Item lines whose barcode is NULL or matches no brand record."""
     unmatched = wh.fct_items.select("barcode").join(
         wh.brands_for_join(()), "barcode", "left_anti")
     return unmatched.agg(F.count(F.lit(1)).cast("bigint").alias("count")).select(
@@ -64,6 +67,8 @@ def dq_items_without_brand(wh: Warehouse) -> DataFrame:
 
 
 def dq_date_order(wh: Warehouse) -> DataFrame:
+    """Receipts created after their scan, scanned after their finish, or
+    purchased after their scan (a comparison with NULL is no violation)."""
     r = F.col
     out_of_order = ((r("create_date") > r("date_scanned"))
                     | (r("date_scanned") > r("finished_date"))
@@ -72,6 +77,7 @@ def dq_date_order(wh: Warehouse) -> DataFrame:
 
 
 def dq_negative_values(wh: Warehouse) -> DataFrame:
+    """Receipts with negative spend, item count or points."""
     r = F.col
     negative = ((r("total_spent") < 0) | (r("purchased_item_count") < 0)
                 | (r("points_earned") < 0))

@@ -29,6 +29,7 @@ from tillslip.streaming import exports as S
 
 
 def warehouse(spark: SparkSession, exports_dir: str) -> Warehouse:
+    """The exports in ``exports_dir`` as a lazily built warehouse."""
     return Warehouse.from_exports(spark, exports_dir)
 
 
@@ -84,18 +85,25 @@ def load_staging(spark: SparkSession, exports_dir: str) -> DataFrame:
 # --- model -------------------------------------------------------------------
 
 def build_dim_users(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The user dimension: whole-row deduplicated users; a user id with two different rows
+    fails the query."""
     return warehouse(spark, exports_dir).dim_users
 
 
 def build_fct_receipts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The receipt fact table: the current state of each receipt, renamed, typed, status
+    remapped."""
     return warehouse(spark, exports_dir).fct_receipts
 
 
 def build_fct_items(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The item fact table: the lines of each receipt's current state with stable item ids."""
     return warehouse(spark, exports_dir).fct_items
 
 
 def build_dim_brands(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The brand dimension: one record per barcode, description-confirmed first, then lowest
+    id."""
     return warehouse(spark, exports_dir).dim_brands
 
 
@@ -105,6 +113,7 @@ def refresh_warehouse(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def write_receipts_by_month(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Rewrite the receipt facts partitioned by scan month, clustered by user."""
     fct = warehouse(spark, exports_dir).fct_receipts
     return P.write_receipts_by_month(fct, _out(spark, "receipts_by_month"))
 
@@ -120,36 +129,47 @@ def incremental_receipt_upsert(spark: SparkSession, exports_dir: str) -> DataFra
 
 
 def reconcile_raw_to_model(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Distinct ids and item lines in the raw export against model row counts."""
     return P.reconcile_raw_to_model(warehouse(spark, exports_dir))
 
 
 def preview_receipts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The first and last ``n`` receipts by id (binary order)."""
     return R.preview_receipts(warehouse(spark, exports_dir))
 
 
 # --- business questions --------------------------------------------------------
 
 def top_brands_latest_month(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Top five brand names by item lines scanned in the newest scan month."""
     return A.top_brands_latest_month(warehouse(spark, exports_dir))
 
 
 def top_brands_by_description(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Top five labels in the newest scan month, reading the brand from item description
+    keywords instead of the brand table; counts distinct receipts."""
     return A.top_brands_by_description(warehouse(spark, exports_dir))
 
 
 def top_brands_latest_branded_month(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Top five brand names by item lines in the newest month that has any branded line (a
+    brand-join row with a scan date and a name)."""
     return A.top_brands_latest_branded_month(warehouse(spark, exports_dir))
 
 
 def top_brands_latest_month_by_receipts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Top five brand names in the newest scan month by distinct receipts."""
     return A.top_brands_latest_month_by_receipts(warehouse(spark, exports_dir))
 
 
 def brand_rank_month_over_month(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Dense ranks by distinct receipts in the newest scan month and the month before, for
+    names ranked within ``top`` in either month."""
     return A.brand_rank_month_over_month(warehouse(spark, exports_dir))
 
 
 def status_spend_comparison(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Total purchased item count and mean spend (as '$x.xx') per status."""
     return A.status_spend_comparison(warehouse(spark, exports_dir))
 
 
@@ -160,56 +180,73 @@ def new_user_top_brand_as_of(spark: SparkSession, exports_dir: str,
 
 
 def new_user_top_brand(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Top brand by receipt spend, then transactions, over all users."""
     return A.new_user_top_brand(warehouse(spark, exports_dir))
 
 
 def new_user_top_brand_by_spend(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Top brand by receipt spend alone over all users."""
     return A.new_user_top_brand_by_spend(warehouse(spark, exports_dir))
 
 
 def new_user_top_brand_by_transactions(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Top brand by joined item lines over all users."""
     return A.new_user_top_brand_by_transactions(warehouse(spark, exports_dir))
 
 
 def new_user_cohort_top_brand(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Top brand by item spend, then distinct receipts, among users who signed up on or after
+    the newest signup month minus ``months``."""
     return A.new_user_cohort_top_brand(warehouse(spark, exports_dir))
 
 
 # --- quality -------------------------------------------------------------------
 
 def dq_row_counts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Row count of each model table (a table with no rows gives 0)."""
     return Q.dq_row_counts(warehouse(spark, exports_dir).materialized())
 
 
 def dq_duplicate_keys(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Rows minus distinct non-null key values, per model table."""
     return Q.dq_duplicate_keys(warehouse(spark, exports_dir).materialized())
 
 
 def dq_orphan_receipts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Receipts whose user is NULL or missing from the user dimension."""
     return Q.dq_orphan_receipts(warehouse(spark, exports_dir))
 
 
 def dq_orphan_items(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Item lines whose receipt is NULL or missing from the receipt facts."""
     return Q.dq_orphan_items(warehouse(spark, exports_dir))
 
 
 def dq_items_without_brand(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Item lines whose barcode is NULL or matches no brand record."""
     return Q.dq_items_without_brand(warehouse(spark, exports_dir))
 
 
 def dq_date_order(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Receipts created after their scan, scanned after their finish, or purchased after
+    their scan (a comparison with NULL is no violation)."""
     return Q.dq_date_order(warehouse(spark, exports_dir))
 
 
 def dq_negative_values(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Receipts with negative spend, item count or points."""
     return Q.dq_negative_values(warehouse(spark, exports_dir))
 
 
 def dq_status_distribution(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Count and percentage string per status (NULL is its own group)."""
     return Q.dq_status_distribution(warehouse(spark, exports_dir))
 
 
 def dq_item_count_mismatch(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Receipts whose stated item count differs from their summed quantities; NULL on either
+    side is not a mismatch (so receipts without items never count). Items are summed per
+    receipt before the comparison."""
     return Q.dq_item_count_mismatch(warehouse(spark, exports_dir))
 
 
@@ -221,24 +258,31 @@ def dq_report(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def dq_key_violations(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Key values repeated in the cleaned rows; ``distinct_rows`` = 1 means exact repeats only,
+    more means conflicting versions."""
     return Q.dq_key_violations(warehouse(spark, exports_dir))
 
 
 # --- profiling -------------------------------------------------------------------
 
 def profile_value_counts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Frequencies of receipt status, top-brand flag, items per receipt line and receipt lines
+    per user id (NULLs dropped, repeated lines counted)."""
     return R.profile_value_counts(warehouse(spark, exports_dir))
 
 
 def profile_nulls(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Null and non-null counts for every column of the four model tables."""
     return R.profile_nulls(warehouse(spark, exports_dir).materialized())
 
 
 def profile_raw_keys(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Which keys the raw exports hold, with which JSON types, how often."""
     return R.profile_raw_keys(warehouse(spark, exports_dir))
 
 
 def parse_failure_report(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per raw field: present values and those that cleaning could not read."""
     return R.parse_failure_report(warehouse(spark, exports_dir))
 
 
@@ -250,100 +294,135 @@ def branded_items(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def barcode_conflicts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Barcodes claimed by several brand ids: candidates, confirmed candidates, the id the
+    brand dimension kept, and why."""
     return G.barcode_conflicts(warehouse(spark, exports_dir))
 
 
 def brand_verification(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per distinct (brand id, barcode, brand code): whether an item with that barcode has the
+    code in its upper-cased description, and how many lines."""
     return G.brand_verification(warehouse(spark, exports_dir))
 
 
 def brand_family_clusters(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per brand record: its family id (smallest id in the family) and size."""
     return G.brand_family_clusters(warehouse(spark, exports_dir))
 
 
 # --- marts -------------------------------------------------------------------------
 
 def receipt_version_audit(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Receipts exported more than once: lines, distinct line texts, first and last export, and
+    the status of the oldest and of the current state."""
     return M.receipt_version_audit(warehouse(spark, exports_dir))
 
 
 def late_exports_by_month(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per scan month: lines, lines exported more than ``late_after`` after the scan, and the
+    largest delay in whole days (rounded down)."""
     return M.late_exports_by_month(warehouse(spark, exports_dir))
 
 
 def top_users_by_receipts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The ``k`` users with most receipts, their share of all receipts and whether the user
+    dimension knows them."""
     return M.top_users_by_receipts(warehouse(spark, exports_dir))
 
 
 def unbranded_descriptions(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The ``k`` most frequent descriptions of item lines without a brand."""
     return M.unbranded_descriptions(warehouse(spark, exports_dir))
 
 
 def brand_monthly_activity(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Item lines, distinct receipts, distinct users and item spend per scan month and brand
+    name."""
     return M.brand_monthly_activity(warehouse(spark, exports_dir))
 
 
 def brand_rank_history(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per scan month, names ranked within ``top`` by distinct receipts, with their rank in the
+    calendar month before (NULL without rows there)."""
     return M.brand_rank_history(warehouse(spark, exports_dir))
 
 
 def user_monthly_spend(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Receipts, accepted receipts and spend per user and scan month."""
     return M.user_monthly_spend(warehouse(spark, exports_dir))
 
 
 def signup_cohort_activity(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Active users and receipts per signup-month cohort and months since signup."""
     return M.signup_cohort_activity(warehouse(spark, exports_dir))
 
 
 def status_by_scan_month(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Receipts and spend per scan month (NULL month kept) and status."""
     return M.status_by_scan_month(warehouse(spark, exports_dir))
 
 
 def finish_latency_by_status(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Hours from scan to finish per status (negative when finished first)."""
     return M.finish_latency_by_status(warehouse(spark, exports_dir))
 
 
 def category_spend_by_month(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Item lines and item spend per scan month and brand category."""
     return M.category_spend_by_month(warehouse(spark, exports_dir))
 
 
 def user_activity_summary(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """One row per user: receipts, first and last scan, spend, accepted share."""
     return M.user_activity_summary(warehouse(spark, exports_dir))
 
 
 def bonus_points_by_reason(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Receipts, receipts with points and bonus points per bonus reason."""
     return M.bonus_points_by_reason(warehouse(spark, exports_dir))
 
 
 def spend_by_state(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Users, receipts and spend per user state and scan month."""
     return M.spend_by_state(warehouse(spark, exports_dir))
 
 
 def repeat_brand_buyers(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Buyers per brand and how many bought it again in a later month."""
     return M.repeat_brand_buyers(warehouse(spark, exports_dir))
 
 
 def brand_pair_affinity(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Unordered brand pairs bought on the same receipt at least ``min_receipts`` times, with
+    each brand's own receipt count."""
     return M.brand_pair_affinity(warehouse(spark, exports_dir))
 
 
 def approx_distinct_users_by_month(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct scanning users per scan month."""
     return M.approx_distinct_users_by_month(warehouse(spark, exports_dir))
 
 
 def approx_spend_quantiles_by_status(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of spend per status (rank error
+    1/accuracy)."""
     return M.approx_spend_quantiles_by_status(warehouse(spark, exports_dir))
 
 
 def approx_brand_reach(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Estimated distinct users and receipts per brand name; exact line count."""
     return M.approx_brand_reach(warehouse(spark, exports_dir))
 
 
 def user_reactivation(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Users who came back after at least ``idle_months`` calendar months without a scanned
+    receipt, counted per month of return."""
     return M.user_reactivation(warehouse(spark, exports_dir))
 
 
 def receipt_points_audit(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per status, receipts whose points contradict their status or dates, one column of counts
+    per rule, in one pass over the receipts."""
     return M.receipt_points_audit(warehouse(spark, exports_dir))
 
 
@@ -356,6 +435,8 @@ def learn_brand_from_description(spark: SparkSession, exports_dir: str) -> DataF
 
 
 def predict_receipt_rejection(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Risk of rejection for submitted receipts, from a logistic regression trained on accepted
+    (0) and rejected (1) receipts."""
     return L.predict_receipt_rejection(warehouse(spark, exports_dir))
 
 
@@ -378,15 +459,18 @@ def stream_clean_receipts(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def stream_daily_scan_counts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Receipts, lines and late lines per scan day, kept by the export stream."""
     return S.stream_daily_scan_counts(
         spark, _stream_run(spark, exports_dir, "receipt_docs", "daily_scan_counts"))
 
 
 def stream_receipt_upsert(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The receipt facts kept current by merging each batch of the stream."""
     return S.stream_receipt_upsert(
         spark, _stream_run(spark, exports_dir, "receipt_docs", "receipt_upsert"))
 
 
 def stream_user_upsert(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The user dimension kept current from the stream; conflicting rows stop it."""
     return S.stream_user_upsert(
         spark, _stream_run(spark, exports_dir, "user_docs", "user_upsert"))
