@@ -274,7 +274,8 @@ def cte_chain(spark: SparkSession, exports_dir: str) -> DataFrame:
     _wh(spark, exports_dir).fct_receipts.createOrReplaceTempView("fct_receipts")
     return spark.sql("""
         WITH monthly AS (
-          SELECT trunc(CAST(date_scanned AS DATE), 'MM') AS scan_month,
+          SELECT trunc(date_from_unix_date(CAST(floor(unix_seconds(date_scanned) / 86400) AS INT)),
+                       'MM') AS scan_month,
                  rewards_receipt_status, count(*) AS receipts
           FROM fct_receipts WHERE date_scanned IS NOT NULL
           GROUP BY 1, 2),
@@ -483,7 +484,7 @@ def fn_month_bucket(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Scan month as a date and as 'yyyy-MM-01' text."""
     return _wh(spark, exports_dir).fct_receipts.select(
         "receipt_id", month_start("date_scanned").alias("scan_month"),
-        F.date_format("date_scanned", "yyyy-MM-01").alias("scan_month_text"))
+        F.date_format(month_start("date_scanned"), "yyyy-MM-01").alias("scan_month_text"))
 
 
 def fn_month_subtract(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -15,16 +15,22 @@ def round_to_second(ts: Column | str) -> Column:
     return F.timestamp_micros(shifted - F.pmod(shifted, F.lit(_MICROS)))
 
 
+def day_of(ts: Column | str) -> Column:
+    """UTC calendar day of a timestamp, whatever the session time zone
+    (computed from epoch seconds, not from a zone-dependent cast)."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(t) / F.lit(86_400)).cast("int"))
+
+
 def month_start(ts: Column | str) -> Column:
     """First day of the UTC calendar month, as a date (NULL stays NULL)."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    return F.trunc(t.cast("date"), "month")
+    return F.trunc(day_of(ts), "month")
 
 
-def day_of(ts: Column | str) -> Column:
-    """UTC calendar day of a timestamp."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    return t.cast("date")
+def utc_midnight(day: Column | str) -> Column:
+    """The instant a UTC calendar day starts, whatever the session time zone."""
+    d = F.col(day) if isinstance(day, str) else day
+    return F.timestamp_seconds(F.unix_date(d).cast("bigint") * F.lit(86_400))
 
 
 def months_between_starts(later: Column, earlier: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillslip.functions.text import keyword_label, money_label
-from tillslip.functions.time import month_start
+from tillslip.functions.time import month_start, utc_midnight
 from tillslip.operators.relational import dense_rank_within, top_k
 from tillslip.plans.model import Warehouse
 
@@ -213,7 +213,7 @@ def new_user_cohort_top_brand(wh: Warehouse, months: int = COHORT_MONTHS) -> Dat
     """Top brand by item spend, then distinct receipts, among users who signed
     up on or after the newest signup month minus ``months``."""
     newest_month = wh.dim_users.agg(F.max(month_start("created_date"))).scalar()
-    since = F.add_months(newest_month, -months).cast("timestamp")
+    since = utc_midnight(F.add_months(newest_month, -months))
     cohort = wh.dim_users.where(F.col("created_date") >= since)
     rows = _cohort_rows(wh, cohort)
     totals = rows.groupBy(F.col("name").alias("brand_name")).agg(

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillslip.functions.time import round_to_second
+from tillslip.functions.time import day_of, round_to_second, utc_midnight
 from tillslip.operators.relational import keep_first
 from tillslip.plans import clean as C
 from tillslip.plans import pipeline as P
@@ -130,8 +130,8 @@ def stream_daily_scan_counts(spark: SparkSession, run: StreamRun,
     def handle(batch: DataFrame, epoch_id: int) -> None:
         cleaned = C.clean_receipts(parse_lines(batch), keep=("exported_at",)).where(
             F.col("dateScanned").isNotNull())
-        day = F.col("dateScanned").cast("date")
-        day_end = F.date_add(day, 1).cast("timestamp")
+        day = day_of("dateScanned")
+        day_end = utc_midnight(F.date_add(day, 1))
         late = (F.unix_micros("exported_at") - F.unix_micros(day_end)) > F.lit(late_micros)
         partial = cleaned.groupBy(day.alias("scan_day"), "_id").agg(
             F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
