@@ -45,12 +45,12 @@ def test_documents_round_trip(spark, data_dir, library):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
     docs = docs.select("doc_id", "text").unionByName(
         spark.createDataFrame([(-1, None), (-2, ""), (-2, "x" * 100_000)], "doc_id long, text string"))
-    encoded = bpe.encode_texts(docs)
+    encoded = bpe.encode_texts(docs, read_back=True)
     rows = encoded.withColumn("back", bpe.decoded_text(encoded)).collect()
     assert len(rows) == docs.count()
     for row in rows:
         text = row.text or ""
-        assert row.back == text
+        assert row.back == row.decoded == text
         ids = np.frombuffer(row.token_ids, "<u4").tolist()
         assert ids == library.encode(text, add_special_tokens=False).ids
         assert row.n_tokens == len(ids)

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,7 +28,7 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 NEVER = np.int64(2**62)
 #: Distinct words remembered by a task before it starts afresh.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -56,16 +57,21 @@ class Vocabulary:
         self.made = np.full(size, -1, np.int64)
         self.left = np.arange(size)
         self.right = np.arange(size)
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
-            a, b = (as_bytes(x) for x in (pair.split(" ") if isinstance(pair, str) else pair))
-            whole = names[a + b]
-            self.merges[names[a], names[b]] = rank, whole
-            self.made[whole], self.left[whole], self.right[whole] = rank, names[a], names[b]
-        keys = np.array([a << 32 | b for a, b in self.merges], np.int64)
-        order = np.argsort(keys)
-        self.pair_keys = np.append(keys[order], NEVER)
-        self.pair_ranks = np.append(np.array([r for r, _ in self.merges.values()])[order], NEVER)
+        pairs = [[as_bytes(x) for x in (pair.split(" ") if isinstance(pair, str) else pair)]
+                 for pair in spec["model"]["merges"]]
+        a, b, whole = np.array([(names[a], names[b], names[a + b]) for a, b in pairs]).T
+        self.made[whole], self.left[whole], self.right[whole] = np.arange(len(whole)), a, b
+        order = np.argsort(a << 32 | b)
+        self.pair_keys = np.append((a << 32 | b)[order], NEVER)
+        self.pair_ranks = np.append(order, NEVER)
+        self.pair_whole = np.append(whole[order], 0)
+        self.of_byte = np.array([names[bytes([i])] for i in range(256)])
+
+    def merge_of(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and result of the merge of each pair; NEVER where there is none."""
+        key = a << 32 | b
+        at = np.searchsorted(self.pair_keys, key)
+        return np.where(self.pair_keys[at] == key, self.pair_ranks[at], NEVER), self.pair_whole[at]
 
     def greedy(self, word: bytes) -> list[int]:
         out, at, ids, longest = [], 0, self.ids, self.longest
@@ -89,9 +95,7 @@ class Vocabulary:
         used_a, used_b = np.full(len(a), NEVER), np.full(len(a), NEVER)
         live, a, b = np.arange(len(a)), a.copy(), b.copy()
         while live.size:
-            key = a << 32 | b
-            at = np.searchsorted(self.pair_keys, key)
-            rank = np.where(self.pair_keys[at] == key, self.pair_ranks[at], NEVER)
+            rank, _ = self.merge_of(a, b)
             joined = (rank < used_a) & (rank <= used_b) & (rank < NEVER)
             apart[live[joined]] = False
             made_a, made_b = self.made[a], self.made[b]
@@ -102,23 +106,33 @@ class Vocabulary:
             live, a, b, used_a, used_b = (x[go_on] for x in (live, a, b, used_a, used_b))
         return apart
 
-    def merged(self, word: bytes) -> list[int]:
-        """The encoding by merging the best-ranked pair until none is left."""
-        parts = [self.ids[word[i:i + 1]] for i in range(len(word))]
-        while len(parts) > 1:
-            best = min((self.merges.get(pair, (NEVER, 0)) for pair in zip(parts, parts[1:])))
-            if best[0] == NEVER:
-                break
-            out, i = [], 0
-            while i < len(parts):
-                if self.merges.get(tuple(parts[i:i + 2]), (NEVER, 0)) == best:
-                    out.append(best[1])
-                    i += 2
-                else:
-                    out.append(parts[i])
-                    i += 1
-            parts = out
-        return parts
+    def merged(self, words: list[bytes]) -> list[list[int]]:
+        """Encodings by merging, in every word at once, its best-ranked pair until none is left."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        tokens = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
+        word = np.repeat(np.arange(len(words)), sizes)
+        done: list[list[int]] = [[] for _ in words]
+        while tokens.size:
+            rank, whole = np.full(len(tokens), NEVER), np.zeros(len(tokens), np.int64)
+            inside = np.flatnonzero(word[1:] == word[:-1])
+            rank[inside], whole[inside] = self.merge_of(tokens[inside], tokens[inside + 1])
+            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            lengths = np.diff(np.append(starts, len(tokens)))
+            best = np.minimum.reduceat(rank, starts)
+            ready = best == NEVER
+            for start, n in zip(starts[ready].tolist(), lengths[ready].tolist()):
+                done[word[start]] = tokens[start:start + n].tolist()
+            chosen = (rank == np.repeat(best, lengths)) & (rank < NEVER)
+            # Of overlapping pairs, as in "aaa", every second one counts, from the left.
+            at = np.flatnonzero(chosen)
+            first = np.append(True, np.diff(at) > 1)[:len(at)]
+            run_start = at[np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))]
+            at = at[(at - run_start) % 2 == 0]
+            tokens[at] = whole[at]
+            keep = ~np.repeat(ready, lengths)
+            keep[at + 1] = False
+            tokens, word = tokens[keep], word[keep]
+        return done
 
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
         proposed = [self.greedy(w) for w in words]
@@ -128,11 +142,20 @@ class Vocabulary:
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, which = np.unique(tokens[inside] << 32 | tokens[inside + 1], return_inverse=True)
         apart = self.stay_apart(pairs >> 32, pairs & (2**32 - 1))
-        for i in np.unique(owner[inside[~apart[which]]]):
-            proposed[i] = self.merged(words[i])
+        failing = np.unique(owner[inside[~apart[which]]]).tolist()
+        for i, tokens in zip(failing, self.merged([words[i] for i in failing])):
+            proposed[i] = tokens
         return proposed
 
 
+class Slots(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = slot = len(self)
+        return slot
+
+
 class Encoder:
     """Encodes texts, remembering the words it has seen."""
 
@@ -144,7 +167,7 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.slots: dict[str, int] = {}
+        self.slots = Slots()
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.tokens = np.zeros(0, np.uint32)
 
@@ -173,8 +196,7 @@ class Encoder:
         rows = []
         for text in texts:
             words = self._words(text)
-            rows.append(np.fromiter((slots.setdefault(w, len(slots)) for w in words),
-                                    np.int64, len(words)))
+            rows.append(np.fromiter(map(slots.__getitem__, words), np.int64, len(words)))
         if len(slots) > known:
             self._learn(list(slots)[known:])
         out = []
@@ -196,27 +218,46 @@ def _shared_vocabulary(df: DataFrame, path: str | None):
         return df.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Adds ``token_ids`` (little-endian unsigned 32-bit integers) and ``n_tokens``.
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> Encoder:
+    """One encoder for all tasks of a Python process, so they share the words seen."""
+    return Encoder(Vocabulary(vocabulary))
+
+
+def _text(row: bytes, bytes_of: Callable[[int], bytes]) -> str:
+    return b"".join(map(bytes_of, np.frombuffer(row, "<u4").tolist())).decode("utf-8", "replace")
+
+
+def encode_texts(docs: DataFrame, vocabulary: str | None = None,
+                 read_back: bool = False) -> DataFrame:
+    """Adds ``token_ids`` (little-endian unsigned 32-bit integers) and ``n_tokens``;
+    with ``read_back`` also ``decoded``, the text that these ids stand for.
 
     Special tokens written out in a text get their own id.  Null texts are
     encoded as empty texts, to no tokens.  Other columns stay; columns that are
-    already called token_ids or n_tokens are replaced.
+    already called like a new one are replaced.
     """
     shared = _shared_vocabulary(docs, vocabulary)
 
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(Vocabulary(shared.value))
+    @F.pandas_udf("token_ids binary, decoded string")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(shared.value)
+        bytes_of = encoder.vocabulary.bytes_of.__getitem__
         for texts in batches:
-            out: list[bytes] = []
+            ids: list[bytes] = []
             for i in range(0, len(texts), 500):
                 part = texts.iloc[i:i + 500].tolist()
-                out += [ids.astype("<u4").tobytes() for ids in encoder.encode(part)]
-            yield pd.Series(out, dtype=object)
+                ids += [x.astype("<u4").tobytes() for x in encoder.encode(part)]
+            back = [_text(x, bytes_of) if read_back else None for x in ids]
+            yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object),
+                                "decoded": pd.Series(back, dtype=object)})
 
-    return docs.withColumn("token_ids", encoded(text_of())).withColumn(
-        "n_tokens", F.floor(F.octet_length("token_ids") / 4).cast("long"))
+    out = docs.withColumn("_encoded", encoded(text_of()))
+    new = {"token_ids": F.col("_encoded.token_ids"),
+           "n_tokens": F.floor(F.octet_length("_encoded.token_ids") / 4).cast("long")}
+    if read_back:
+        new["decoded"] = F.col("_encoded.decoded")
+    return out.withColumns(new).drop("_encoded")
 
 
 def decoded_text(docs: DataFrame, tokens: str = "token_ids",
@@ -225,10 +266,8 @@ def decoded_text(docs: DataFrame, tokens: str = "token_ids",
     shared = _shared_vocabulary(docs, vocabulary)
 
     @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bytes_of = Vocabulary(shared.value).bytes_of.__getitem__
-        for rows in batches:
-            yield pd.Series([b"".join(map(bytes_of, np.frombuffer(row, "<u4").tolist()))
-                             .decode("utf-8", "replace") for row in rows], dtype=object)
+    def decoded(rows: pd.Series) -> pd.Series:
+        bytes_of = _encoder(shared.value).vocabulary.bytes_of.__getitem__
+        return pd.Series([_text(row, bytes_of) for row in rows], dtype=object)
 
     return decoded(F.col(tokens))

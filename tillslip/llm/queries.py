@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillslip.llm import bpe, sharding
+from tillslip.llm import bpe, quality, sharding, toxicity
 from tillslip.llm.common import digest, read_table
+from tillslip.llm.training import held_out
 
 
 def shuffle_into_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +19,25 @@ def shuffle_into_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every text's tokens and of the text read back."""
-    docs = bpe.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = bpe.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"),
+                            read_back=True)
     return docs.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                       digest(bpe.decoded_text(docs)).alias("decoded_sha256"))
+                       digest(F.col("decoded")).alias("decoded_sha256"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being worth training on."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.fit_quality(docs, read_table(spark, folder, "labels"))
+    scored = quality.with_quality(docs.select("doc_id", "text"), model, "score")
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of holding abuse."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels"))
+    scored = toxicity.with_toxicity(docs.select("doc_id", "text"), model, "score")
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
