@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillslip.llm import bpe, quality, sharding, toxicity
+from tillslip.llm import bpe, personal_data, quality, secret_scan, sharding, toxicity
 from tillslip.llm.common import digest, read_table
+from tillslip.llm.spans import listed, of_kind
 from tillslip.llm.training import held_out
 
 
@@ -41,3 +42,22 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.with_toxicity(docs.select("doc_id", "text"), model, "score")
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def _span_counts(spans: str, kinds: tuple[str, ...]) -> list:
+    """One count per kind, the digest of the spans of these kinds, and all spans."""
+    found = F.col(spans)
+    return [*(F.size(of_kind(found, k)).cast("long").alias(f"n_{k}") for k in kinds),
+            digest(listed(of_kind(found, *kinds))).alias("base_sha256"), listed(found).alias("spans")]
+
+
+def scan_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds addresses, card numbers and other personal data."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *_span_counts("personal_data", ("email", "ip", "card", "phone")))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials or strings that look like them."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *_span_counts("secrets", ("assign", "access", "hex")))
