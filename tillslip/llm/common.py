@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +29,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def digest(text: Column) -> Column:
     """Lowercase hex SHA-256 of the text's UTF-8 bytes."""
     return F.sha2(text.cast("binary"), 256)
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it occurs."""
+    return F.get(F.transform(F.array(value), lambda known: use(known)), F.lit(0))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillslip.llm import bpe, personal_data, quality, secret_scan, sharding, toxicity
+from tillslip.llm import (bpe, fingerprints, leaks, personal_data, quality, secret_scan, sharding,
+                          toxicity)
 from tillslip.llm.common import digest, read_table
 from tillslip.llm.spans import listed, of_kind
 from tillslip.llm.training import held_out
@@ -61,3 +62,13 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds credentials or strings that look like them."""
     found = secret_scan.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", *_span_counts("secrets", ("assign", "access", "hex")))
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it, and their likeness."""
+    return fingerprints.fingerprint_edits(read_table(spark, folder, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, with the share of the item they contain."""
+    return leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
