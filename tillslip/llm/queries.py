@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillslip.llm import (bpe, fingerprints, leaks, personal_data, quality, secret_scan, sharding,
-                          toxicity)
+from tillslip.llm import (bpe, fingerprints, leaks, near_duplicates, personal_data, quality,
+                          secret_scan, sharding, toxicity)
 from tillslip.llm.common import digest, read_table
 from tillslip.llm.spans import listed, of_kind
 from tillslip.llm.training import held_out
@@ -72,3 +72,8 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items, with the share of the item they contain."""
     return leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other, directly or over others."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
