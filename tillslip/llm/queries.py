@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillslip.llm import (bpe, fingerprints, leaks, near_duplicates, personal_data, quality,
-                          secret_scan, sharding, toxicity)
+                          repeats, secret_scan, sharding, toxicity)
 from tillslip.llm.common import digest, read_table
 from tillslip.llm.spans import listed, of_kind
 from tillslip.llm.training import held_out
@@ -77,3 +77,8 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, directly or over others."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of at least 50 words that several documents share."""
+    return repeats.repeated_passages(read_table(spark, folder, "documents"))
