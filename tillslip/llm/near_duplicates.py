@@ -107,9 +107,9 @@ def linked_pairs(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 def _opened(_: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Links between a block of a group's members and a block of classes that ask for it."""
-    rows = rows.drop_duplicates(["name", "member"])
-    members, asking = (rows[rows["member"] == k].reset_index(drop=True) for k in (True, False))
-    if not len(members) or not len(asking):
+    asking = rows.drop_duplicates("name")
+    members = rows[rows["member"]].drop_duplicates("name")
+    if not len(members) or len(asking) < 2:
         return pd.DataFrame({"a": [], "b": []}, dtype="int64")
     sets = [[np.frombuffer(t, np.uint64) for t in side["tokens"]] for side in (members, asking)]
     ids = [side["name"].to_numpy() for side in (members, asking)]
@@ -156,12 +156,18 @@ def _similar(docs: DataFrame, described: DataFrame, counts: np.ndarray) -> DataF
     allowed = (F.col("n") * 100 >= F.col("least") * LEAST_SIMILAR) & (
         F.col("most") * 100 >= F.col("n") * LEAST_SIMILAR)
     asking = checkpointed(held.select("token", "name", "n").join(matrix, "token").select(
-        "name", "n", "grp").distinct().join(sizes, "grp").where(allowed & (F.col("members") > 0)))
+        "name", "n", "grp").distinct().join(sizes, "grp").where(allowed).join(
+        groups.select("name", F.col("grp").alias("own")), "name"))
+    # Members of a group that fits in one block meet there without asking.
+    asking = asking.where((F.col("grp") != F.col("own")) | (F.col("members") > BLOCK))
     numbers = asking.groupBy("grp").agg(F.count(F.lit(1)).alias("asking"))
     blocks = lambda rows: F.ceil(F.col(rows) / BLOCK).cast("int")
     own_block = lambda rows: F.pmod(F.hash("name"), blocks(rows))
     every = lambda rows: F.explode(F.sequence(F.lit(0), blocks(rows) - 1))
-    sent = groups.join(sizes, "grp").join(numbers, "grp").select(
+    alone = (F.col("members") == 1) & F.col("nobody")
+    filled = sizes.join(numbers, "grp", "left").select(
+        "grp", "members", F.col("asking").isNull().alias("nobody"), F.coalesce("asking", F.lit(1)).alias("asking"))
+    sent = groups.join(filled.where(~alone), "grp").select(
         "name", "grp", F.lit(True).alias("member"), own_block("members").alias("mine"),
         every("asking").alias("theirs")).unionByName(asking.join(numbers, "grp").select(
             "name", "grp", F.lit(False).alias("member"), every("members").alias("mine"),
