@@ -145,8 +145,9 @@ def _similar(docs: DataFrame, described: DataFrame, counts: np.ndarray) -> DataF
                     "n": np.repeat(list(map(len, sets)), list(map(len, found)))})
 
     tokens = docs.select("text").mapInPandas(rare, "token long, name long, n int")
-    common = tokens.groupBy("token").agg(F.min("name").alias("first"), F.max("name").alias("last")).where(
-        "first < last").select("token", "first")
+    # Written first, so that the join may split a token that many documents hold.
+    common = checkpointed(tokens.groupBy("token").agg(
+        F.min("name").alias("first"), F.max("name").alias("last")).where("first < last").select("token", "first"))
     held = checkpointed(tokens.join(common, "token").distinct())
     # The group of a class is named by the smallest class that shares a rare token with it.
     groups = checkpointed(held.groupBy("name").agg(F.min("first").alias("grp"), F.first("n").alias("n")))

@@ -119,8 +119,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
     picked = docs.mapInPandas(_picked, "gram long, doc_id long, place int")
-    common = picked.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where(
-        "a < b").select("gram")
+    # Written first, so that the join may split a gram that many documents hold.
+    common = checkpointed(picked.groupBy("gram").agg(
+        F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("gram"))
     kept = checkpointed(picked.join(common, "gram").groupBy("doc_id").agg(F.collect_set("place").alias("places")))
     wanted = F.broadcast(kept) if kept.select(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[
         0] <= BROADCAST_ROWS else kept
