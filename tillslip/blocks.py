@@ -459,7 +459,7 @@ def fn_is_digits(spark: SparkSession, exports_dir: str) -> DataFrame:
                          {"code": "$.brandCode"})
     text = F.try_variant_get(fv("code"), "$", "string")
     return staged.select("_id", fk("code").alias("json_type"),
-                         F.regexp_like(text, F.lit(r"^\p{Nd}+$")).alias("all_digits"))
+                         F.regexp_like(text, F.lit(r"^\p{Nd}+\z")).alias("all_digits"))
 
 
 def fn_concat_format(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -9,9 +9,8 @@
 4. everything but ASCII letters, digits and white space is deleted;
 5. white space is stripped from both ends (inner spacing and case survive).
 
-Spark has no Unicode normalisation function, so the rule runs as one small
-Arrow-batched pandas UDF.  It is applied only to the brand catalogue's names,
-categories and codes, a table that does not grow with the receipts.
+Only the decomposition runs in Python, on whole Arrow batches; the rest are
+column functions.
 """
 
 from __future__ import annotations
@@ -24,34 +23,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def _make_clean_text_udf():
-    # Built inside a function so that Spark ships the UDF by value: Python
-    # workers need nothing from this package to run it.
-    import re
-    import unicodedata
+#: ASCII white space: tab to carriage return, the four separators, and space.
+_WHITE = r"\x09-\x0D\x1C-\x20"
 
-    dropped = re.compile(r"[^a-zA-Z0-9\s]")
 
-    def clean_one(text: str):
-        if not text:
-            return None
-        folded = unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii")
-        return dropped.sub("", folded.replace("&", "and")).strip()
-
-    def clean_texts(values: pd.Series) -> pd.Series:
-        """Clean each non-null value (vectorised over an Arrow batch)."""
-        return values.map(clean_one, na_action="ignore")
-
-    return F.pandas_udf(clean_texts, StringType())
-
-
-clean_text_udf = _make_clean_text_udf()
+@F.pandas_udf(StringType())
+def decomposed(values: pd.Series) -> pd.Series:
+    """Unicode NFKD decomposition, which Spark has no function for."""
+    return values.str.normalize("NFKD")
 
 
 def clean_text(col: Column | str) -> Column:
     """Clean a name or category as described in the module docstring."""
-    c = F.col(col) if isinstance(col, str) else col
-    return clean_text_udf(c)
+    value = F.col(col) if isinstance(col, str) else col
+    words = F.replace(decomposed(F.nullif(value, F.lit(""))), F.lit("&"), F.lit("and"))
+    kept = F.regexp_replace(words, rf"[^a-zA-Z0-9{_WHITE}]", "")
+    return F.regexp_replace(kept, rf"^[{_WHITE}]+|[{_WHITE}]+\z", "")
 
 
 # Description keywords that name a brand when the barcode does not, in the

@@ -147,7 +147,7 @@ def brand_values(df: DataFrame, source: str = "v", keep: Sequence[str] = ()) ->
         clean_text(string_value(fv("brandCode"), fk("brandCode"))).alias("_code"))
     code_text = string_value(fv("brandCode"), fk("brandCode"))
     usable_code = ((fk("brandCode") == "string") & (code_text != "")
-                   & ~F.regexp_like(code_text, F.lit(r"^\p{Nd}+$")))
+                   & ~F.regexp_like(code_text, F.lit(r"^\p{Nd}+\z")))
     brand_code = F.when(usable_code, F.col("_code")).otherwise(F.upper(F.col("_name")))
     category_code = (
         F.when(_truthy(fv("categoryCode"), fk("categoryCode")),

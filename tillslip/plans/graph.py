@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillslip.operators.components import component_labels
 from tillslip.plans import clean as C
 from tillslip.plans.model import Warehouse, brand_code_matches, flag_confirmed
-from tillslip.sources.tables import materialize
 
 UNKNOWN = C.UNKNOWN
 
@@ -66,32 +66,17 @@ def brand_memberships(clean_brands: DataFrame) -> DataFrame:
     return by_barcode.unionByName(by_name).distinct()
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame,
-                         max_iterations: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Smallest node id of each node's component in a node-group graph.
 
-    ``nodes`` has column ``node``; ``memberships`` has ``node`` and ``grp``.
-    Iterates min-label propagation until no label changes.  Each round's
-    labels are written to the session's shared checkpoint folder, which cuts
-    the lineage (plans stay small however deep the components are) and lets
-    the convergence test read the labels instead of recomputing them.
+    ``nodes`` has column ``node``; ``memberships`` has ``node`` and ``grp``.  Every
+    node is linked to the smallest node of its groups; chains of any length are
+    followed.
     """
-    links = materialize(memberships.select("node", "grp"), "component_links")
-    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(),
-                         "component_labels")
-    for iteration in range(1, max_iterations + 1):
-        group_min = links.join(labels, "node").groupBy("grp").agg(
-            F.min("label").alias("glabel"))
-        offered = links.join(group_min, "grp").select("node", F.col("glabel").alias("label"))
-        new_labels = labels.unionByName(offered).groupBy("node").agg(
-            F.min("label").alias("label"))
-        new_labels = materialize(new_labels, "component_labels")
-        changed = (new_labels.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+    smallest = memberships.groupBy("grp").agg(F.min("node").alias("first"))
+    links = memberships.join(smallest, "grp").select("node", "first")
+    return nodes.select("node").distinct().join(component_labels(links), "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label"))
 
 
 def brand_family_clusters(wh: Warehouse) -> DataFrame:

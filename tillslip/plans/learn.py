@@ -6,9 +6,8 @@ Brand from description
     (per-brand base terms, per token-and-brand weights) and scoring a line is a
     join of its tokens to the weights followed by a sum per candidate brand.
     Candidates are the brands sharing at least one vocabulary token with the
-    line; a line without any gets no prediction.  Tokens used by a large share
-    of all brands (units, sizes) carry no brand signal and are left out of the
-    vocabulary, which also keeps the token join from fanning out.
+    line; a line without any gets no prediction.  Every distinct description is
+    counted and scored once, however many lines carry it.
 
 Receipt rejection
     An MLlib logistic regression over receipt, item and user-history features,
@@ -19,7 +18,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillslip.operators.sizing import maybe_broadcast
@@ -27,8 +26,6 @@ from tillslip.plans.model import Warehouse
 from tillslip.sources.tables import materialize
 
 SMOOTHING = 1.0
-MAX_BRAND_SHARE = 0.02
-MIN_BRANDS_KEPT = 50
 
 
 def holdout_flag(receipt_id) -> F.Column:
@@ -37,35 +34,35 @@ def holdout_flag(receipt_id) -> F.Column:
 
 
 def description_tokens(lines: DataFrame) -> DataFrame:
-    """(receipt_id, item_pos, token, n): lower-cased alphanumeric tokens."""
+    """(description, token, n): lower-cased alphanumeric tokens of each distinct description."""
     words = F.split(F.lower(F.col("description")), r"[^a-z0-9]+")
-    exploded = lines.select("receipt_id", "item_pos", F.explode(words).alias("token"))
+    exploded = lines.select("description").distinct().select(
+        "description", F.explode(words).alias("token"))
     return (exploded.where(F.length("token") > 0)
-            .groupBy("receipt_id", "item_pos", "token").agg(F.count(F.lit(1)).alias("n")))
+            .groupBy("description", "token").agg(F.count(F.lit(1)).alias("n")))
 
 
-def train_brand_model(training: DataFrame, alpha: float = SMOOTHING,
-                      max_brand_share: float = MAX_BRAND_SHARE,
-                      min_brands_kept: int = MIN_BRANDS_KEPT) -> tuple[DataFrame, DataFrame]:
+def exact_sum(value: Column) -> Column:
+    """A sum that does not depend on the order of its terms."""
+    return F.sum(value.cast("decimal(28,12)")).cast("double")
+
+
+def train_brand_model(training: DataFrame, alpha: float = SMOOTHING) -> tuple[DataFrame, DataFrame]:
     """Fit naive Bayes on labelled lines (receipt_id, item_pos, description, label).
 
     Returns ``weights`` (token, label, weight = log((n+alpha)/alpha)) and
     ``brands`` (label, prior_term = log prior, per_token = log(alpha/(N+alpha V))),
     both written to the shared checkpoint folder: scoring reads them often.
     """
-    tokens = description_tokens(training).join(
-        training.select("receipt_id", "item_pos", "label"), ["receipt_id", "item_pos"])
-    token_brand = materialize(tokens.groupBy("token", "label").agg(F.sum("n").alias("n_tb")),
-                              "brand_model_counts")
+    lines = training.groupBy("description", "label").agg(F.count(F.lit(1)).alias("lines"))
+    tokens = description_tokens(training).join(lines, "description")
+    kept = materialize(tokens.groupBy("token", "label").agg(
+        F.sum(F.col("n") * F.col("lines")).alias("n_tb")), "brand_model_counts")
     lines_per_brand = materialize(training.groupBy("label").agg(
         F.count(F.lit(1)).alias("lines")), "brand_model_lines")
     stats = lines_per_brand.agg(F.count(F.lit(1)).alias("brands"),
                                 F.sum("lines").alias("lines")).first()
     n_brands, total_lines = int(stats["brands"]), int(stats["lines"] or 0)
-    spread = token_brand.groupBy("token").agg(F.count(F.lit(1)).alias("brands"))
-    vocab = spread.where(F.col("brands") <= max(min_brands_kept, n_brands * max_brand_share))
-    kept = materialize(token_brand.join(vocab.select("token"), "token", "left_semi"),
-                       "brand_model_vocabulary")
     vocab_size = kept.select("token").distinct().count()
     weights = kept.select("token", "label",
                           (F.log(F.col("n_tb") + alpha) - math.log(alpha)).alias("weight"))
@@ -84,25 +81,26 @@ def predict_brands(lines: DataFrame, weights: DataFrame, brands: DataFrame,
     """Best candidate brand per line and its posterior among candidates."""
     tokens = description_tokens(lines).join(weights.select("token").distinct(), "token",
                                             "left_semi")
-    length = tokens.groupBy("receipt_id", "item_pos").agg(F.sum("n").alias("_len"))
+    length = tokens.groupBy("description").agg(F.sum("n").alias("_len"))
     matched = (tokens.join(weights, "token")
-               .groupBy("receipt_id", "item_pos", "label")
-               .agg(F.sum(F.col("n") * F.col("weight")).alias("_match")))
-    scored = (matched.join(length, ["receipt_id", "item_pos"])
+               .groupBy("description", "label")
+               .agg(exact_sum(F.col("n") * F.col("weight")).alias("_match")))
+    scored = (matched.join(length, "description")
               .join(maybe_broadcast(brands, brand_bound), "label")
-              .select("receipt_id", "item_pos", "label",
+              .select("description", "label",
                       (F.col("prior_term") + F.col("_len") * F.col("per_token")
                        + F.col("_match")).alias("_score")))
-    per_line = Window.partitionBy("receipt_id", "item_pos")
+    per_line = Window.partitionBy("description")
     ranked = scored.withColumn(
         "_rn", F.row_number().over(per_line.orderBy(F.col("_score").desc(), "label")))
     with_norm = ranked.withColumn("_max", F.max("_score").over(per_line)).withColumn(
-        "_z", F.sum(F.exp(F.col("_score") - F.col("_max"))).over(per_line))
+        "_z", F.sum(F.exp(F.col("_score") - F.col("_max")).cast("decimal(28,12)"))
+        .over(per_line).cast("double"))
     best = with_norm.where(F.col("_rn") == 1).select(
-        "receipt_id", "item_pos", F.col("label").alias("predicted_brand"),
+        "description", F.col("label").alias("predicted_brand"),
         (F.lit(1.0) / F.col("_z")).alias("score"))
-    return lines.select("receipt_id", "item_pos").join(
-        best, ["receipt_id", "item_pos"], "left").select(
+    return lines.select("receipt_id", "item_pos", "description").join(
+        best, "description", "left").select(
         "receipt_id", "item_pos", "predicted_brand",
         F.coalesce("score", F.lit(0.0)).alias("score"))
 
@@ -152,8 +150,7 @@ def holdout_accuracy(result: DataFrame, holdout: DataFrame) -> DataFrame:
 
 # --- rejection risk ------------------------------------------------------------
 
-REJECTION_FEATURES = ("total_spent", "purchased_item_count", "points_earned",
-                      "bonus_points_earned", "item_lines", "item_spend", "spend_gap",
+REJECTION_FEATURES = ("total_spent", "purchased_item_count", "item_lines", "item_spend", "spend_gap",
                       "count_gap", "unbranded_share", "hours_scan_to_purchase",
                       "user_other_receipts", "user_other_rejected_share")
 
@@ -161,6 +158,8 @@ REJECTION_FEATURES = ("total_spent", "purchased_item_count", "points_earned",
 def rejection_features(wh: Warehouse) -> DataFrame:
     """One row per receipt: numeric features and the status.
 
+    Points are left out: they are awarded when a receipt is decided.
+
     User history uses the user's other receipts (all receipts minus this one),
     computed from per-user totals, so no window is partitioned by a user.
     """
@@ -182,8 +181,6 @@ def rejection_features(wh: Warehouse) -> DataFrame:
         "receipt_id", "user_id", "rewards_receipt_status",
         F.col("total_spent").cast("double").alias("total_spent"),
         F.col("purchased_item_count").cast("double").alias("purchased_item_count"),
-        F.col("points_earned").cast("double").alias("points_earned"),
-        F.col("bonus_points_earned").cast("double").alias("bonus_points_earned"),
         F.coalesce("item_lines", F.lit(0)).cast("double").alias("item_lines"),
         F.col("item_spend"),
         (F.col("total_spent").cast("double") - F.col("item_spend")).alias("spend_gap"),

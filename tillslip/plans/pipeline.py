@@ -171,6 +171,20 @@ def refresh_warehouse(wh: Warehouse, output_root: str,
     return RefreshResult(version, model_root, counts)
 
 
+def build_table(table: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace one model table under ``root``: write a version, check its key, commit it.
+
+    A null or repeated key raises before the commit, so readers keep the version
+    before.  Returns the committed table read back.
+    """
+    spark, version, home = table.sparkSession, T.new_version_id(), f"{root.rstrip('/')}/{name}"
+    T.write_version(table, home, name, version)
+    written = T.read_version(spark, home, name, version)
+    check_keys(written, [MODEL_KEYS[name]], name)
+    T.commit_versions(spark, home, version)
+    return written
+
+
 def read_model(spark: SparkSession, model_root: str) -> dict[str, DataFrame]:
     """The newest committed version of each model table."""
     version = T.latest_version(spark, model_root)

@@ -25,6 +25,7 @@ from tillslip.plans import quality as Q
 from tillslip.plans.model import Warehouse
 from tillslip.session import output_root
 from tillslip.sources.raw import RECEIPTS, read_export_table
+from tillslip.sources.tables import materialize
 from tillslip.streaming import exports as S
 
 
@@ -83,28 +84,29 @@ def load_staging(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 # --- model -------------------------------------------------------------------
+# Each build_* job replaces the table it returns, once its key is found to hold.
 
 def build_dim_users(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The user dimension: whole-row deduplicated users; a user id with two different rows
     fails the query."""
-    return warehouse(spark, exports_dir).dim_users
+    return P.build_table(warehouse(spark, exports_dir).dim_users, _out(spark, "tables"), "dim_users")
 
 
 def build_fct_receipts(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The receipt fact table: the current state of each receipt, renamed, typed, status
     remapped."""
-    return warehouse(spark, exports_dir).fct_receipts
+    return P.build_table(warehouse(spark, exports_dir).fct_receipts, _out(spark, "tables"), "fct_receipts")
 
 
 def build_fct_items(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The item fact table: the lines of each receipt's current state with stable item ids."""
-    return warehouse(spark, exports_dir).fct_items
+    return P.build_table(warehouse(spark, exports_dir).fct_items, _out(spark, "tables"), "fct_items")
 
 
 def build_dim_brands(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The brand dimension: one record per barcode, description-confirmed first, then lowest
     id."""
-    return warehouse(spark, exports_dir).dim_brands
+    return P.build_table(warehouse(spark, exports_dir).dim_brands, _out(spark, "tables"), "dim_brands")
 
 
 def refresh_warehouse(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -252,7 +254,7 @@ def dq_item_count_mismatch(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 def dq_report(spark: SparkSession, exports_dir: str) -> DataFrame:
     """All count checks; the report is appended to the quality history."""
-    report = Q.dq_report(warehouse(spark, exports_dir).materialized())
+    report = materialize(Q.dq_report(warehouse(spark, exports_dir).materialized()), "quality_report")
     Q.append_quality_history(report, _out(spark, "quality_history"))
     return report
 

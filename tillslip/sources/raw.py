@@ -83,6 +83,11 @@ def _line_status(doc: Column, wrapped: Column) -> Column:
                      & (json_kind(field(wrapped, "$[1]")) == "number")
                      & (F.try_variant_get(wrapped, "$[1]", "int") == 0)
                      & field(wrapped, "$[2]").isNull())
+    # A line that closes the list around it would parse with anything after that.
+    # Such lines must also parse inside an object, which they cannot close as well.
+    closes = F.regexp_like(doc, F.lit(r"\}\s*,\s*0\s*\]"))
+    inside = F.try_parse_json(F.concat(F.lit('{"line":'), doc, F.lit(',"end":0}')))
+    single_object = single_object & (~closes | json_kind(field(inside, "$.end")).isNotNull())
     oid_kind = json_kind(field(wrapped, "$[0]._id.$oid"))
     return (F.when(blank, F.lit(BLANK))
             .when(wrapped.isNull() | ~F.coalesce(single_object, F.lit(False)),

@@ -19,6 +19,7 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, StringType, StructField,
@@ -96,6 +97,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such folder.
+
+    Any other failure to read is raised: taking it for a missing table would let
+    a job start over and replace what is stored.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def new_version_id() -> str:
     """A sortable, unique version id (UTC time plus a random suffix)."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
@@ -122,9 +137,8 @@ def commit_versions(spark: SparkSession, root: str, version: str,
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version under ``root``, or None."""
-    try:
-        commits = spark.read.parquet(f"{root.rstrip('/')}/_commits")
-    except Exception:  # no commit yet
+    commits = read_if_present(spark, f"{root.rstrip('/')}/_commits", "version string")
+    if commits is None:
         return None
     row = commits.agg(F.max("version").alias("v")).first()
     return row["v"] if row else None

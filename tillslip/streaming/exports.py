@@ -56,10 +56,8 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
 
 def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All epoch partitions of a table (empty with ``schema`` before the first)."""
-    try:
-        return spark.read.parquet(path).drop("epoch")
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema)
+    found = T.read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found.drop("epoch")
 
 
 @dataclass
@@ -245,8 +243,4 @@ def stream_user_upsert(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:  # not written yet
-        return False
+    return T.read_if_present(spark, path, "epoch long") is not None
