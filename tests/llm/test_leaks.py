@@ -32,7 +32,9 @@ def test_against_brute_force(spark, data_dir):
     assert got == want and len(want) > 3
     kept = without_leaks(docs, items)
     assert kept.columns == docs.columns
-    assert kept.count() == docs.count() - docs.where(docs.doc_id.isin([d for d, _ in want])).count()
+    clean = [row for row in docs.collect() if not any(
+        other and len(shingles(row.text) & other) >= 0.8 * len(other) for other in item_sets.values())]
+    assert sorted(kept.collect(), key=str) == sorted(clean, key=str)
 
 
 def test_empty_tables(spark):

@@ -52,7 +52,18 @@ def test_against_all_pairs(spark, data_dir):
     assert got == want
     kept = without_near_duplicates(frame)
     assert kept.columns == frame.columns
-    assert kept.count() == sum(d is None or d == c for d, _, c in want)
+    assert kept.count() == len({c for _, n, c in want if n}) + sum(n == 0 for _, n, _ in want)
+
+
+def test_one_of_each_group_stays(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "quite another text"), (None, "A b c d e f"),
+            (3, "twice the same"), (3, "twice the same"), (None, "no id here"), (None, "no id here"),
+            (4, ""), (4, ""), (5, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as row", "2 as first")
+    kept = [(r.doc_id, r.text) for r in without_near_duplicates(frame).collect()]
+    assert sorted(kept, key=str) == sorted([
+        (1, "a b c d e f"), (2, "quite another text"), (3, "twice the same"), (None, "no id here"),
+        (4, ""), (4, ""), (5, None)], key=str)
 
 
 def test_no_rows(spark):

@@ -75,6 +75,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item; documents without an id stay."""
-    leaks = checkpointed(find_leaks(docs, benchmark).select("doc_id").distinct())
-    return docs.join(_small(leaks, leaks.count()), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that contain no benchmark item.
+
+    Texts are told apart by their hash, so ids may be null or occur with several texts.
+    """
+    name = F.xxhash64(text_of())
+    leaks = checkpointed(find_leaks(docs.select(name.alias("doc_id"), "text"), benchmark).select(
+        F.col("doc_id").alias("_text")).distinct())
+    return docs.withColumn("_text", name).join(
+        _small(leaks, leaks.count()), "_text", "left_anti").select(*docs.columns)

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillslip.llm.common import checkpointed, text_of
@@ -54,10 +54,10 @@ def _described(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for tokens in token_sets(frame["text"].tolist()):
             rows.append((len(tokens), set_name(tokens)))
             np.add.at(counts, (tokens & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
-        yield pd.DataFrame({"doc_id": frame["doc_id"], "n": [r[0] for r in rows],
+        yield pd.DataFrame({"doc_id": frame["doc_id"], "row": frame["row"], "n": [r[0] for r in rows],
                             "name": [r[1] for r in rows], "piece": -1, "counts": None})
     pieces = counts.astype("<u4").reshape(PIECES, -1)
-    yield pd.DataFrame({"doc_id": None, "n": 0, "name": 0, "piece": range(PIECES),
+    yield pd.DataFrame({"doc_id": None, "row": 0, "n": 0, "name": 0, "piece": range(PIECES),
                         "counts": [p.tobytes() for p in pieces]})
 
 
@@ -188,38 +188,60 @@ def _similar(docs: DataFrame, described: DataFrame, counts: np.ndarray) -> DataF
     return sent.join(sets, "name").groupBy("grp", "mine", "theirs").applyInPandas(_opened, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every document.
+def _row_name() -> Column:
+    """A hash of a document's id and text; equal for repeated rows only."""
+    return F.xxhash64(F.col("doc_id").cast("long"), text_of())
 
-    ``component_id`` is the smallest id that can be reached over links.  Texts without words
-    have no shingles and no links.  Null ids are no smallest id: documents without an id get
-    the id of their group, or null if they are alone.  Repeated rows are returned as often as
-    they occur.
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """(doc_id, row, n, own, first) for every document.
+
+    ``own`` orders documents by id, those without an id last, then by ``row``; ``first`` is
+    the smallest such value in the document's group.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"),
+                       _row_name().alias("row"))
     rows = checkpointed(docs.mapInPandas(
-        _described, "doc_id long, n int, name long, piece int, counts binary"))
-    described = rows.where("piece < 0").select("doc_id", "n", "name")
+        _described, "doc_id long, row long, n int, name long, piece int, counts binary"))
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    described = rows.where("piece < 0").select("doc_id", "row", "n", "name", own.alias("own"))
     counts = np.zeros((PIECES, COUNTERS // PIECES), np.int64)
     for piece, total in rows.where("piece >= 0").select("piece", "counts").repartition(PIECES, "piece").mapInPandas(
             _added_up, "piece int, counts binary").collect():
         counts[piece] = np.frombuffer(total, np.int64)
     labels = component_labels(_similar(docs, described, np.minimum(counts, 2**31 - 1).astype(np.int32).ravel()))
     full = described.where("n > 0")
-    classes = full.groupBy("name").agg(F.min("doc_id").alias("least")).join(
+    classes = full.groupBy("name").agg(F.min("own").alias("least")).join(
         labels.withColumnRenamed("node", "name"), "name", "left").withColumn(
         "label", F.coalesce("label", "name"))
-    smallest = classes.groupBy("label").agg(F.min("least").alias("component_id"))
-    named = classes.join(smallest, "label").select("name", "component_id")
-    return full.join(named, "name").select("doc_id", F.col("n").cast("long").alias("n_shingles"), "component_id").unionByName(
-        described.where("n = 0").select("doc_id", F.lit(0).cast("long").alias("n_shingles"),
-                                        F.col("doc_id").alias("component_id")))
+    smallest = classes.groupBy("label").agg(F.min("least").alias("first"))
+    named = classes.join(smallest, "label").select("name", "first")
+    return full.join(named, "name").drop("name").unionByName(
+        described.where("n = 0").drop("name").withColumn("first", F.col("own")))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every document.
+
+    ``component_id`` is the smallest id that can be reached over links.  Texts without words
+    have no shingles and no links.  Null ids are no smallest id: documents without an id get
+    the id of their group, or null if they are alone.  Repeated rows are returned as often as
+    they occur.
+    """
+    return _grouped(docs).select("doc_id", F.col("n").cast("long").alias("n_shingles"),
+                                 F.col("first.doc_id").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents with one of each group of near duplicates: that of the smallest id.
 
-    Documents without words or without an id stay.
+    Documents without an id stay only where their whole group has none.  Of repeated rows one
+    stays, and an id that occurs with different texts is judged by each text.  Documents
+    without words are no duplicates; all of them stay.
     """
-    dropped = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = checkpointed(_grouped(docs).where("n > 0").groupBy(F.col("row").alias("_row")).agg(
+        F.bool_and(F.col("own") == F.col("first")).alias("stays"), F.count(F.lit(1)).alias("times")).where(
+        "not stays or times > 1"))
+    named = docs.withColumn("_row", _row_name())
+    once = named.join(rows.where("stays").select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
+    return named.join(rows.select("_row"), "_row", "left_anti").unionByName(once).select(*docs.columns)
