@@ -35,6 +35,11 @@ def normalized(records) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
+def cleaned_brands(wh) -> list[dict]:
+    df = wh.clean_brands
+    return [dict(zip(df.columns, r)) for r in rows(df)]
+
+
 def load_lines(spark, exports_dir: str, table: str) -> list[dict]:
     """The export's rows as dicts with exported_at as epoch micros."""
     df = spark.read.parquet(f"{exports_dir}/{table}.parquet").select(

@@ -3,12 +3,13 @@ smallest export and on the copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
 import bruteforce as B
-from helpers import load_lines, normalized, rows
+from helpers import cleaned_brands, load_lines, normalized, rows
 from tillslip.plans import clean as C
 from tillslip.plans.model import Warehouse
 
@@ -60,12 +61,33 @@ def test_clean_items(case):
     assert got == want
 
 
-def test_clean_brands(case):
+# Made-up brand records and the cleaned name, code, category, category code, company and flag.
+BRANDS = {
+    '{"_id":{"$oid":"1"},"name":"Caf\u00e9 & Co.\u2122","brandCode":"Caf\u00e9-1","category":"Health & Wellness",'
+    '"cpg":{"$id":{"$oid":"c"},"$ref":"Cpgs"},"topBrand":true}':
+        ("Cafe and CoTM", "Cafe1", "Health and Wellness", "HEALTH_AND_WELLNESS", "c", "Cogs", True),
+    '{"_id":{"$oid":"2"},"name":" half \u00bd ","brandCode":"0123","category":"Snacks","categoryCode":"SNACK BAR"}':
+        ("half 12", "HALF 12", "Snacks", "SNACK_BAR", "UNKNOWN", "UNKNOWN", False),
+    '{"_id":{"$oid":"3"},"name":"Plain","brandCode":"","category":"","categoryCode":"","topBrand":null}':
+        ("Plain", "PLAIN", "UNKNOWN", "UNKNOWN", "UNKNOWN", "UNKNOWN", None),
+    '{"_id":{"$oid":"4"},"brandCode":"!!","cpg":{}}':
+        ("UNKNOWN", "UNKNOWN", "UNKNOWN", "UNKNOWN", "UNKNOWN", "UNKNOWN", False),
+    '{"_id":{"$oid":"5"},"name":"Tab\\tbed","brandCode":"12\\n"}':
+        ("Tab\tbed", "12", "UNKNOWN", "UNKNOWN", "UNKNOWN", "UNKNOWN", False),
+}
+
+
+def test_clean_brands(spark):
+    lines = spark.createDataFrame([(dt.datetime(2024, 1, 1), d) for d in BRANDS], "exported_at timestamp, doc string")
+    got = rows(Warehouse.from_raw(spark, lines, lines, lines).clean_brands.orderBy("_id").select(
+        "name", "brandCode", "category", "categoryCode", "cpg_id", "cpg_ref", "topBrand"))
+    assert got == list(BRANDS.values())
+
+
+def test_every_valid_brand_line_is_cleaned(case):
     wh, parsed = case
-    got = normalized(rows(wh.clean_brands.select(*C.CLEAN_BRAND_COLUMNS)))
-    want = normalized(tuple(B.clean_brand(line["obj"]).values())
-                      for line in valid(parsed, "brand_docs"))
-    assert got == want
+    assert sorted(b["_id"] for b in cleaned_brands(wh)) == sorted(
+        line["obj"]["_id"]["$oid"] for line in valid(parsed, "brand_docs"))
 
 
 def test_clean_users(case):
@@ -103,7 +125,7 @@ def test_dim_users(case):
 
 def test_dim_brands(case):
     wh, parsed = case
-    brands = [B.clean_brand(line["obj"]) for line in valid(parsed, "brand_docs")]
+    brands = cleaned_brands(wh)
     items = [it for line in valid(parsed, "receipt_docs") for it in B.clean_items(line["obj"])]
     chosen = B.dim_brands(brands, items)
     want = normalized((b["barcode"], b["_id"], b["brandCode"], b["category"],

@@ -159,8 +159,8 @@ def explode_items(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 def flatten_brand_records(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Brand documents with nested objects as dotted columns."""
-    schema = ("_id struct<`$oid`: string>, barcode string, name string, "
-              "cpg struct<`$id`: struct<`$oid`: string>, `$ref`: string>, topBrand boolean")
+    schema = ("_id struct<`$oid`: string>, barcode string, name string, brandCode string, "
+              "category string, categoryCode string, cpg struct<`$id`: struct<`$oid`: string>, `$ref`: string>, topBrand boolean")
     lines = valid_lines(_wh(spark, exports_dir).brand_lines)
     return flatten_structs(lines.select(F.from_json("doc", schema).alias("d")).select("d.*"))
 
@@ -271,18 +271,18 @@ def filter_having(spark: SparkSession, exports_dir: str) -> DataFrame:
 def cte_chain(spark: SparkSession, exports_dir: str) -> DataFrame:
     """A named-intermediate SQL chain over the receipt facts: monthly receipts
     per status, then the share of each status within its month."""
-    _wh(spark, exports_dir).fct_receipts.createOrReplaceTempView("fct_receipts")
     return spark.sql("""
         WITH monthly AS (
           SELECT trunc(date_from_unix_date(CAST(floor(unix_seconds(date_scanned) / 86400) AS INT)),
                        'MM') AS scan_month,
                  rewards_receipt_status, count(*) AS receipts
-          FROM fct_receipts WHERE date_scanned IS NOT NULL
+          FROM {receipts} WHERE date_scanned IS NOT NULL
           GROUP BY 1, 2),
         totals AS (SELECT scan_month, sum(receipts) AS total FROM monthly GROUP BY 1)
         SELECT m.scan_month, m.rewards_receipt_status, m.receipts,
                m.receipts / t.total AS share
-        FROM monthly m JOIN totals t USING (scan_month)""")
+        FROM monthly m JOIN totals t USING (scan_month)""",
+                     receipts=_wh(spark, exports_dir).fct_receipts)
 
 
 # --- joins ----------------------------------------------------------------------------

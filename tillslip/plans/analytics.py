@@ -147,24 +147,29 @@ def status_spend_comparison(wh: Warehouse,
 
 # --- new-user brand questions ------------------------------------------------
 
-def _receipt_brand_lines(wh: Warehouse) -> DataFrame:
-    """Per receipt and brand name: joined item lines and item spend, with the
-    receipt's user and total.  Lines are aggregated per receipt before any
-    user join, so the user join sees one row per receipt and brand."""
+def _user_brand_totals(wh: Warehouse) -> DataFrame:
+    """Per user and brand name: receipts, joined item lines, item spend, and
+    receipt totals counted once per line.  A receipt has one user, so these add
+    up exactly, and the user join sees one row per user and brand however many
+    receipts a user has."""
     joined = wh.brand_join(("receipt_id", "user_id", "total_spent"))
-    return joined.groupBy("receipt_id", "user_id", "total_spent", "name").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("final_price").alias("item_spend"))
+    per_receipt = joined.groupBy("receipt_id", "user_id", "name").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("total_spent").alias("spend"),
+        F.sum("final_price").alias("item_spend"))
+    return per_receipt.groupBy("user_id", "name").agg(
+        F.count(F.lit(1)).alias("receipts"), F.sum("lines").alias("lines"),
+        F.sum("spend").alias("spend"), F.sum("item_spend").alias("item_spend"))
 
 
 def _spend_by_brand(rows: DataFrame) -> DataFrame:
     """Receipt totals counted once per matching line, and joined rows, per name."""
     return rows.groupBy(F.col("name").alias("brand_name")).agg(
-        F.sum(F.col("total_spent") * F.col("lines")).cast("decimal(38,2)").alias("spend"),
+        F.sum("spend").cast("decimal(38,2)").alias("spend"),
         F.sum("lines").cast("bigint").alias("total_transactions"))
 
 
 def _cohort_rows(wh: Warehouse, cohort_users: DataFrame) -> DataFrame:
-    return _receipt_brand_lines(wh).join(cohort_users.select("user_id"), "user_id", "left_semi")
+    return _user_brand_totals(wh).join(cohort_users.select("user_id"), "user_id", "left_semi")
 
 
 def new_user_top_brand_as_of(wh: Warehouse, as_of: dt.datetime | str | None = None) -> DataFrame:
@@ -218,6 +223,6 @@ def new_user_cohort_top_brand(wh: Warehouse, months: int = COHORT_MONTHS) -> Dat
     rows = _cohort_rows(wh, cohort)
     totals = rows.groupBy(F.col("name").alias("brand_name")).agg(
         F.sum("item_spend").cast("decimal(38,2)").alias("item_spend"),
-        F.count_distinct("receipt_id").cast("bigint").alias("receipts"))
+        F.sum("receipts").cast("bigint").alias("receipts"))
     return top_k(totals, 1, [F.col("item_spend").desc_nulls_last(), F.col("receipts").desc(),
                              F.col("brand_name").asc()])
