@@ -23,7 +23,8 @@ def exports_dir(data_dir):
 
 @pytest.mark.parametrize("name", BLOCKS)
 def test_block_runs(spark, exports_dir, name):
-    assert getattr(blocks, name)(spark, exports_dir).count() >= 0
+    # Written to nowhere, so that every column is worked out.
+    getattr(blocks, name)(spark, exports_dir).write.format("noop").mode("overwrite").save()
 
 
 def test_blocks_agree_with_model(spark, exports_dir):
