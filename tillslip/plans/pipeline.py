@@ -19,6 +19,7 @@ from tillslip.functions.json import epoch_millis_value, field
 from tillslip.functions.time import month_start
 from tillslip.operators.relational import keep_first, union_all
 from tillslip.plans import clean as C
+from tillslip.plans.history import receipt_history
 from tillslip.plans.model import (MODEL_KEYS, MODEL_TABLES, Warehouse, build_dim_brands,
                                   build_dim_users, current_receipt_lines, fct_items_from_clean,
                                   fct_receipts_from_clean, state_order)
@@ -185,6 +186,21 @@ def build_table(table: DataFrame, root: str, name: str) -> DataFrame:
     return written
 
 
+def build_receipt_history(wh: Warehouse, root: str) -> DataFrame:
+    """Replace the table ``fct_receipt_history`` under ``root``; returns it read back."""
+    spark, version, name = wh.spark, T.new_version_id(), "fct_receipt_history"
+    T.write_version(receipt_history(wh), f"{root}/{name}", name, version)
+    T.commit_versions(spark, f"{root}/{name}", version)
+    return T.read_version(spark, f"{root}/{name}", name, version)
+
+
+def exchange_json_arrays(wh: Warehouse, root: str) -> dict[str, DataFrame]:
+    """Write the cleaned tables as JSON arrays of records, and load them from these files."""
+    for name in CLEAN_EXPORTS:
+        T.write_json_records(cleaned(wh, name), f"{root}/{name}")
+    return {name: T.read_json_records(wh.spark, f"{root}/{name}", T.CLEAN_SCHEMAS[name]) for name in CLEAN_EXPORTS}
+
+
 def read_model(spark: SparkSession, model_root: str) -> dict[str, DataFrame]:
     """The newest committed version of each model table."""
     version = T.latest_version(spark, model_root)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillslip.functions.text import percent_label
+from tillslip.functions.time import month_start
 from tillslip.operators.relational import count_rows_where, union_all
 from tillslip.plans import clean as C
 from tillslip.plans.model import MODEL_KEYS, MODEL_TABLES, Warehouse
@@ -147,6 +148,42 @@ def dq_report(wh: Warehouse) -> DataFrame:
     return union_all(stacked).orderBy(rank).select("test", "count")
 
 
+def dq_rates_by_month(wh: Warehouse) -> DataFrame:
+    """How many of each scan month's rows fail each check, and their share.
+
+    Every month with receipts has a row per check; receipts without a scan date form a
+    month of their own.
+    """
+    one, month = F.lit(1), month_start("date_scanned").alias("scan_month")
+
+    def part(rows: DataFrame, test: str, checked, failing) -> DataFrame:
+        return rows.groupBy("scan_month").agg(
+            F.sum(checked).alias("checked"), F.sum(failing).alias("failing")).select(
+            F.lit(test).alias("test"), "scan_month", "checked", "failing")
+
+    receipts = wh.fct_receipts.select("*", month)
+    users = receipts.groupBy("user_id", "scan_month").agg(F.count(one).alias("n"))
+    orphans = users.join(wh.dim_users.select("user_id").distinct(), "user_id", "left_anti")
+    lines = wh.receipt_items(("receipt_id", "date_scanned", "purchased_item_count")).select("*", month)
+    barcodes = lines.groupBy("barcode", "scan_month").agg(F.count(one).alias("n"))
+    unbranded = barcodes.join(wh.brands_for_join(()), "barcode", "left_anti")
+    quantities = lines.groupBy("receipt_id").agg(
+        F.first("scan_month").alias("scan_month"),
+        (F.first("purchased_item_count") != F.sum("quantity_purchased")).alias("differs"))
+    none, count = F.lit(0), lambda rule: F.when(rule, 1).otherwise(0)
+    orphaned, mismatch, no_brand = "Orphaned Receipts", "Receipts with Item Count Mismatch", "Items without Brands"
+    parts = union_all([
+        part(receipts, "Invalid Date Records", one, count(_date_rule())),
+        part(receipts, "Invalid Numeric Values", one, count(_negative_rule())),
+        part(receipts, orphaned, one, none), part(orphans, orphaned, none, F.col("n")),
+        part(receipts, mismatch, one, none), part(quantities, mismatch, none, count(F.col("differs"))),
+        part(receipts, no_brand, none, none), part(barcodes, no_brand, F.col("n"), none),
+        part(unbranded, no_brand, none, F.col("n"))])
+    return parts.groupBy("test", "scan_month").agg(
+        F.sum("checked").cast("bigint").alias("checked"), F.sum("failing").cast("bigint").alias("failing")).withColumn(
+        "failing_share", F.try_divide("failing", "checked"))
+
+
 def _stack(one_row: DataFrame) -> DataFrame:
     """Turn a one-row DataFrame of labelled counts into (test, count) rows."""
     return one_row.unpivot([], one_row.columns, "test", "count").select(

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillslip.plans import analytics as A
+from tillslip.plans import descriptions as D
 from tillslip.plans import graph as G
+from tillslip.plans import history as H
 from tillslip.plans import learn as L
 from tillslip.plans import marts as M
 from tillslip.plans import pipeline as P
@@ -75,6 +77,11 @@ def quarantine_bad_lines(spark: SparkSession, exports_dir: str) -> DataFrame:
     return bad
 
 
+def load_json_array_exports(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Write the cleaned tables as JSON arrays and load them again; returns the receipts."""
+    return P.exchange_json_arrays(warehouse(spark, exports_dir), _out(spark, "exports", "json_arrays"))["receipts"]
+
+
 def load_staging(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Write the cleaned exports, then replace the four staging tables."""
     wh = warehouse(spark, exports_dir)
@@ -109,6 +116,11 @@ def build_dim_brands(spark: SparkSession, exports_dir: str) -> DataFrame:
     return P.build_table(warehouse(spark, exports_dir).dim_brands, _out(spark, "tables"), "dim_brands")
 
 
+def build_receipt_history(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Every state of every receipt with the time it held; replaces the history table."""
+    return P.build_receipt_history(warehouse(spark, exports_dir), _out(spark, "tables"))
+
+
 def refresh_warehouse(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Run the whole batch; returns the committed model tables' row counts."""
     return P.refresh_warehouse(warehouse(spark, exports_dir), output_root(spark)).counts
@@ -265,6 +277,11 @@ def dq_key_violations(spark: SparkSession, exports_dir: str) -> DataFrame:
     return Q.dq_key_violations(warehouse(spark, exports_dir))
 
 
+def dq_rates_by_month(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Failing rows and their share per quality check and scan month."""
+    return Q.dq_rates_by_month(warehouse(spark, exports_dir).materialized())
+
+
 # --- profiling -------------------------------------------------------------------
 
 def profile_value_counts(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -428,6 +445,38 @@ def receipt_points_audit(spark: SparkSession, exports_dir: str) -> DataFrame:
     return M.receipt_points_audit(warehouse(spark, exports_dir))
 
 
+def find_rescanned_receipts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Receipts that show the same purchase as another receipt, to stop double points."""
+    return H.find_rescanned_receipts(warehouse(spark, exports_dir))
+
+
+def active_user_definitions(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Users per combination of marked active, logged in lately and scanned lately."""
+    return H.active_user_definitions(warehouse(spark, exports_dir))
+
+
+# --- brands in item descriptions ---------------------------------------------------
+
+def attribute_unbranded_items(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Item lines without a brand record, with the brand name found in their description."""
+    return D.attribute_unbranded_items(warehouse(spark, exports_dir))
+
+
+def barcode_description_variants(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The different descriptions of each branded barcode and their item lines."""
+    return D.barcode_description_variants(warehouse(spark, exports_dir))
+
+
+def brand_code_drift(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Brand records whose code has gone from the recent descriptions of their barcode."""
+    return D.brand_code_drift(warehouse(spark, exports_dir))
+
+
+def totals_ignoring_case(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Item lines and receipts per brand name and description, whatever their case."""
+    return D.totals_ignoring_case(warehouse(spark, exports_dir))
+
+
 # --- learned models ----------------------------------------------------------------
 
 def learn_brand_from_description(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,13 +75,41 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
             .option("timestampFormat", ISO_MILLIS).json(path))
 
 
+def write_json_records(df: DataFrame, path: str) -> None:
+    """Files that each hold one JSON array with a record per row, replacing ``path``.
+
+    Every task writes its rows as one file, record after record.
+    """
+    def as_array(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"value": ["["]})
+        first = True
+        for records in (batch["value"] for batch in batches if len(batch)):
+            lines = "," + records
+            if first:
+                lines.iloc[0] = records.iloc[0]
+                first = False
+            yield pd.DataFrame({"value": lines})
+        yield pd.DataFrame({"value": ["]"]})
+
+    options = {"ignoreNullFields": "false", "timestampFormat": ISO_MILLIS, "timeZone": "UTC"}
+    df.select(F.to_json(F.struct("*"), options).alias("value")).mapInPandas(
+        as_array, "value string").write.mode("overwrite").text(path)
+
+
 def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files that each hold one JSON array of flat records.
+    """Rows of files that each hold one JSON array of flat records.
 
-    A JSON array cannot be split, so each file is one task; prefer JSON Lines
-    for large exports.
+    A file that holds anything else fails the read with its name.  An array cannot be split,
+    so each file is one task; prefer JSON Lines for large exports.
     """
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+    text = spark.read.text(path).where(F.trim("value") != "").select(
+        F.left(F.trim("value"), F.lit(1)).alias("start"), F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    other = text.groupBy("file").agg(F.min_by("start", "place").alias("start")).where("start != '['").first()
+    if other:
+        raise ValueError(f"{other['file']} holds no JSON array of objects")
+    return (spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST")
+            .option("timestampFormat", ISO_MILLIS).option("timeZone", "UTC").json(path))
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
