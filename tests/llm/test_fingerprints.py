@@ -4,7 +4,9 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillslip.llm import fingerprints
 from tillslip.llm.fingerprints import compare_versions, fingerprint_edits
 
 
@@ -40,3 +42,16 @@ def test_repeated_ids_and_few_rows(spark):
     assert fingerprint_edits(docs.limit(1)).first().near_next == 1
     assert fingerprint_edits(docs.limit(0)).collect() == []
     assert compare_versions(docs, "text", "range", "same").count() == 4
+
+
+def test_lines_that_share_all_cells(spark, monkeypatch):
+    # Two lines whose hashes agree in every bit that picks a cell of up to 128.
+    key = F.xxhash64("line")
+    bits = [F.pmod(F.shiftright(key, 3 + 19 * row), F.lit(128)) for row in range(3)]
+    one, other = spark.range(12_000).select(F.col("id").cast("string").alias("line")).groupBy(*bits).agg(
+        F.collect_list("line").alias("lines")).where("size(lines) > 1").first().lines[:2]
+    pairs = spark.createDataFrame([(f"{one}\n{other}", "x"), (f"{one}\n{other}\nx", "x")], "a string, b string")
+    assert [r.near for r in compare_versions(pairs, "a", "b", "near").collect()] == [0, pytest.approx(1 / 3)]
+    # With no larger table to try, the lines are counted.
+    monkeypatch.setattr(fingerprints, "WIDTHS", (4,))
+    assert [r.near for r in compare_versions(pairs, "a", "b", "near").collect()] == [0, pytest.approx(1 / 3)]

@@ -5,7 +5,8 @@ adds every hash to three of its cells, which keep a count, the exclusive or of t
 and that of their check values.  Tables subtract: equal paragraphs cancel out, and a cell
 left with a single hash gives it away.  Taking such hashes out of their other cells frees
 more, until all differing paragraphs are known.  Where this gets stuck, larger tables are
-tried.
+tried, each with other cells for the same hashes.  The few that no table gives away are
+counted one by one.
 
 Long texts spread their hashes over many small tables, so the work grows with the text's
 length.  A table of one text's hashes counted up and another's counted down is the
@@ -39,8 +40,13 @@ def _check(key: Column) -> Column:
 
 
 def _cells(key: Column, width: Column) -> Column:
-    """The key's cell in each of the three rows."""
-    return F.array(*(F.pmod(F.shiftright(key, 3 + 19 * row), width) + row * width for row in range(3)))
+    """The key's cell in each of the three rows.
+
+    Each width but the first hashes the key anew, so that keys which share all cells of one
+    table part in the next.
+    """
+    return let(F.when(width == WIDTHS[0], key).otherwise(F.xxhash64(key, width)), lambda bits: F.array(
+        *(F.pmod(F.shiftright(bits, 3 + 19 * row), width) + row * width for row in range(3))))
 
 
 def table(signed: Column, width: Column) -> Column:
@@ -81,10 +87,14 @@ def peeled(cells: Column, width: Column) -> Column:
 
 
 def _differing(signed: Column) -> Column:
-    """The number of hashes with one sign only, by peeling ever larger tables."""
+    """The number of hashes with one sign only, by peeling ever larger tables.
+
+    If all get stuck, the hashes themselves are counted: one with both signs occurs twice.
+    """
     def again(found: Column, width: Column) -> Column:
         return F.coalesce(found, peeled(table(signed, width), width))
-    return F.aggregate(F.array(*(F.lit(w).cast("long") for w in WIDTHS)), F.lit(None).cast("int"), again)
+    found = F.aggregate(F.array(*(F.lit(w).cast("long") for w in WIDTHS)), F.lit(None).cast("int"), again)
+    return F.coalesce(found, 2 * F.size(F.array_distinct(F.transform(signed, lambda s: s["key"]))) - F.size(signed))
 
 
 def likeness(one: Column, other: Column) -> Column:
