@@ -66,5 +66,18 @@ def test_one_of_each_group_stays(spark):
         (4, ""), (4, ""), (5, None)], key=str)
 
 
+def test_near_copies_without_an_id(spark):
+    # Made-up texts that differ in their last word.
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, f"{text} a"), (None, f"{text} b"), (None, f"{text} b"), (None, "quite another text")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r.text for r in without_near_duplicates(frame).collect()]
+    assert len(kept) == 2 and "quite another text" in kept
+    frame = frame.unionByName(spark.createDataFrame([(7, f"{text} c")], frame.schema))
+    assert sorted((r.n_shingles, r.component_id) for r in near_duplicate_groups(frame).where(
+        "n_shingles > 1").collect()) == [(57, 7)] * 4
+    assert sorted(r.doc_id or 0 for r in without_near_duplicates(frame).collect()) == [0, 7]
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []

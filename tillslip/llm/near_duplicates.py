@@ -174,17 +174,19 @@ def _similar(docs: DataFrame, described: DataFrame, counts: np.ndarray) -> DataF
             "name", "grp", F.lit(False).alias("member"), every("members").alias("mine"),
             own_block("asking").alias("theirs")))
 
-    # The sets of these classes are made again from one document of each.
-    firsts = described.join(groups.select("name"), "name").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    ids = checkpointed(firsts.select("doc_id").distinct())
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+    # The sets of these classes are made again from one text of each.
+    firsts = checkpointed(described.join(groups.select("name"), "name").groupBy("name").agg(
+        F.min("row").alias("row")).select("row"))
+    firsts = F.broadcast(firsts) if firsts.count() <= BROADCAST_ROWS else firsts
 
     def whole(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()  # Rows without an id may be repeated any number of times.
         for frame in frames:
-            sets = list(token_sets(frame["text"].tolist()))
-            yield pd.DataFrame({"name": [set_name(t) for t in sets], "tokens": [t.tobytes() for t in sets]})
+            sets = {name: t for t in token_sets(frame["text"].tolist()) if (name := set_name(t)) not in seen}
+            seen.update(sets)
+            yield pd.DataFrame({"name": list(sets), "tokens": [t.tobytes() for t in sets.values()]})
 
-    sets = docs.join(ids, "doc_id", "left_semi").select("text").mapInPandas(whole, "name long, tokens binary")
+    sets = docs.join(firsts, "row", "left_semi").select("text").mapInPandas(whole, "name long, tokens binary")
     return sent.join(sets, "name").groupBy("grp", "mine", "theirs").applyInPandas(_opened, "a long, b long")
 
 
