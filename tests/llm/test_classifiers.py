@@ -24,13 +24,23 @@ def test_lexicon_allows_one_edit_in_long_terms():
     kind = toxicity.Lexicon({"idiot": False, "scum": False, "lowei": True}).kind
     assert [kind(w) for w in ("idiot", "scum", "lowei", "loweisch")] == [0, 0, 1, 1]
     assert [kind(w) for w in ("idot", "idiots", "idxot", "iidiot", "lowxisch")] == [2] * 5
-    assert [kind(w) for w in ("scam", "idxxt", "xdiot", "", "low")] == [-1] * 5
+    assert [kind(w) for w in ("scam", "idxxt", "xdixt", "", "low", "xcum")] == [-1] * 6
+    assert [kind(w) for w in ("xdiot", "1diot", "xidiot", "powei")] == [3] * 4
 
 
 def test_quoted_hits_are_told_apart():
     hits = toxicity.Finder(toxicity.Lexicon({"idiot": False})).hits
-    assert hits("you idiot, you idoot").tolist() == [1, 0, 1, 0, 0, 0]
-    assert hits("they wrote \"idiot\" there").tolist() == [0, 0, 0, 1, 0, 0]
+    assert hits("you idiot, you idoot").tolist() == [1, 0, 1, 0, 0, 0, 0, 0]
+    assert hits("they wrote \"idiot\" there").tolist() == [0, 0, 0, 1, 0, 0, 0, 0]
+    assert hits("you 1diot").tolist() == [0, 0, 0, 0, 0, 0, 1, 0]
+    assert hits("they wrote \"1diot\" there").tolist() == [0, 0, 0, 0, 0, 0, 0, 1]
+
+
+def test_short_words_are_terms_if_the_labels_support_them(spark):
+    # Made-up counts of toxic and other documents.
+    words = spark.createDataFrame([("kys", 40, 0), ("kysten", 0, 30), ("the", 40, 60), ("scum", 40, 0), ("xq", 2, 0)],
+                                  "word string, toxic long, other long")
+    assert toxicity.learn_terms(words, 40, 60) == {"kys": False, "scum": False}
 
 
 def test_odd_rows(spark):

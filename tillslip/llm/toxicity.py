@@ -2,8 +2,8 @@
 
 Words and word stems that stand out in documents marked toxic form a trie.  A
 Levenshtein automaton walks the trie along each distinct word, so words one edit away
-from a longer term are found too.  Every hit is weighed by its kind: exact or
-misspelled, and whether the words around it hold quotation marks.  How often hits of
+from a longer term are found too.  Every hit is weighed by its kind: exact, misspelled or
+with a wrong first letter, and whether the words around it hold quotation marks.  How often hits of
 each kind come from toxic documents is learned as well, by their number; a document's
 score is the rate for its most telling kind.
 """
@@ -32,10 +32,14 @@ QUOTES = frozenset("\"“”„«»‹›")
 WINDOW = 30
 #: Terms shorter than this must be spelled right.
 SHORTEST_MISSPELLED = 5
+#: Shorter words are terms only as they stand: no stems, and not counted with longer words.
 SHORTEST_TERM = 4
 #: Kinds of hits, the most telling first, and what to expect of each before any rows are seen.
 KINDS = {"word": 0.9, "word with a known stem": 0.5, "misspelled": 0.5,
-         "quoted word": 0.5, "quoted stem": 0.3, "quoted misspelled": 0.25}
+         "quoted word": 0.5, "quoted stem": 0.3, "quoted misspelled": 0.25,
+         "wrong first letter": 0.25, "quoted wrong first letter": 0.1}
+#: For what the lexicon says of a word, its kinds of hits without and with quotation marks.
+PLACES = ((0, 3), (1, 4), (2, 5), (6, 7))
 #: Hits of one kind in a document are told apart up to this number.
 MOST_COUNTED = 8
 
@@ -45,8 +49,9 @@ class Lexicon:
     """A trie of terms, read by words with at most one edit.
 
     ``terms`` maps each term to whether it is a stem, which any ending may follow.
-    The automaton's states are sets of (trie node, edits so far); each is worked out
-    when a word first reaches it.
+    The automaton's states are sets of (trie node, edit so far); each is worked out
+    when a word first reaches it.  The edit is 0 for none, 2 for another or one more letter
+    at the word's start, and 1 for any other.
     """
 
     terms: dict[str, bool]
@@ -82,13 +87,15 @@ class Lexicon:
                 out.add((children[letter], edits))
             if self.ends.get(node):
                 out.add((node, edits))
-            elif not edits and node and self.can_err[node]:
-                out.add((node, 1))
-                out |= {(child, 1) for child in children.values() if self.can_err[child]}
+            elif not edits and self.can_err[node]:
+                edit = 1 if node else 2
+                out.add((node, edit))
+                out |= {(child, edit) for child in children.values() if self.can_err[child]}
         return self._with_left_out(out)
 
     def kind(self, word: str) -> int:
-        """0 for a term, 1 for a word with a known stem, 2 for a misspelled one, -1 for others."""
+        """0 for a term, 1 for a word with a known stem, 2 for a misspelled one, 3 for one with
+        a wrong first letter, -1 for others."""
         state = self.start
         for letter in word:
             key = state, letter if letter in self.letters else ""
@@ -97,7 +104,7 @@ class Lexicon:
             state = found
             if not state:
                 return -1
-        return min((2 if edits else int(self.ends[node])
+        return min((1 + edits if edits else int(self.ends[node])
                     for node, edits in state if node in self.ends), default=-1)
 
 
@@ -114,7 +121,7 @@ class Finder:
         if found:
             for hit in re.finditer(r"\b(?:" + "|".join(map(re.escape, found)) + r")\b", lower):
                 around = lower[max(0, hit.start() - WINDOW):hit.end() + WINDOW]
-                counts[found[hit[0]] + 3 * (not QUOTES.isdisjoint(around))] += 1
+                counts[PLACES[found[hit[0]]][not QUOTES.isdisjoint(around)]] += 1
         return counts
 
     def group(self, text: str) -> int:
@@ -176,11 +183,12 @@ def learn_terms(words: DataFrame, n_toxic: int, n_other: int, most: int = 5_000)
 
     Each beginning of a word gathers the counts of all words that start with it.  A
     beginning is a term if it stands out and no single longer one accounts for most of
-    its toxic documents.  The ``most`` strongest are kept.
+    its toxic documents.  Words too short for a beginning count by themselves.  The
+    ``most`` strongest are kept.
     """
     share = max(n_toxic, 1) / max(n_toxic + n_other, 2)
-    cut = F.explode(F.sequence(F.lit(SHORTEST_TERM), F.length("word"))).alias("n")
-    begins = words.where((F.length("word") >= SHORTEST_TERM) & (F.length("word") <= 30)).select(
+    cut = F.explode(F.sequence(F.least(F.lit(SHORTEST_TERM), F.length("word")), F.length("word"))).alias("n")
+    begins = words.where(F.length("word").between(1, 30)).select(
         "*", cut).groupBy(F.expr("left(word, n)").alias("term")).agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"),
         F.sum(F.when(F.length("word") == F.col("n"), F.col("toxic")).otherwise(0)).alias("whole"))
@@ -193,7 +201,7 @@ def learn_terms(words: DataFrame, n_toxic: int, n_other: int, most: int = 5_000)
     for row in found:
         longer[row.term[:-1]] = max(longer[row.term[:-1]], row.toxic)
     terms = {row.term: row.whole < 0.5 * row.toxic for row in found
-             if max(longer[row.term], 0) < 0.5 * row.toxic}
+             if len(row.term) < SHORTEST_TERM or longer[row.term] < 0.5 * row.toxic}
     return {t: stem for t, stem in terms.items()
             if not any(terms.get(t[:k]) for k in range(SHORTEST_TERM, len(t)))}
 
