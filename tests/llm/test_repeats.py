@@ -31,5 +31,21 @@ def test_planted_passages(spark):
     assert all(r.other_id // 100 == r.doc_id // 100 and r.other_id != r.doc_id for r in found)
 
 
+def test_passages_whose_halves_are_common(spark):
+    # Made-up texts: many hold the first or the last part of what only two share in full.
+    random.seed(5)
+    rows, want = [], {}
+    for k in range(30):
+        shared = words(60)
+        for i in range(202):
+            part = shared if i < 2 else shared[:42] if i % 2 else shared[-42:]
+            rows.append((1000 * k + i, " ".join(words(20) + part + words(20))))
+        want |= {1000 * k: (20, 80, 1000 * k + 1), 1000 * k + 1: (20, 80, 1000 * k)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages(docs.repartition(7)).collect()
+    assert {r.doc_id: (r.start, r.end, r.other_id) for r in found} == want
+    assert len(found) == len(want)
+
+
 def test_no_rows(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
