@@ -47,5 +47,21 @@ def test_passages_whose_halves_are_common(spark):
     assert len(found) == len(want)
 
 
+def test_a_passage_repeated_over_many_partitions(spark):
+    # Made-up texts: one repeats a passage so often that its places fill whole partitions.
+    random.seed(7)
+    shared = words(60)
+    long = " ".join(" ".join(words(20) + shared) for _ in range(400))
+    docs = spark.createDataFrame([(1, " ".join(shared)), (2, long)], "doc_id long, text string")
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        found = repeated_passages(docs).where("doc_id = 2").collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted((r.start, r.end) for r in found) == [(80 * i + 20, 80 * i + 80) for i in range(400)]
+
+
 def test_no_rows(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
