@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillslip.llm import (bpe, fingerprints, leaks, near_duplicates, personal_data, quality,
+from tillslip.llm import (bpe, fingerprints, leaks, manifest, near_duplicates, personal_data, quality,
                           repeats, secret_scan, sharding, toxicity)
 from tillslip.llm.common import digest, read_table
 from tillslip.llm.spans import listed, of_kind
@@ -82,3 +82,20 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of at least 50 words that several documents share."""
     return repeats.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents by source, and whether each document still fits it.
+
+    Half of the documents are checked after a change that loses their line feeds.
+    """
+    docs = read_table(spark, folder, "documents")
+    whole = ("doc_id", "source", "lang", "n_chars")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0,
+                     F.translate("text", "\n", "")).otherwise(F.col("text"))
+    rows = docs.select("doc_id", "source", manifest.row_hash(*map(F.col, whole), F.col("text")).alias("leaf"),
+                       manifest.row_hash(*map(F.col, whole), changed).alias("now"))
+    proven = manifest.manifest(rows, "source", "doc_id", "leaf").withColumn(
+        "folded_root", manifest.folded(F.col("now"), F.col("path")))
+    return proven.select("doc_id", "leaf", "subroot", "root", manifest.siblings_hash(F.col("path")).alias(
+        "proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
