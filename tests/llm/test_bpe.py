@@ -58,3 +58,14 @@ def test_documents_round_trip(spark, data_dir, library):
 
 def test_no_rows(spark):
     assert bpe.encode_texts(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_long_words():
+    # Made-up words of random letters, far longer than any in a text.
+    random.seed(5)
+    folder = os.environ["TOKENIZER_DIR"]
+    encoder = bpe.Encoder(bpe.Vocabulary(open(f"{folder}/byte_bpe_50k.json", encoding="utf-8").read()))
+    words = ["".join(random.choices("etaoinshr", k=n)) for n in (255, 257, 5000, 160_000)] + ["a" * 3001, "é" * 500]
+    library = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    for word, ids in zip(words, encoder.encode(words)):
+        assert ids.tolist() == library.encode(word, add_special_tokens=False).ids

@@ -13,6 +13,7 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -29,6 +30,8 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 NEVER = np.int64(2**62)
 #: Distinct words remembered by a task before it starts afresh.
 WORDS_KEPT = 500_000
+#: Words of more bytes are merged one by one, in time about in line with their length.
+LONG_WORD = 256
 
 
 def byte_letters() -> dict[str, int]:
@@ -61,6 +64,7 @@ class Vocabulary:
                  for pair in spec["model"]["merges"]]
         a, b, whole = np.array([(names[a], names[b], names[a + b]) for a, b in pairs]).T
         self.made[whole], self.left[whole], self.right[whole] = np.arange(len(whole)), a, b
+        self.merges = {pair: made for pair, made in zip(zip(a.tolist(), b.tolist()), enumerate(whole.tolist()))}
         order = np.argsort(a << 32 | b)
         self.pair_keys = np.append((a << 32 | b)[order], NEVER)
         self.pair_ranks = np.append(order, NEVER)
@@ -134,6 +138,28 @@ class Vocabulary:
             tokens, word = tokens[keep], word[keep]
         return done
 
+    def merged_alone(self, word: bytes) -> list[int]:
+        """The encoding of one word by merging, with a heap of the pairs that could be next."""
+        array = self.of_byte[np.frombuffer(word, np.uint8)]
+        tokens, size = array.tolist(), len(array)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        ranks, _ = self.merge_of(array[:-1], array[1:])
+        waiting = [(rank, i, tokens[i], tokens[i + 1]) for i, rank in enumerate(ranks.tolist()) if rank < NEVER]
+        heapify(waiting)
+        while waiting:
+            _, i, one, other = heappop(waiting)
+            j = after[i]
+            if tokens[i] != one or j == size or tokens[j] != other:
+                continue  # One of the two was merged meanwhile.
+            tokens[i], tokens[j] = self.merges[one, other][1], None
+            after[i] = k = after[j]
+            if k < size:
+                before[k] = i
+            for left, right in ((before[i], i), (i, k)):
+                if left >= 0 and right < size and (merge := self.merges.get((tokens[left], tokens[right]))):
+                    heappush(waiting, (merge[0], left, tokens[left], tokens[right]))
+        return [t for t in tokens if t is not None]
+
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
         proposed = [self.greedy(w) for w in words]
         lengths = np.fromiter(map(len, proposed), np.int64, len(words))
@@ -143,8 +169,12 @@ class Vocabulary:
         pairs, which = np.unique(tokens[inside] << 32 | tokens[inside + 1], return_inverse=True)
         apart = self.stay_apart(pairs >> 32, pairs & (2**32 - 1))
         failing = np.unique(owner[inside[~apart[which]]]).tolist()
-        for i, tokens in zip(failing, self.merged([words[i] for i in failing])):
+        short = [i for i in failing if len(words[i]) <= LONG_WORD]
+        for i, tokens in zip(short, self.merged([words[i] for i in short])):
             proposed[i] = tokens
+        for i in failing:
+            if len(words[i]) > LONG_WORD:
+                proposed[i] = self.merged_alone(words[i])
         return proposed
 
 
@@ -157,13 +187,16 @@ class Slots(dict):
 
 
 class Encoder:
-    """Encodes texts, remembering the words it has seen."""
+    """Encodes texts, remembering the words it has seen.
+
+    Without ``specials``, special tokens written out in a text are text like any other.
+    """
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, specials: bool = True):
         self.vocabulary = vocabulary
         self.split = regex.compile(WORDS).findall
         self.specials = regex.compile("(" + "|".join(
-            map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
+            map(regex.escape, vocabulary.special)) + ")") if specials and vocabulary.special else None
         self.forget()
 
     def forget(self) -> None:
@@ -179,7 +212,7 @@ class Encoder:
                 for w in ([piece] if i % 2 else self.split(piece))]
 
     def _learn(self, words: list[str]) -> None:
-        special = self.vocabulary.special
+        special = self.vocabulary.special if self.specials else {}
         coded = self.vocabulary.encode_words([w.encode() for w in words])
         coded = [[special[w]] if w in special else c for w, c in zip(words, coded)]
         lengths = np.fromiter(map(len, coded), np.int64, len(coded))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillslip.llm import (bpe, fingerprints, leaks, manifest, near_duplicates, personal_data, quality,
+from tillslip.llm import (alignment, bpe, fingerprints, leaks, manifest, near_duplicates, personal_data, quality,
                           repeats, secret_scan, sharding, toxicity)
 from tillslip.llm.common import digest, read_table
 from tillslip.llm.spans import listed, of_kind
@@ -99,3 +99,8 @@ def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "folded_root", manifest.folded(F.col("now"), F.col("path")))
     return proven.select("doc_id", "leaf", "subroot", "root", manifest.siblings_hash(F.col("path")).alias(
         "proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a piece model correspond."""
+    return alignment.align_tokens(read_table(spark, folder, "documents"))
