@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillslip.llm import (alignment, bpe, fingerprints, leaks, manifest, near_duplicates, personal_data, quality,
-                          repeats, secret_scan, sharding, toxicity)
+from tillslip.llm import (alignment, bpe, fingerprints, leaks, main_text, manifest, near_duplicates,
+                          personal_data, quality, repeats, secret_scan, sharding, toxicity)
 from tillslip.llm.common import digest, read_table
 from tillslip.llm.spans import listed, of_kind
 from tillslip.llm.training import held_out
@@ -104,3 +104,10 @@ def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level vocabulary and of a piece model correspond."""
     return alignment.align_tokens(read_table(spark, folder, "documents"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    found = main_text.with_main_text(pages, main_text.fit_weights(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
