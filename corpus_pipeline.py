@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillslip.llm import bpe, leaks, near_duplicates, personal_data, quality
-from tillslip.llm.common import read_table
+from tillslip.llm.common import new_name, read_table
 from tillslip.session import scratch_path
 
 #: Documents with a lower chance of being good are dropped.
@@ -19,8 +19,9 @@ LEAST_QUALITY = 0.5
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality model rejects."""
     model = quality.fit_quality(docs, read_table(spark, folder, "labels"))
-    scored = quality.with_quality(docs, model, "_quality")
-    return scored.where(F.col("_quality") >= LEAST_QUALITY).select(*docs.columns)
+    score = new_name(docs, "score")
+    scored = quality.with_quality(docs, model, score)
+    return scored.where(F.col(score) >= LEAST_QUALITY).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -42,3 +42,19 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert find_leaks(docs.limit(0), items).collect() == []
     assert find_leaks(docs, items.limit(0)).collect() == []
+
+
+def test_items_at_the_limit(spark):
+    # Made-up words; of every item exactly 80 % of the shingles stand in a text.
+    rows, items = [], []
+    for i, size in enumerate((15, 255, 10, 20)):
+        for cut in ("first", "last"):
+            item = [f"{cut}{size}w{k}" for k in range(size + 4)]
+            held = item[:size * 4 // 5 + 4] if cut == "last" else item[size // 5:]
+            items.append((len(items), " ".join(item)))
+            rows.append((len(rows), "before it " + " ".join(held) + " and after"))
+    items += [(100, "three odd words"), (101, "alone")]
+    rows += [(100, "a long text " * 50 + "Three, odd words! " + "and more " * 50), (101, "alone"), (102, "not that one")]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in (*range(8), 100, 101)]

@@ -45,7 +45,8 @@ def test_against_all_pairs(spark, data_dir):
         rows.append((10_000 + i, " ".join(base)))
     rows += [(20_000, None), (20_001, ""), (20_002, " \t "), (20_003, "One two"), (20_004, "one TWO "),
              (None, "one two"), (None, None), (20_005, "É one"), (20_006, "é one"), (20_004, "one TWO "),
-             (20_007, "x " * 50_000)]
+             (20_007, "x " * 50_000),
+             (2**60 + 1, "large one here"), (2**60 + 2, "large one here"), (2**60 + 3, "large two here")]
     frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as n", "2 as name")
     got = sorted((tuple(r) for r in near_duplicate_groups(frame).collect()), key=str)
     want = brute_force(rows)
@@ -59,7 +60,7 @@ def test_one_of_each_group_stays(spark):
     rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "quite another text"), (None, "A b c d e f"),
             (3, "twice the same"), (3, "twice the same"), (None, "no id here"), (None, "no id here"),
             (4, ""), (4, ""), (5, None)]
-    frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as row", "2 as first")
+    frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as row_hash", "2 as first")
     kept = [(r.doc_id, r.text) for r in without_near_duplicates(frame).collect()]
     assert sorted(kept, key=str) == sorted([
         (1, "a b c d e f"), (2, "quite another text"), (3, "twice the same"), (None, "no id here"),

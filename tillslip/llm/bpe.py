@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillslip.llm.common import text_of
+from tillslip.llm.common import new_name, text_of
 
 #: How byte-level vocabularies split a text into words before merging.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -285,12 +285,13 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None,
             yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object),
                                 "decoded": pd.Series(back, dtype=object)})
 
-    out = docs.withColumn("_encoded", encoded(text_of()))
-    new = {"token_ids": F.col("_encoded.token_ids"),
-           "n_tokens": F.floor(F.octet_length("_encoded.token_ids") / 4).cast("long")}
+    both = new_name(docs, "encoded")
+    out = docs.withColumn(both, encoded(text_of()))
+    new = {"token_ids": F.col(f"{both}.token_ids"),
+           "n_tokens": F.floor(F.octet_length(f"{both}.token_ids") / 4).cast("long")}
     if read_back:
-        new["decoded"] = F.col("_encoded.decoded")
-    return out.withColumns(new).drop("_encoded")
+        new["decoded"] = F.col(f"{both}.decoded")
+    return out.withColumns(new).drop(both)
 
 
 def decoded_text(docs: DataFrame, tokens: str = "token_ids",

@@ -26,6 +26,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def new_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores added until no column is called like it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def digest(text: Column) -> Column:
     """Lowercase hex SHA-256 of the text's UTF-8 bytes."""
     return F.sha2(text.cast("binary"), 256)

@@ -24,6 +24,8 @@ from tillslip.sources.tables import materialize
 #: Children of a node, and levels that are worked out after one shuffle.
 FANOUT, LEVELS = 3, 3
 WIDTH = prod([FANOUT] * LEVELS)
+#: Rows of one part that meet what the part has in common in one task.
+RANGE_BITS = 16
 
 
 def sha256(*parts: Column) -> Column:
@@ -66,13 +68,13 @@ def _beside(slot: Column) -> Column:
 
 
 def _climbed(nodes: DataFrame, most: int) -> DataFrame:
-    """(part, row, top, path) for nodes (part, place, n, hash, row).
+    """(part, place, row, top, path) for nodes (part, place, n, hash, row).
 
     ``place`` counts a part's ``n`` nodes from 0; no part has more than ``most`` of them.
     """
     no_path = F.expr("cast(array() as array<struct<before: string, after: string>>)")
     if most <= 1:
-        return nodes.select("part", "row", F.col("hash").alias("top"), no_path.alias("path"))
+        return nodes.select("part", "place", "row", F.col("hash").alias("top"), no_path.alias("path"))
     held = F.struct("hash", "row")
     slots = nodes.groupBy("part", F.expr(f"place div {WIDTH}").alias("place")).agg(
         F.first("n").alias("n"), *(F.first(F.when(F.col("place") % WIDTH == i, held), ignorenulls=True).alias(f"s{i}")
@@ -88,7 +90,17 @@ def _climbed(nodes: DataFrame, most: int) -> DataFrame:
         "part", F.col("row").alias("place"), "top", F.col("path").alias("above"))
     opened = blocks.join(upper, ["part", "place"]).select("*", F.posexplode("rows").alias("slot", "row"))
     return opened.where(F.get("level0", F.col("slot")).isNotNull()).select(
-        "part", "row", "top", F.concat(_beside(F.col("slot")), "above").alias("path"))
+        "part", (F.col("place") * WIDTH + F.col("slot")).alias("place"), "row", "top", F.concat(_beside(F.col("slot")), "above").alias("path"))
+
+
+def _told(rows: DataFrame, number: str, parts: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The rows with the columns of their part, whose rows are numbered from ``first`` to ``last``.
+
+    Part and range of numbers make the key, so a part of any size spreads over tasks.
+    """
+    ranges = F.sequence(F.shiftright(first, RANGE_BITS), F.shiftright(last, RANGE_BITS))
+    return rows.withColumn("range", F.shiftright(number, RANGE_BITS)).join(
+        parts.withColumn("range", F.explode(ranges)), ["part", "range"]).drop("range")
 
 
 def _numbered(nodes: DataFrame, *order: str) -> tuple[DataFrame, int]:
@@ -96,7 +108,8 @@ def _numbered(nodes: DataFrame, *order: str) -> tuple[DataFrame, int]:
     rows, _ = number_rows(nodes, *order)
     sizes = rows.groupBy("part").agg(F.min("row_number").alias("first"), F.count(F.lit(1)).alias("n"))
     most = sizes.agg(F.max("n")).first()[0] or 0
-    return rows.join(sizes, "part").withColumn("place", F.col("row_number") - F.col("first")), most
+    told = _told(rows, "row_number", sizes, F.col("first"), F.col("first") + F.col("n") - 1)
+    return told.withColumn("place", F.col("row_number") - F.col("first")), most
 
 
 def manifest(rows: DataFrame, part: str, order: str, leaf: str) -> DataFrame:
@@ -114,12 +127,12 @@ def manifest(rows: DataFrame, part: str, order: str, leaf: str) -> DataFrame:
         F.col(leaf).alias("hash"), F.struct("*").alias("row")), "leaves")
     parts = materialize(_climbed(*_numbered(leaves, "name", "order", "hash")), "parts")
     names = leaves.select("part", "name").distinct()
-    roots, most = _numbered(parts.groupBy("part").agg(F.first("top").alias("hash")).join(names, "part").select(
-        F.lit("").alias("part"), "name", "hash", F.col("part").alias("row")), "name")
+    roots, most = _numbered(parts.groupBy("part").agg(F.first("top").alias("hash"), F.max("place").alias("last")).join(
+        names, "part").select(F.lit("").alias("part"), "name", "hash", F.struct("part", "last").alias("row")), "name")
     above = _climbed(roots, most).select(
-        F.col("row").alias("part"), F.col("top").alias("root"), F.col("path").alias("above"))
+        "row.part", "row.last", F.col("top").alias("root"), F.col("path").alias("above"))
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name not in ("subroot", "root", "path")]
-    return parts.join(above, "part").select(*kept, F.col("top").alias("subroot"), "root",
+    return _told(parts, "place", above, F.lit(0).cast("long"), F.col("last")).select(*kept, F.col("top").alias("subroot"), "root",
                                             F.concat("path", "above").alias("path"))
 
 

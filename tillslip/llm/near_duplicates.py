@@ -1,13 +1,15 @@
 """Near-duplicate documents: an exact join on the Jaccard similarity of word shingles.
 
 Documents with equal shingle sets form one class.  Two different sets of similarity 0.8
-share at least one of their rarest tokens (shingle hashes), a fifth of each set, whatever
-order ranks the tokens.  The order used puts tokens with a high count in a small table of
+share at least 1 + k of their rarest tokens (shingle hashes), a fifth of each set and k more,
+whatever order ranks the tokens.  Classes that share fewer with all others together have no
+near duplicate and go no further.  The order used puts tokens with a high count in a small table of
 hashed counts last, so that passages common to many documents seldom matter.
 
 The token-group matrix is built on these tokens.  Classes are partitioned into groups of
 similar ones, which share their smallest common neighbour; a group's row holds the union of
-its tokens.  A class is compared only with groups whose tokens and sizes allow a link.
+its tokens.  A class is compared only with groups that hold enough of its tokens, and whose
+sizes allow a link.
 Opening a group compares sets exactly, in blocks of bounded size, and keeps only the links
 that connect something new.
 """
@@ -21,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillslip.llm.common import checkpointed, text_of
+from tillslip.llm.common import checkpointed, new_name, text_of
 from tillslip.llm.words import mixed, shingle_hashes, words_per_text
 from tillslip.operators.components import component_labels
 
@@ -30,6 +32,8 @@ WORDS_IN_SHINGLE = 5
 LEAST_SIMILAR = 80
 #: Counters of hashed tokens, kept in this many pieces of equal size.
 COUNTERS, PIECES = 1 << 20, 16
+#: One more rare token is kept for so many of a set.
+MORE = 16
 #: Sets of each side that are compared in one task at a time.
 BLOCK = 256
 BROADCAST_ROWS = 1_000_000
@@ -70,10 +74,15 @@ def _added_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def rare_tokens(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The rarest tokens: one more than a similar set can lack."""
+    """The rarest tokens: one and a sixteenth of all more than a similar set can lack."""
     lacking = len(tokens) - -(-len(tokens) * LEAST_SIMILAR // 100)
     often = counts[(tokens & np.uint64(COUNTERS - 1)).astype(np.int64)]
-    return tokens[np.lexsort((tokens, often))[:lacking + 1]]
+    return tokens[np.lexsort((tokens, often))[:lacking + 1 + len(tokens) // MORE]]
+
+
+def least_shared(n: str) -> Column:
+    """How many of its rare tokens a set of ``n`` shares with any similar set."""
+    return F.expr(f"1 + ({n} * {LEAST_SIMILAR} + 99) div 100 div {MORE}")
 
 
 def linked_pairs(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -135,14 +144,17 @@ def _similar(docs: DataFrame, described: DataFrame, counts: np.ndarray) -> DataF
     shared_counts = docs.sparkSession.sparkContext.broadcast(counts)
 
     def rare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()  # One copy of each class is enough.
         for frame in frames:
-            sets = [t for t in token_sets(frame["text"].tolist()) if len(t)]
-            found = [rare_tokens(t, shared_counts.value) for t in sets]
+            sets = {name: t for t in token_sets(frame["text"].tolist())
+                    if len(t) and (name := set_name(t)) not in seen}
+            seen.update(sets)
+            found = [rare_tokens(t, shared_counts.value) for t in sets.values()]
             if found:
                 yield pd.DataFrame({
                     "token": np.concatenate(found).astype(np.int64),
-                    "name": np.repeat([set_name(t) for t in sets], list(map(len, found))),
-                    "n": np.repeat(list(map(len, sets)), list(map(len, found)))})
+                    "name": np.repeat(list(sets), list(map(len, found))),
+                    "n": np.repeat(list(map(len, sets.values())), list(map(len, found)))})
 
     tokens = docs.select("text").mapInPandas(rare, "token long, name long, n int")
     # Written first, so that the join may split a token that many documents hold.
@@ -150,14 +162,18 @@ def _similar(docs: DataFrame, described: DataFrame, counts: np.ndarray) -> DataF
         F.min("name").alias("first"), F.max("name").alias("last")).where("first < last").select("token", "first"))
     held = checkpointed(tokens.join(common, "token").distinct())
     # The group of a class is named by the smallest class that shares a rare token with it.
-    groups = checkpointed(held.groupBy("name").agg(F.min("first").alias("grp"), F.first("n").alias("n")))
+    groups = checkpointed(held.groupBy("name").agg(
+        F.min("first").alias("grp"), F.first("n").alias("n"), F.count(F.lit(1)).alias("shared")).where(
+        F.col("shared") >= least_shared("n")).drop("shared"))
     sizes = groups.groupBy("grp").agg(F.min("n").alias("least"), F.max("n").alias("most"),
                                       F.count(F.lit(1)).alias("members"))
-    matrix = held.join(groups.select("name", "grp"), "name").select("token", "grp").distinct()
+    held = held.join(groups.select("name", "grp"), "name").select("token", "name", "n", "grp")
+    matrix = held.select("token", "grp").distinct()
     allowed = (F.col("n") * 100 >= F.col("least") * LEAST_SIMILAR) & (
         F.col("most") * 100 >= F.col("n") * LEAST_SIMILAR)
     asking = checkpointed(held.select("token", "name", "n").join(matrix, "token").select(
-        "name", "n", "grp").distinct().join(sizes, "grp").where(allowed).join(
+        "name", "n", "grp").groupBy("name", "n", "grp").agg(F.count(F.lit(1)).alias("shared")).where(
+        F.col("shared") >= least_shared("n")).join(sizes, "grp").where(allowed).join(
         groups.select("name", F.col("grp").alias("own")), "name"))
     # Members of a group that fits in one block meet there without asking.
     asking = asking.where((F.col("grp") != F.col("own")) | (F.col("members") > BLOCK))
@@ -201,10 +217,11 @@ def _grouped(docs: DataFrame) -> DataFrame:
     ``own`` orders documents by id, those without an id last, then by ``row``; ``first`` is
     the smallest such value in the document's group.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"),
+    # Ids travel as text, since pandas would round those that stand beside a null.
+    docs = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), text_of().alias("text"),
                        _row_name().alias("row"))
     rows = checkpointed(docs.mapInPandas(
-        _described, "doc_id long, row long, n int, name long, piece int, counts binary"))
+        _described, "doc_id string, row long, n int, name long, piece int, counts binary").withColumn("doc_id", F.col("doc_id").cast("long")))
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     described = rows.where("piece < 0").select("doc_id", "row", "n", "name", own.alias("own"))
     counts = np.zeros((PIECES, COUNTERS // PIECES), np.int64)
@@ -241,9 +258,10 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     stays, and an id that occurs with different texts is judged by each text.  Documents
     without words are no duplicates; all of them stay.
     """
-    rows = checkpointed(_grouped(docs).where("n > 0").groupBy(F.col("row").alias("_row")).agg(
+    key = new_name(docs, "row_hash")
+    rows = checkpointed(_grouped(docs).where("n > 0").groupBy(F.col("row").alias(key)).agg(
         F.bool_and(F.col("own") == F.col("first")).alias("stays"), F.count(F.lit(1)).alias("times")).where(
         "not stays or times > 1"))
-    named = docs.withColumn("_row", _row_name())
-    once = named.join(rows.where("stays").select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
-    return named.join(rows.select("_row"), "_row", "left_anti").unionByName(once).select(*docs.columns)
+    named = docs.withColumn(key, _row_name())
+    once = named.join(rows.where("stays").select(key), key, "left_semi").dropDuplicates([key])
+    return named.join(rows.select(key), key, "left_anti").unionByName(once).select(*docs.columns)
