@@ -1,5 +1,5 @@
 """Batch jobs: exports, quarantine, staging, the warehouse refresh and its
-incremental and layout variants.
+layout variant.
 
 Every job takes its input and output locations as arguments.  Writes replace
 whole tables (or one run-date partition), so reruns give identical results;
@@ -15,14 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillslip.functions.json import epoch_millis_value, field
 from tillslip.functions.time import month_start
-from tillslip.operators.relational import keep_first, union_all
+from tillslip.operators.relational import union_all
 from tillslip.plans import clean as C
 from tillslip.plans.history import receipt_history
 from tillslip.plans.model import (MODEL_KEYS, MODEL_TABLES, Warehouse, build_dim_brands,
                                   build_dim_users, current_receipt_lines, fct_items_from_clean,
-                                  fct_receipts_from_clean, state_order)
+                                  fct_receipts_from_clean)
 from tillslip.sources import tables as T
 from tillslip.sources.raw import BRANDS, RECEIPTS, USERS, valid_lines
 
@@ -233,61 +232,6 @@ def write_receipts_by_month(fct_receipts: DataFrame, path: str,
                        F.col("scan_month").cast("date").alias("scan_month"))
 
 
-# --- incremental merge ---------------------------------------------------------
-
-def receipt_state_lines(parsed_receipts: DataFrame) -> DataFrame:
-    """Valid receipt lines keyed for state ordering: id, export time, text and
-    modifyDate (epoch ms)."""
-    return valid_lines(parsed_receipts).select(
-        "_id", "exported_at", "doc",
-        epoch_millis_value(field(F.col("v"), "$.modifyDate.$date")).alias("_modified"))
-
-
-def merge_receipt_states(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Current state lines merged with new lines: per receipt id, the later
-    state wins (same order as the full build), so merging a slice twice, or
-    an older state after a newer one, changes nothing."""
-    cols = ["_id", "exported_at", "doc", "_modified"]
-    return keep_first(current.select(*cols).unionByName(incoming.select(*cols)), ["_id"],
-                      state_order())
-
-
-def facts_from_state(state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """fct_receipts and fct_items from current state lines."""
-    parsed = state.select("_id", "exported_at", "doc", F.parse_json("doc").alias("v"))
-    receipts = fct_receipts_from_clean(C.receipt_values(parsed))
-    items = fct_items_from_clean(C.item_values(C.explode_items(parsed), "_item",
-                                               ["receipt_id", "item_pos"]))
-    return receipts, items
-
-
-def incremental_receipt_upsert(parsed_receipts: DataFrame, c0: Column, c1: Column,
-                               store_root: str | None = None) -> DataFrame:
-    """Build the facts from lines exported up to ``c0``, then merge the lines
-    exported in (c0, c1].  Returns the merged fct_receipts.
-
-    With ``store_root``, the state and both fact tables are written as a new
-    version and committed with the cutoff ``c1`` only after all are written.
-    """
-    lines = receipt_state_lines(parsed_receipts)
-    base = keep_first(lines.where(F.col("exported_at") <= c0), ["_id"], state_order())
-    incoming = lines.where((F.col("exported_at") > c0) & (F.col("exported_at") <= c1))
-    state = merge_receipt_states(base, incoming)
-    receipts, items = facts_from_state(state)
-    if store_root is None:
-        return receipts
-    spark = parsed_receipts.sparkSession
-    version = T.new_version_id()
-    T.write_version(state, store_root, "receipt_state", version)
-    written_state = T.read_version(spark, store_root, "receipt_state", version)
-    receipts, items = facts_from_state(written_state)
-    T.write_version(receipts, store_root, "fct_receipts", version)
-    T.write_version(items, store_root, "fct_items", version)
-    cutoff = parsed_receipts.select(c1.cast("string").alias("c")).first()["c"]
-    T.commit_versions(spark, store_root, version, {"cutoff": cutoff})
-    return T.read_version(spark, store_root, "fct_receipts", version)
-
-
 def reconcile_raw_to_model(wh: Warehouse) -> DataFrame:
     """Distinct ids and item lines in the raw export against model row counts."""
     def pair(name: str, source: DataFrame, src_expr: Column, model: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from tillslip.plans import graph as G
 from tillslip.plans import history as H
 from tillslip.plans import learn as L
 from tillslip.plans import marts as M
+from tillslip.plans import merge
 from tillslip.plans import pipeline as P
 from tillslip.plans import profile as R
 from tillslip.plans import quality as Q
@@ -139,7 +140,7 @@ def incremental_receipt_upsert(spark: SparkSession, exports_dir: str) -> DataFra
     times = read_export_table(spark, exports_dir, RECEIPTS).select("exported_at")
     c0 = times.agg(F.percentile_approx("exported_at", 0.5)).scalar()
     c1 = times.agg(F.max("exported_at")).scalar()
-    return P.incremental_receipt_upsert(wh.receipt_lines, c0, c1)
+    return merge.incremental_receipt_upsert(wh.receipt_lines, c0, c1)
 
 
 def reconcile_raw_to_model(spark: SparkSession, exports_dir: str) -> DataFrame:

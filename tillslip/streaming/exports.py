@@ -8,9 +8,9 @@ keys what it writes by the micro-batch id (the epoch):
 * appends go to an ``epoch=<id>`` partition replaced as a whole, so a batch
   replayed after a restart rewrites the same partition instead of adding
   rows twice;
-* upserts write a new table version named after the epoch and commit it last,
-  so a replayed epoch that already committed is skipped and one that did not
-  is redone from the previous version.
+* merges rewrite the buckets they change as a version named after the epoch and
+  commit it last, so a replayed epoch that already committed is skipped and one
+  that did not is redone from the previous versions.
 
 Together with the query checkpoint (offsets and commits), results do not
 depend on batch sizes or on how often a query was stopped and restarted.
@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillslip.functions.time import day_of, round_to_second, utc_midnight
-from tillslip.operators.relational import keep_first
 from tillslip.plans import clean as C
-from tillslip.plans import pipeline as P
+from tillslip.plans.merge import merge_receipts, read_facts
 from tillslip.plans.model import DIM_USER_COLUMNS
 from tillslip.sources import tables as T
+from tillslip.sources.buckets import BucketStore
 from tillslip.sources.raw import parse_lines
 
 RAW_SCHEMA = "exported_at timestamp, doc string"
@@ -112,87 +112,88 @@ def stream_clean_receipts(spark: SparkSession, run: StreamRun) -> tuple[DataFram
 
 LATE_AFTER = dt.timedelta(days=3)
 DAILY_PARTIAL_SCHEMA = "scan_day date, _id string, lines bigint, late_lines bigint"
+DAILY_COUNT_SCHEMA = "scan_day date, receipts bigint, lines bigint, late_lines bigint"
+#: More buckets than batches usually have scan days.
+DAY_BUCKETS = 64
 
 
 def stream_daily_scan_counts(spark: SparkSession, run: StreamRun,
                              late_after: dt.timedelta = LATE_AFTER) -> DataFrame:
-    """Scanned receipts, lines and late lines per scan day.
+    """Distinct receipts, lines and late lines per scan day, over all lines seen.
 
-    Each batch stores per (scan day, receipt id) line counts in its epoch
-    partition; the running result aggregates them, so a receipt seen in
-    several batches is counted once and nothing is dropped for lateness.
+    The counts are current after every batch: a batch adds its lines to the stored counts per
+    scan day and receipt, and writes the buckets of its days again, with their totals.  A
+    receipt seen in several batches counts once, and nothing is dropped for lateness.
     """
-    out = run.output.rstrip("/")
+    store = BucketStore(spark, f"{run.output.rstrip('/')}/daily_counts", DAY_BUCKETS)
     late_micros = int(late_after.total_seconds() * 1_000_000)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        version = epoch_version(epoch_id)
+        if store.has(version):
+            return
         cleaned = C.clean_receipts(parse_lines(batch), keep=("exported_at",)).where(
             F.col("dateScanned").isNotNull())
         day = day_of("dateScanned")
         day_end = utc_midnight(F.date_add(day, 1))
         late = (F.unix_micros("exported_at") - F.unix_micros(day_end)) > F.lit(late_micros)
-        partial = cleaned.groupBy(day.alias("scan_day"), "_id").agg(
-            F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
-        write_epoch(partial, f"{out}/daily_partials", epoch_id)
+        new = T.materialize(cleaned.groupBy(day.alias("scan_day"), "_id").agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines")), "scanned")
+        changed = sorted(r[0] for r in new.select(store.bucket("scan_day")).distinct().collect())
+        written = {}
+        if changed:
+            merged = store.read("scanned", DAILY_PARTIAL_SCHEMA, changed).unionByName(new).groupBy(
+                "scan_day", "_id").agg(F.sum("lines").alias("lines"), F.sum("late_lines").alias("late_lines"))
+            scanned = store.write("scanned", merged, "scan_day", version)
+            written = {"scanned": scanned, "counts": store.write(
+                "counts", daily_scan_counts(scanned), "scan_day", version)}
+        store.commit(version, written, changed, {"epoch": str(epoch_id)})
 
     _run(spark, run, "daily_scan_counts", handle)
-    return daily_scan_counts(read_epochs(spark, f"{out}/daily_partials", DAILY_PARTIAL_SCHEMA))
+    return read_daily_scan_counts(spark, run)
 
 
-def daily_scan_counts(partials: DataFrame) -> DataFrame:
-    """Per scan day: distinct receipts, lines and late lines."""
-    return partials.groupBy("scan_day").agg(
-        F.count_distinct("_id").cast("bigint").alias("receipts"),
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.sum("late_lines").cast("bigint").alias("late_lines"))
+def read_daily_scan_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The counts as of the newest batch; can be read while the stream runs."""
+    store = BucketStore(spark, f"{run.output.rstrip('/')}/daily_counts", DAY_BUCKETS)
+    return store.read("counts", DAILY_COUNT_SCHEMA)
 
 
-# --- receipt upsert ----------------------------------------------------------------
-
 def epoch_version(epoch_id: int) -> str:
     return f"e{epoch_id:015d}"
 
 
+def daily_scan_counts(scanned: DataFrame) -> DataFrame:
+    """Per scan day: distinct receipts, lines and late lines, from one row per day and receipt."""
+    return scanned.groupBy("scan_day").agg(
+        F.count(F.lit(1)).alias("receipts"), F.sum("lines").alias("lines"), F.sum("late_lines").alias("late_lines"))
+
+
+# --- receipt upsert ----------------------------------------------------------------
+
 def stream_receipt_upsert(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Keep fct_receipts and fct_items current; returns the final fct_receipts.
 
-    Each batch merges its lines into the current receipt states (a later
-    state wins; older or repeated lines change nothing), writes the states
-    and both fact tables as a version named after the epoch, and commits it
-    last.  Bad lines go to the quarantine.
+    Each batch is merged into the stored facts as a version named after the epoch: a later
+    state wins, older or repeated lines change nothing, and only buckets with a change are
+    written again.  Bad lines go to the quarantine.
     """
     out = run.output.rstrip("/")
-    store = f"{out}/model"
+    store = BucketStore(spark, f"{out}/model")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        version = epoch_version(epoch_id)
-        latest = T.latest_version(spark, store)
-        if latest is not None and latest >= version:
-            return
         parsed = parse_lines(batch).persist()
         try:
-            incoming = P.receipt_state_lines(parsed)
-            if latest is None:
-                state = keep_first(incoming, ["_id"], P.state_order())
-            else:
-                state = P.merge_receipt_states(
-                    T.read_version(spark, store, "receipt_state", latest), incoming)
-            T.write_version(state, store, "receipt_state", version)
-            receipts, items = P.facts_from_state(
-                T.read_version(spark, store, "receipt_state", version))
-            T.write_version(receipts, store, "fct_receipts", version)
-            T.write_version(items, store, "fct_items", version)
             bad = parsed.where(F.col("line_status").isin(*BAD)).select(
                 F.lit("receipt_docs").alias("source_table"), "exported_at", "doc",
                 F.col("line_status").alias("reason"))
             write_epoch(bad, f"{out}/quarantine", epoch_id)
-            T.commit_versions(spark, store, version, {"epoch": str(epoch_id)})
+            merge_receipts(store, parsed, epoch_version(epoch_id), {"epoch": str(epoch_id)})
         finally:
             parsed.unpersist()
 
     _run(spark, run, "receipt_upsert", handle)
-    latest = T.latest_version(spark, store)
-    return T.read_version(spark, store, "fct_receipts", latest)
+    return read_facts(store)["fct_receipts"]
 
 
 # --- user upsert ---------------------------------------------------------------------
