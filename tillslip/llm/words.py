@@ -57,7 +57,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total + np.uint64(width))
 
 
-def in_parts(texts: list[str], most: int = 4_000_000) -> Iterator[slice]:
+def in_parts(texts: list[str], most: int = 1_000_000) -> Iterator[slice]:
     """Slices of the texts of about ``most`` characters each, to bound memory."""
     start = size = 0
     for i, text in enumerate(texts):
