@@ -16,7 +16,6 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -33,6 +32,8 @@ FREQUENT = 1_000_000
 #: Links of a slice that are listed one by one; larger slices are counted by distinct id first.
 LISTED = 4096
 SIDE = 32
+#: Texts encoded together.
+TEXTS = 500
 NONE = np.zeros(0, np.int64)
 ROW = ("number long, doc_id string, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
        "pairs array<long>, times array<long>")
@@ -53,37 +54,40 @@ class Tokenizers:
             bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.pieces.id_to_piece, range(count)))])
         self.sizes = [np.fromiter(map(len, known), np.int64, len(known)) for known in self.bytes_of]
-        # Each id written out, with each of the marks that may follow it.
-        self.written = [[f"{i}{mark}" for mark in marks for i in range(len(known))]
-                        for marks, known in zip((",|", ",;"), self.bytes_of)]
+        # Each id of either side written out, with each of the marks that may follow it.
+        self.written = [f"{i}{mark}" for marks, known in zip((",|", ",;"), self.bytes_of)
+                        for mark in marks for i in range(len(known))]
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of both sides for each text; none where either side doesn't spell the text."""
+        """Ids of both sides for each text; none where the pieces don't spell the text.
+
+        Byte-level tokens spell any text.
+        """
         one = self.words.encode([" " + t for t in texts])
         for text, a, b in zip(texts, one, self.pieces.encode(texts, num_threads=1)):
-            whole = (" " + text).encode()
-            spelt = text and all(b"".join(map(known.__getitem__, ids)) == whole for known, ids in zip(
-                self.bytes_of, (a.tolist(), b)))
+            spelt = text and b"".join(map(self.bytes_of[1].__getitem__, b)) == (" " + text).encode()
             yield (a.astype(np.int64), np.array(b, np.int64)) if spelt else (NONE, NONE)
 
     def written_groups(self, ids: tuple[np.ndarray, np.ndarray], cuts: tuple[np.ndarray, np.ndarray]) -> str:
         """``a1,a2|b1;a3|b2,b3``: the groups' ids on either side."""
-        last = [np.isin(np.arange(1, len(side) + 1), cut) for side, cut in zip(ids, cuts)]
+        last = [np.zeros(len(side), np.int64) for side in ids]
+        for ends, cut in zip(last, cuts):
+            ends[cut - 1] = 1
         group = [np.cumsum(ends) - ends for ends in last]
         # A group's tokens of the first side stand before those of the second.
-        before = np.concatenate([[0], cuts[1]])[group[0]], cuts[0][group[1]]
-        out = np.empty(len(ids[0]) + len(ids[1]), object)
-        for side, ends, other, written in zip(ids, last, before, self.written):
-            out[np.arange(len(side)) + other] = np.array(list(map(
-                written.__getitem__, (side + ends * (len(written) // 2)).tolist())), object)
-        return "".join(out.tolist())[:-1]
+        before = np.append(0, cuts[1])[group[0]], cuts[0][group[1]]
+        out, start = np.empty(len(ids[0]) + len(ids[1]), np.int64), 0
+        for side, ends, other, known in zip(ids, last, before, self.bytes_of):
+            out[np.arange(len(side)) + other] = side + ends * len(known) + start
+            start += 2 * len(known)
+        return "".join(map(self.written.__getitem__, out.tolist()))[:-1]
 
 
-def borders(sizes_a: list[int], sizes_b: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def borders(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of either side come before the end of each group."""
-    ends_a, ends_b = ({end: i for i, end in enumerate(accumulate(sizes), 1)} for sizes in (sizes_a, sizes_b))
+    ends_a, ends_b = (dict(zip(np.cumsum(sizes).tolist(), range(1, len(sizes) + 1))) for sizes in (sizes_a, sizes_b))
     common = sorted(ends_a.keys() & ends_b.keys())
-    return tuple(np.fromiter(map(ends.__getitem__, common), np.int64, len(common)) for ends in (ends_a, ends_b))
+    return tuple(np.array(list(map(ends.__getitem__, common)), np.int64) for ends in (ends_a, ends_b))
 
 
 def links(a: np.ndarray, b: np.ndarray, cuts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -95,8 +99,10 @@ def links(a: np.ndarray, b: np.ndarray, cuts: tuple[np.ndarray, np.ndarray]) ->
     of_token = np.repeat(np.where(listed, counts[1], 0), counts[0])
     first = np.repeat(starts[1], counts[0])
     shift = np.repeat(first - np.cumsum(of_token) + of_token, of_token)
-    pairs = [np.repeat(a, of_token) << SIDE | b[shift + np.arange(len(shift))]]
-    times = [np.ones(len(shift), np.int64)]
+    known, often = np.unique(np.repeat(a << SIDE, of_token) | b[shift + np.arange(len(shift))], return_counts=True)
+    if listed.all():
+        return known, often
+    pairs, times = [known], [often]
     for i in np.flatnonzero(~listed).tolist():
         (one, n), (other, m) = (np.unique(ids[start[i]:cut[i]], return_counts=True) for ids, start, cut in zip(
             (a, b), starts, cuts))
@@ -150,13 +156,13 @@ def align_tokens(docs: DataFrame, vocabulary: str | None = None, pieces: str | N
 
     def aligned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _tokenizers(*files.value)
-        for frame in (part.iloc[i:i + 200] for part in frames for i in range(0, len(part), 200)):
+        for frame in (part.iloc[i:i + TEXTS] for part in frames for i in range(0, len(part), TEXTS)):
             rows = []
             for a, b in known.encode(frame["text"].tolist()):
                 if not len(a):
                     rows.append((0, 0, 0, 0, "", NONE, NONE))
                     continue
-                cuts = borders(known.sizes[0][a].tolist(), known.sizes[1][b].tolist())
+                cuts = borders(known.sizes[0][a], known.sizes[1][b])
                 pairs, times = links(a, b, cuts)
                 rows.append((len(a), len(b), len(cuts[0]), int(times.sum()), sha256(
                     known.written_groups((a, b), cuts).encode()).hexdigest(), pairs, times))
