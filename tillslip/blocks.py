@@ -17,6 +17,7 @@ from tillslip.functions.text import clean_text, keyword_label, money_label, perc
 from tillslip.functions.time import month_start
 from tillslip.operators.relational import (dense_rank_within, flatten_structs, keep_first,
                                            top_k, union_all)
+from tillslip.operators.skew import join_around_hot_keys
 from tillslip.plans import analytics as A
 from tillslip.plans import clean as C
 from tillslip.plans import pipeline as P
@@ -77,18 +78,16 @@ def write_typed_table(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def enforce_keys(spark: SparkSession, exports_dir: str) -> DataFrame:
-    """Per model table: rows, distinct and null key values, and whether the key
-    holds (computed before any write would be allowed)."""
-    wh = _wh(spark, exports_dir)
+    """Loads the four model tables under their key constraints; rows and key per table.
+
+    A null or repeated key stops the load, and the table stored before stays.
+    """
+    wh, root = _wh(spark, exports_dir), _out(spark, "keyed")
     return union_all([
-        wh.model_table(name).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(MODEL_KEYS[name]).alias("distinct_keys"),
-            F.count_if(F.col(MODEL_KEYS[name]).isNull()).alias("null_keys"))
-        .select(F.lit(name).alias("table_name"), F.lit(MODEL_KEYS[name]).alias("key"),
-                "rows", "distinct_keys", "null_keys",
-                ((F.col("rows") == F.col("distinct_keys")) & (F.col("null_keys") == 0))
-                .alias("key_holds"))
+        P.load_keyed(wh.model_table(name), root, name, MODEL_KEYS[name]).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct(MODEL_KEYS[name]).alias("distinct_keys"))
+        .select(F.lit(name).alias("table_name"), F.lit(MODEL_KEYS[name]).alias("key"), "rows", "distinct_keys",
+                F.lit(0).cast("bigint").alias("null_keys"), (F.col("rows") == F.col("distinct_keys")).alias("key_holds"))
         for name in MODEL_TABLES])
 
 
@@ -302,8 +301,9 @@ def join_left(spark: SparkSession, exports_dir: str) -> DataFrame:
 def join_anti(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Receipts whose user is missing from the user dimension."""
     wh = _wh(spark, exports_dir)
-    return wh.fct_receipts.select("receipt_id", "user_id").join(
-        wh.dim_users.select("user_id"), "user_id", "left_anti")
+    receipts = T.materialize(wh.fct_receipts.select("receipt_id", "user_id"), "receipt_users")
+    return join_around_hot_keys(receipts, wh.dim_users.select("user_id"), "user_id", "left_anti").select(
+        "receipt_id", "user_id")
 
 
 def join_semi(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillslip.functions.time import month_start
-from tillslip.operators.relational import union_all
+from tillslip.operators.relational import fail_on_null_key, fail_on_repeated_key, union_all
 from tillslip.plans import clean as C
 from tillslip.plans.history import receipt_history
 from tillslip.plans.model import (MODEL_KEYS, MODEL_TABLES, Warehouse, build_dim_brands,
@@ -185,6 +185,20 @@ def build_table(table: DataFrame, root: str, name: str) -> DataFrame:
     return written
 
 
+def load_keyed(table: DataFrame, root: str, name: str, key: str) -> DataFrame:
+    """Replace a table under ``root`` whose ``key`` must be present and unique.
+
+    The key is checked while the rows are written: they are dealt by key, so every task sees
+    all rows of its keys.  The first null or repeated key fails the write, which is then never
+    committed, and readers keep the version before.  Returns the table read back.
+    """
+    spark, version, home = table.sparkSession, T.new_version_id(), f"{root.rstrip('/')}/{name}"
+    present = fail_on_null_key(table, [key], f"{name}.{key}")
+    T.write_version(fail_on_repeated_key(present, [key], f"{name}.{key}"), home, name, version)
+    T.commit_versions(spark, home, version)
+    return T.read_version(spark, home, name, version)
+
+
 def build_receipt_history(wh: Warehouse, root: str) -> DataFrame:
     """Replace the table ``fct_receipt_history`` under ``root``; returns it read back."""
     spark, version, name = wh.spark, T.new_version_id(), "fct_receipt_history"
