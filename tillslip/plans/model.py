@@ -28,6 +28,8 @@ from tillslip.functions.time import round_to_second
 from tillslip.operators.relational import fail_on_repeated_key, keep_first
 from tillslip.operators.sizing import SizeBound, bound_lines, maybe_broadcast
 from tillslip.plans import clean as C
+from tillslip.plans.current import (lines_of_tied, newest_by_time, newest_items_by_time,
+                                    tied_slots)
 from tillslip.sources.tables import materialize
 from tillslip.sources.raw import (BRANDS, RECEIPTS, USERS, parse_lines, read_export_table,
                                   valid_lines)
@@ -74,9 +76,8 @@ def state_order() -> list[F.Column]:
 def current_receipt_lines(parsed_receipts: DataFrame) -> DataFrame:
     """The line holding each receipt's current state, re-parsed as ``v``.
 
-    Only the id, the ordering keys and the line text travel through the
-    shuffle; the winning lines are parsed again afterwards, which is cheaper
-    than shuffling the parsed documents alongside their text.
+    This shuffles the text of every line, so the fact tables use it only for
+    receipts whose state the text decides.
     """
     keyed = valid_lines(parsed_receipts).select(
         "_id", "exported_at", "doc",
@@ -124,15 +125,45 @@ def fct_items_from_clean(items: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def build_fct_receipts(parsed_receipts: DataFrame) -> DataFrame:
-    """Receipt fact table: one row per receipt id, its current state."""
-    return fct_receipts_from_clean(C.receipt_values(current_receipt_lines(parsed_receipts)))
+def build_fct_receipts(parsed_receipts: DataFrame, tied: DataFrame | None = None) -> DataFrame:
+    """Receipt fact table: one row per receipt id, its current state.
 
-
-def build_fct_items(parsed_receipts: DataFrame) -> DataFrame:
-    """Item fact table: the items of each receipt's current state."""
-    exploded = C.explode_items(current_receipt_lines(parsed_receipts))
-    return fct_items_from_clean(C.item_values(exploded, "_item", ["receipt_id", "item_pos"]))
+    ``tied`` is the result of ``tied_slots``, for callers that have it already.
+    """
+    tied = tied_slots(parsed_receipts) if tied is None else tied
+    every = fct_receipts_from_clean(C.clean_receipts(parsed_receipts, keep=("exported_at",)),
+                                    keep=("modifyDate", "exported_at"))
+    by_text = current_receipt_lines(lines_of_tied(parsed_receipts, tied))
+    return newest_by_time(every, tied).select(*FCT_RECEIPT_COLUMNS).unionByName(
+        fct_receipts_from_clean(C.receipt_values(by_text)))
+
+
+def _items_with_receipt(lines: DataFrame, columns: tuple[str, ...], keep=()) -> DataFrame:
+    """An item row per list element, with ``columns`` of its receipt; one row with a null
+    position for a line without items.  ``keep`` names other columns of the lines."""
+    receipts = fct_receipts_from_clean(C.receipt_values(lines, keep=("v", "exported_at")),
+                                       keep=("v", "modifyDate", "exported_at"))
+    exploded = receipts.select(
+        "receipt_id", *columns, *keep,
+        F.posexplode_outer(C.item_list(F.col("v"))).alias("item_pos", "_item"))
+    exploded = exploded.withColumn("item_pos", F.col("item_pos").cast("int"))
+    cleaned = C.item_values(exploded, "_item", ["receipt_id", "item_pos", *columns, *keep])
+    return fct_items_from_clean(cleaned, keep=(*columns, *keep))
+
+
+def build_fct_items(parsed_receipts: DataFrame, tied: DataFrame | None = None,
+                    receipt_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Item fact table: the items of each receipt's current state.
+
+    ``receipt_columns`` of fct_receipts are added to each item; ``tied`` is as in
+    ``build_fct_receipts``.
+    """
+    tied = tied_slots(parsed_receipts) if tied is None else tied
+    every = _items_with_receipt(valid_lines(parsed_receipts), receipt_columns,
+                                keep=("modifyDate", "exported_at"))
+    by_text = _items_with_receipt(current_receipt_lines(lines_of_tied(parsed_receipts, tied)),
+                                  receipt_columns).where(F.col("item_pos").isNotNull())
+    return newest_items_by_time(every, tied, (*FCT_ITEM_COLUMNS, *receipt_columns)).unionByName(by_text)
 
 
 def build_dim_users(clean_users: DataFrame) -> DataFrame:
@@ -243,14 +274,13 @@ class Warehouse:
         """The same warehouse with its model computed once and checkpointed.
 
         For jobs that read the model many times (the quality report, null
-        profiles): the current-state selection runs once, the four tables are
+        profiles): the search for tied receipts runs once, the four tables are
         written to the session's shared checkpoint folder, and every later
         read starts from there instead of from the raw exports.  The tables
         are written as Parquet into the session's shared checkpoint folder.
         """
-        current = materialize(self.current_receipts, "current_receipts")
         staged = Warehouse(self.spark, self.receipt_lines, self.user_lines, self.brand_lines)
-        staged.__dict__["current_receipts"] = current
+        staged.__dict__["tied_receipts"] = materialize(self.tied_receipts, "tied_receipts")
         staged.__dict__["brand_bound"] = self.brand_bound
         model = {name: materialize(getattr(staged, name), name) for name in MODEL_TABLES}
         return Warehouse(self.spark, self.receipt_lines, self.user_lines, self.brand_lines,
@@ -295,18 +325,21 @@ class Warehouse:
     def current_receipts(self) -> DataFrame:
         return current_receipt_lines(self.receipt_lines)
 
+    @cached_property
+    def tied_receipts(self) -> DataFrame:
+        return tied_slots(self.receipt_lines)
+
     @cached_property
     def fct_receipts(self) -> DataFrame:
         if "fct_receipts" in self._model:
             return self._model["fct_receipts"]
-        return fct_receipts_from_clean(C.receipt_values(self.current_receipts))
+        return build_fct_receipts(self.receipt_lines, self.tied_receipts)
 
     @cached_property
     def fct_items(self) -> DataFrame:
         if "fct_items" in self._model:
             return self._model["fct_items"]
-        exploded = C.explode_items(self.current_receipts)
-        return fct_items_from_clean(C.item_values(exploded, "_item", ["receipt_id", "item_pos"]))
+        return build_fct_items(self.receipt_lines, self.tied_receipts)
 
     @cached_property
     def dim_users(self) -> DataFrame:
@@ -333,23 +366,15 @@ class Warehouse:
                                              "total_spent")) -> DataFrame:
         """fct_items rows with columns of their receipt (fct_receipts ⋈ fct_items).
 
-        Built from the model, an item and its receipt come from the same
-        current-state line, so the rows are produced by one explode of that
-        line -- no join and no second parse.  Over written model tables it is
+        Built from the exports, an item and its receipt come from the same
+        line, so the rows are produced by one explode of that line -- no join.  Over written model tables it is
         the join on receipt_id.
         """
         extra = [c for c in receipt_columns if c != "receipt_id"]
         if "fct_items" in self._model:
             return self.fct_items.join(
                 self.fct_receipts.select("receipt_id", *extra), "receipt_id")
-        receipts = fct_receipts_from_clean(C.receipt_values(self.current_receipts, keep=("v",)),
-                                           keep=("v",))
-        exploded = receipts.select(
-            "receipt_id", *extra,
-            F.posexplode(C.item_list(F.col("v"))).alias("item_pos", "_item"))
-        exploded = exploded.withColumn("item_pos", F.col("item_pos").cast("int"))
-        cleaned = C.item_values(exploded, "_item", ["receipt_id", "item_pos", *extra])
-        return fct_items_from_clean(cleaned, keep=extra)
+        return build_fct_items(self.receipt_lines, self.tied_receipts, tuple(extra))
 
     def brand_join(self, receipt_columns=("receipt_id", "user_id", "date_scanned",
                                           "total_spent"),

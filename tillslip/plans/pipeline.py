@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from tillslip.functions.time import month_start
 from tillslip.operators.relational import fail_on_null_key, fail_on_repeated_key, union_all
 from tillslip.plans import clean as C
+from tillslip.plans.current import tied_slots
 from tillslip.plans.history import receipt_history
 from tillslip.plans.model import (MODEL_KEYS, MODEL_TABLES, Warehouse, build_dim_brands,
-                                  build_dim_users, current_receipt_lines, fct_items_from_clean,
-                                  fct_receipts_from_clean)
+                                  build_dim_users, build_fct_items, build_fct_receipts)
 from tillslip.sources import tables as T
 from tillslip.sources.raw import BRANDS, RECEIPTS, USERS, valid_lines
 
@@ -124,14 +124,11 @@ def model_from_staging(staging: Mapping[str, DataFrame], receipt_lines: DataFram
     Receipts need each line's export time and text to pick the current state,
     so they come from the parsed receipt lines rather than the staged rows.
     """
-    current = current_receipt_lines(receipt_lines)
-    fct_receipts = fct_receipts_from_clean(C.receipt_values(current))
-    fct_items = fct_items_from_clean(C.item_values(C.explode_items(current), "_item",
-                                                   ["receipt_id", "item_pos"]))
+    tied = T.materialize(tied_slots(receipt_lines), "tied_receipts")
     return {
         "dim_users": build_dim_users(staging["users"]),
-        "fct_receipts": fct_receipts,
-        "fct_items": fct_items,
+        "fct_receipts": build_fct_receipts(receipt_lines, tied),
+        "fct_items": build_fct_items(receipt_lines, tied),
         "dim_brands": build_dim_brands(staging["brands"], staging["items"], brand_bound),
     }
 
