@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh = sub.add_parser("refresh")
     refresh.add_argument("--exports", required=True)
     refresh.add_argument("--output")
+    refresh.add_argument("--resume", action="store_true", help="go on with a run that was stopped")
     query = sub.add_parser("query")
     query.add_argument("name", choices=job_names())
     query.add_argument("--exports", required=True)
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if args.command == "refresh":
         result = pipeline.refresh_warehouse(Warehouse.from_exports(spark, args.exports),
-                                            args.output or output_root(spark))
+                                            args.output or output_root(spark), resume=args.resume)
         print(f"committed model version {result.version} under {result.model_root}")
         result.counts.show()
     else:

@@ -18,6 +18,7 @@ Spark reuses those exchanges instead of recomputing them within one query.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,8 @@ from tillslip.plans import clean as C
 from tillslip.plans.current import (lines_of_tied, newest_by_time, newest_items_by_time,
                                     tied_slots)
 from tillslip.sources.tables import materialize
-from tillslip.sources.raw import (BRANDS, RECEIPTS, USERS, parse_lines, read_export_table,
-                                  valid_lines)
+from tillslip.sources.raw import (BRANDS, EXPORT_TABLES, RECEIPTS, USERS, parse_lines,
+                                  read_export_table, valid_lines)
 
 MODEL_TABLES = ("dim_users", "fct_receipts", "fct_items", "dim_brands")
 
@@ -286,6 +287,21 @@ class Warehouse:
         return Warehouse(self.spark, self.receipt_lines, self.user_lines, self.brand_lines,
                          model)
 
+    def write_parsed(self, root: str, exports: Sequence[str] = EXPORT_TABLES) -> None:
+        """Write the parsed lines of these exports under ``root``, replacing what is there."""
+        for name in exports:
+            self._parsed(name).write.mode("overwrite").parquet(f"{root}/{name}")
+
+    def read_parsed(self, root: str, exports: Sequence[str] = EXPORT_TABLES) -> "Warehouse":
+        """The same warehouse over the parsed lines that ``write_parsed`` wrote, so that no job
+        parses them again."""
+        return Warehouse(self.spark, *(
+            self.spark.read.parquet(f"{root}/{name}") if name in exports else self._parsed(name)
+            for name in EXPORT_TABLES), self._model)
+
+    def _parsed(self, export: str) -> DataFrame:
+        return {RECEIPTS: self.receipt_lines, USERS: self.user_lines, BRANDS: self.brand_lines}[export]
+
     def with_model_tables(self, tables_dir: str) -> "Warehouse":
         model = {name: self.spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}")
                  for name in MODEL_TABLES}

@@ -9,7 +9,7 @@ the warehouse refresh additionally commits its four model tables together.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +22,13 @@ from tillslip.plans.current import tied_slots
 from tillslip.plans.history import receipt_history
 from tillslip.plans.model import (MODEL_KEYS, MODEL_TABLES, Warehouse, build_dim_brands,
                                   build_dim_users, build_fct_items, build_fct_receipts)
+from tillslip.session import scratch_path
 from tillslip.sources import tables as T
-from tillslip.sources.raw import BRANDS, RECEIPTS, USERS, valid_lines
+from tillslip.sources.journal import LAST, Journal, stopped_run
+from tillslip.sources.raw import BRANDS, EXPORT_TABLES, RECEIPTS, USERS, valid_lines
 
 CLEAN_EXPORTS = ("receipts", "items", "brands", "users")
+SOURCES = {"receipts": RECEIPTS, "items": RECEIPTS, "brands": BRANDS, "users": USERS}
 STAGING_TABLES = {"receipts": "stg_receipts", "items": "stg_items",
                   "brands": "stg_brands", "users": "stg_users"}
 
@@ -45,11 +48,13 @@ def write_clean_export(df: DataFrame, exports_root: str, name: str) -> dict[str,
     return paths
 
 
-def quarantine_rows(wh: Warehouse) -> DataFrame:
-    """Every non-blank line that cannot be loaded, with its table and reason."""
+def quarantine_rows(wh: Warehouse, exports: Sequence[str] = EXPORT_TABLES) -> DataFrame:
+    """Every non-blank line of these exports that cannot be loaded, with its table and reason."""
     frames = []
     for name, parsed in ((RECEIPTS, wh.receipt_lines), (USERS, wh.user_lines),
                          (BRANDS, wh.brand_lines)):
+        if name not in exports:
+            continue
         bad = parsed.where(F.col("line_status").isin("unparsable", "missing_id"))
         frames.append(bad.select(F.lit(name).alias("source_table"), "exported_at", "doc",
                                  F.col("line_status").alias("reason")))
@@ -57,15 +62,15 @@ def quarantine_rows(wh: Warehouse) -> DataFrame:
 
 
 def write_quarantine(bad: DataFrame, path: str, run_date: dt.date | None = None) -> None:
-    """Write the quarantined lines into the ``run_date`` partition of a table.
+    """Write the quarantined lines into a table partitioned by ``run_date`` and source table.
 
-    Only that run date's partition is replaced, so a rerun on the same day
-    does not duplicate it and earlier days are kept.
+    Only partitions of that run date and of the sources at hand are replaced, so a rerun on
+    the same day does not duplicate them, and earlier days and other sources are kept.
     """
     day = run_date or dt.datetime.now(dt.timezone.utc).date()
     (bad.withColumn("run_date", F.lit(day.isoformat()))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(path))
+     .partitionBy("run_date", "source_table").parquet(path))
 
 
 def load_staging(spark: SparkSession, exports_root: str, staging_root: str) -> DataFrame:
@@ -133,33 +138,54 @@ def model_from_staging(staging: Mapping[str, DataFrame], receipt_lines: DataFram
     }
 
 
-def refresh_warehouse(wh: Warehouse, output_root: str,
-                      run_date: dt.date | None = None) -> RefreshResult:
+def clean_export(wh: Warehouse, name: str, output_root: str) -> DataFrame:
+    """Write one cleaned export and the quarantined lines of its source; returns its rows.
+
+    Only that source is read, and it is parsed once.
+    """
+    source, parsed = (SOURCES[name],), scratch_path(wh.spark, "parsed")
+    wh.write_parsed(parsed, source)
+    wh = wh.read_parsed(parsed, source)
+    write_clean_export(cleaned(wh, name), f"{output_root}/exports", name)
+    write_quarantine(quarantine_rows(wh, source), f"{output_root}/quarantine")
+    return cleaned(wh, name)
+
+
+def refresh_warehouse(wh: Warehouse, output_root: str, run_date: dt.date | None = None,
+                      resume: bool = False) -> RefreshResult:
     """Raw exports → cleaned exports → staging → the four model tables.
 
+    The exports are parsed once, into ``<output_root>/parsed``, which all later steps read.
     The model tables are written as a new version, key-checked, and only then
     committed together; a failed check raises before the commit, so readers
-    keep the previous version.  A rerun or a restart writes an identical new
-    version.
+    keep the previous version.
+
+    Finished steps are kept in a journal.  With ``resume``, the newest run goes on after its
+    last finished step if it was stopped, with the exports as it had read them; otherwise a
+    new run starts.
     """
-    root = output_root.rstrip("/")
-    spark = wh.spark
+    root, spark = output_root.rstrip("/"), wh.spark
+    journal = Journal(spark, f"{root}/journal", stopped_run(spark, f"{root}/journal") if resume else None)
+    version, model_root, parsed = journal.run, f"{root}/model", f"{root}/parsed/run={journal.run}"
+    journal.once("parse", lambda: wh.write_parsed(parsed))
+    wh = wh.read_parsed(parsed)
     for name in CLEAN_EXPORTS:
-        write_clean_export(cleaned(wh, name), f"{root}/exports", name)
-    write_quarantine(quarantine_rows(wh), f"{root}/quarantine", run_date)
-    load_staging(spark, f"{root}/exports", f"{root}/staging")
-    staging = read_staging(spark, f"{root}/staging")
-    model = model_from_staging(staging, wh.receipt_lines, wh.brand_bound)
-    version = T.new_version_id()
-    model_root = f"{root}/model"
-    for name in MODEL_TABLES:
-        T.write_version(model[name], model_root, name, version)
-    for name in MODEL_TABLES:
-        written = T.read_version(spark, model_root, name, version)
-        check_keys(written, [MODEL_KEYS[name]], name)
-    check_keys(T.read_version(spark, model_root, "dim_brands", version), ["brand_id"],
-               "dim_brands.brand_id")
-    T.commit_versions(spark, model_root, version)
+        journal.once(f"export {name}", lambda: write_clean_export(cleaned(wh, name), f"{root}/exports", name))
+    journal.once("quarantine", lambda: write_quarantine(quarantine_rows(wh), f"{root}/quarantine", run_date))
+    journal.once("stage", lambda: load_staging(spark, f"{root}/exports", f"{root}/staging"))
+    if not {f"build {name}" for name in MODEL_TABLES} <= journal.done:
+        model = model_from_staging(read_staging(spark, f"{root}/staging"), wh.receipt_lines, wh.brand_bound)
+        for name in MODEL_TABLES:
+            journal.once(f"build {name}", lambda: T.write_version(model[name], model_root, name, version))
+
+    def check_and_commit() -> None:
+        for name in MODEL_TABLES:
+            check_keys(T.read_version(spark, model_root, name, version), [MODEL_KEYS[name]], name)
+        check_keys(T.read_version(spark, model_root, "dim_brands", version), ["brand_id"],
+                   "dim_brands.brand_id")
+        T.commit_versions(spark, model_root, version)
+
+    journal.once(LAST, check_and_commit)
     counts = union_all([
         T.read_version(spark, model_root, name, version)
         .agg(F.count(F.lit(1)).cast("bigint").alias("record_count"))

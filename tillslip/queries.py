@@ -26,7 +26,7 @@ from tillslip.plans import pipeline as P
 from tillslip.plans import profile as R
 from tillslip.plans import quality as Q
 from tillslip.plans.model import Warehouse
-from tillslip.session import output_root
+from tillslip.session import output_root, scratch_path
 from tillslip.sources.raw import RECEIPTS, read_export_table
 from tillslip.sources.tables import materialize
 from tillslip.streaming import exports as S
@@ -44,11 +44,7 @@ def _out(spark: SparkSession, *parts: str) -> str:
 # --- cleaning ----------------------------------------------------------------
 
 def _clean_and_export(spark: SparkSession, exports_dir: str, name: str) -> DataFrame:
-    wh = warehouse(spark, exports_dir)
-    df = P.cleaned(wh, name)
-    P.write_clean_export(df, _out(spark, "exports"), name)
-    P.write_quarantine(P.quarantine_rows(wh), _out(spark, "quarantine"))
-    return df
+    return P.clean_export(warehouse(spark, exports_dir), name, output_root(spark))
 
 
 def clean_receipts(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -85,7 +81,9 @@ def load_json_array_exports(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 def load_staging(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Write the cleaned exports, then replace the four staging tables."""
-    wh = warehouse(spark, exports_dir)
+    exports, parsed = warehouse(spark, exports_dir), scratch_path(spark, "parsed")
+    exports.write_parsed(parsed)
+    wh = exports.read_parsed(parsed)
     for name in P.CLEAN_EXPORTS:
         P.write_clean_export(P.cleaned(wh, name), _out(spark, "exports"), name)
     return P.load_staging(spark, _out(spark, "exports"), _out(spark, "staging"))
