@@ -18,10 +18,16 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillslip.operators.sizing import maybe_broadcast
+from tillslip.operators.skew import join_around_hot_keys
 from tillslip.plans.model import Warehouse
 from tillslip.sources.tables import materialize
 
@@ -174,7 +180,9 @@ def rejection_features(wh: Warehouse) -> DataFrame:
     rejected = (F.col("rewards_receipt_status") == "REJECTED").cast("int")
     per_user = receipts.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_u_n"), F.sum(rejected).alias("_u_rej"))
-    base = receipts.join(per_receipt, "receipt_id", "left").join(per_user, "user_id", "left")
+    # Written once: training reads the features repeatedly, and the join below reads it twice.
+    base = join_around_hot_keys(materialize(receipts.join(per_receipt, "receipt_id", "left"), "receipt_features"),
+                                per_user, "user_id", "left")
     own_rejected = F.coalesce(rejected, F.lit(0))
     others = F.coalesce(F.col("_u_n"), F.lit(1)) - 1
     return base.select(
@@ -193,29 +201,44 @@ def rejection_features(wh: Warehouse) -> DataFrame:
         .otherwise(F.lit(0.0)).alias("user_other_rejected_share"))
 
 
-def predict_receipt_rejection(wh: Warehouse, model_path: str | None = None,
-                              score_statuses: tuple[str, ...] = ("SUBMITTED",)) -> DataFrame:
-    """Risk of rejection for submitted receipts, from a logistic regression
-    trained on accepted (0) and rejected (1) receipts."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    features = rejection_features(wh)
+def decided(features: DataFrame) -> DataFrame:
+    """The accepted (label 0) and rejected (label 1) receipts."""
     status = F.col("rewards_receipt_status")
-    train = features.where(status.isin("ACCEPTED", "REJECTED")).withColumn(
+    return features.where(status.isin("ACCEPTED", "REJECTED")).withColumn(
         "label", (status == "REJECTED").cast("double"))
+
+
+def train_rejection_model(features: DataFrame) -> PipelineModel:
+    """Fit a logistic regression on the decided receipts that are not held out."""
     imputed = [f"{c}_i" for c in REJECTION_FEATURES]
-    pipeline = Pipeline(stages=[
+    return Pipeline(stages=[
         Imputer(inputCols=list(REJECTION_FEATURES), outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=imputed, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-    ])
-    model = pipeline.fit(train)
+    ]).fit(decided(features).where(~holdout_flag(F.col("receipt_id"))))
+
+
+def rejection_holdout(model: PipelineModel, features: DataFrame) -> float:
+    """How often the model gives a rejected receipt a higher risk than an accepted one, among
+    those held out of training (area under the ROC curve).  Equal scores for all give 0.5."""
+    scored = model.transform(decided(features).where(holdout_flag(F.col("receipt_id"))))
+    return BinaryClassificationEvaluator(labelCol="label").evaluate(scored)
+
+
+def predict_receipt_rejection(wh: Warehouse, model_path: str | None = None,
+                              score_statuses: tuple[str, ...] = ("SUBMITTED",)) -> DataFrame:
+    """Risk of rejection for submitted receipts, learned from decided ones.
+
+    With ``model_path``, the model is saved there, and its measure on held-out receipts in
+    the folder ``holdout`` beside its parts.
+    """
+    features = rejection_features(wh)
+    model = train_rejection_model(features)
     if model_path:
         model.write().overwrite().save(model_path)
-    scored = model.transform(features.where(status.isin(*score_statuses)))
+        wh.spark.createDataFrame([(rejection_holdout(model, features),)], "holdout_auc double").write.parquet(
+            f"{model_path}/holdout")
+    scored = model.transform(features.where(F.col("rewards_receipt_status").isin(*score_statuses)))
     return scored.select("receipt_id", "user_id", "rewards_receipt_status", "total_spent",
                          "item_lines", vector_to_array("probability")[1].alias("rejection_risk"))
