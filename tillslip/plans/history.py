@@ -8,9 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillslip.functions.time import day_of
 from tillslip.plans.clean import clean_receipts
 from tillslip.plans.model import FCT_RECEIPT_COLUMNS, Warehouse, fct_receipts_from_clean
+from tillslip.plans.purchases import RECEIPT_COLUMNS, purchases
 from tillslip.sources.tables import materialize
 
 ACTIVE_DAYS = 30
@@ -43,14 +43,7 @@ def find_rescanned_receipts(wh: Warehouse) -> DataFrame:
     Item lines are compared whatever their order.  Receipts without a purchase date, a total
     or item lines cannot be told apart and are left out.
     """
-    line = F.struct("barcode", "description", "final_price", "quantity_purchased")
-    items = wh.receipt_items(("receipt_id", "user_id", "purchase_date", "total_spent")).where(
-        F.col("purchase_date").isNotNull() & F.col("total_spent").isNotNull())
-    receipts = items.groupBy("receipt_id").agg(
-        F.first("user_id").alias("user_id"), F.first("purchase_date").alias("purchase_date"),
-        F.first("total_spent").alias("total_spent"), F.sort_array(F.collect_list(line)).alias("lines"))
-    seen = materialize(receipts.select("receipt_id", "user_id", F.sha2(F.to_json(F.struct(
-        day_of("purchase_date").alias("day"), "total_spent", "lines")), 256).alias("purchase")), "purchases")
+    seen = materialize(purchases(wh.receipt_items(RECEIPT_COLUMNS)), "purchases")
     shared = seen.groupBy("purchase").agg(
         F.min("receipt_id").alias("purchase_id"), F.count(F.lit(1)).cast("bigint").alias("receipts"),
         F.count_distinct("user_id").cast("bigint").alias("users")).where("receipts > 1")

@@ -24,10 +24,14 @@ from tillslip.plans import marts as M
 from tillslip.plans import merge
 from tillslip.plans import pipeline as P
 from tillslip.plans import profile as R
+from tillslip.plans import purchases as U
 from tillslip.plans import quality as Q
+from tillslip.plans import trends as T
 from tillslip.plans.model import Warehouse
 from tillslip.session import output_root, scratch_path
-from tillslip.sources.raw import RECEIPTS, read_export_table
+from tillslip.sources.buckets import BucketStore
+from tillslip.sources.raw import (BRANDS, NEW_RECEIPTS, RECEIPTS, USERS, parse_lines, read_export_table,
+                                  spread_when_few_splits)
 from tillslip.sources.tables import materialize
 from tillslip.streaming import exports as S
 
@@ -37,6 +41,13 @@ def warehouse(spark: SparkSession, exports_dir: str) -> Warehouse:
     return Warehouse.from_exports(spark, exports_dir)
 
 
+def warehouse_with_slice(spark: SparkSession, exports_dir: str) -> Warehouse:
+    """The same with the newest slice of receipts added to the export."""
+    receipts, new, users, brands = (read_export_table(spark, exports_dir, name)
+                                    for name in (RECEIPTS, NEW_RECEIPTS, USERS, BRANDS))
+    return Warehouse.from_raw(spark, spread_when_few_splits(receipts.unionByName(new)), users, brands)
+
+
 def _out(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
@@ -454,6 +465,42 @@ def active_user_definitions(spark: SparkSession, exports_dir: str) -> DataFrame:
     return H.active_user_definitions(warehouse(spark, exports_dir))
 
 
+def find_account_rings(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Groups of users who hand in each other's purchases, the newest slice included."""
+    return U.account_rings(warehouse_with_slice(spark, exports_dir))
+
+
+def admit_receipt_batch(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Load the newest slice of receipts into facts built from the export, without purchases that
+    were handed in before; returns the decision for each receipt of the slice."""
+    store = BucketStore(spark, scratch_path(spark, "receipt_store"))
+    merge.merge_receipts(store, warehouse(spark, exports_dir).receipt_lines)
+    return U.admit_receipts(store, parse_lines(read_export_table(spark, exports_dir, NEW_RECEIPTS, spread=True)),
+                            "newest_slice")
+
+
+# --- trends ------------------------------------------------------------------------
+
+def raw_schema_changes(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Keys and value types of the exports, and which of them appeared or vanished lately."""
+    return R.raw_schema_changes(warehouse(spark, exports_dir))
+
+
+def trailing_active_users(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Users who scanned a receipt within the last 1, 7 and 30 days, for every day with scans."""
+    return T.trailing_active_users(warehouse(spark, exports_dir))
+
+
+def restated_month_totals(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Each scan month's figures as they stood at the end of every export month."""
+    return T.restated_month_totals(warehouse(spark, exports_dir))
+
+
+def price_outliers(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Item lines whose price is far from the median of their barcode."""
+    return T.price_outliers(warehouse(spark, exports_dir))
+
+
 # --- brands in item descriptions ---------------------------------------------------
 
 def attribute_unbranded_items(spark: SparkSession, exports_dir: str) -> DataFrame:

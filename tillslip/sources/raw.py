@@ -28,6 +28,8 @@ from tillslip.functions.json import field, json_kind
 RECEIPTS = "receipt_docs"
 USERS = "user_docs"
 BRANDS = "brand_docs"
+#: The slice of the receipt export that follows ``RECEIPTS``.
+NEW_RECEIPTS = "receipt_batch_docs"
 EXPORT_TABLES = (RECEIPTS, USERS, BRANDS)
 
 VALID = "valid"
