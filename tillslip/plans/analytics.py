@@ -40,7 +40,7 @@ def in_anchor_month(rows: DataFrame, anchor: DataFrame, ts: str = "date_scanned"
     return rows.join(F.broadcast(anchor), month_start(ts) == F.col(name))
 
 
-def _top_names(counts: DataFrame, metric: str, k: int = TOP_BRANDS) -> DataFrame:
+def top_names(counts: DataFrame, metric: str, k: int = TOP_BRANDS) -> DataFrame:
     return top_k(counts, k, [F.col(metric).desc(), F.col("brand_name").asc_nulls_first()])
 
 
@@ -55,7 +55,7 @@ def top_brands_latest_month(wh: Warehouse, distinct_receipts: bool = False) -> D
     metric = (F.count_distinct("receipt_id") if distinct_receipts else F.count(F.lit(1)))
     counts = rows.groupBy(F.col("name").alias("brand_name")).agg(
         metric.cast("bigint").alias("receipts_scanned"))
-    return _top_names(counts, "receipts_scanned")
+    return top_names(counts, "receipts_scanned")
 
 
 def top_brands_latest_month_by_receipts(wh: Warehouse) -> DataFrame:
@@ -72,7 +72,7 @@ def top_brands_by_description(wh: Warehouse, rules=None) -> DataFrame:
         F.col("description"), rules)
     counts = rows.groupBy("latest_month", label.alias("brand_name")).agg(
         F.count_distinct("receipt_id").cast("bigint").alias("receipts_scanned"))
-    return _top_names(counts, "receipts_scanned").select(
+    return top_names(counts, "receipts_scanned").select(
         "latest_month", "brand_name", "receipts_scanned")
 
 
@@ -84,7 +84,7 @@ def top_brands_latest_branded_month(wh: Warehouse) -> DataFrame:
     counts = (in_anchor_month(joined, anchor)
               .groupBy("latest_month", F.col("name").alias("brand_name"))
               .agg(F.count(F.lit(1)).cast("bigint").alias("receipts_scanned")))
-    return _top_names(counts, "receipts_scanned").select(
+    return top_names(counts, "receipts_scanned").select(
         "latest_month", "brand_name", "receipts_scanned")
 
 

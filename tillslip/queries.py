@@ -26,6 +26,7 @@ from tillslip.plans import pipeline as P
 from tillslip.plans import profile as R
 from tillslip.plans import purchases as U
 from tillslip.plans import quality as Q
+from tillslip.plans import sales
 from tillslip.plans import trends as T
 from tillslip.plans.model import Warehouse
 from tillslip.session import output_root, scratch_path
@@ -481,6 +482,16 @@ def admit_receipt_batch(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 # --- trends ------------------------------------------------------------------------
 
+def build_sales_mart(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Replace the wide table of all item lines with their receipt, user and brand."""
+    return sales.build_sales_mart(warehouse(spark, exports_dir), _out(spark, "marts"))
+
+
+def top_brands_from_sales_mart(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Build the wide table, then answer from one month of it: the top five brands."""
+    return sales.top_brands_of_newest_month(build_sales_mart(spark, exports_dir))
+
+
 def raw_schema_changes(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Keys and value types of the exports, and which of them appeared or vanished lately."""
     return R.raw_schema_changes(warehouse(spark, exports_dir))
