@@ -1,9 +1,10 @@
 r"""Personal data in texts: patterns propose, validators confirm, context weighs.
 
 Regular expressions propose spans of each kind; digits counts, address ranges and the
-Luhn and mod-97 checksums confirm them.  Words just before a span raise its score.
-Spans of kinds that are easily confused need a score of ``LEAST_SCORE``.  Everything is
-a Spark column expression.
+Luhn and mod-97 checksums confirm them.  Words just before a span raise its score, and a
+span counts from ``LEAST_SCORE`` on.  Kinds with a form of their own reach it without such
+words.  Phone numbers written without a country code look like any other number, so they
+count only after a word such as "phone".  Everything is a Spark column expression.
 
 The patterns match possessively and begin only where a run of their first characters
 begins (or the last match ended), so that very long runs take linear time.
@@ -48,7 +49,10 @@ def mod_97(match: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """``score`` is a confirmed span's score without any of the ``near`` words before it."""
+    """``score`` is a confirmed span's score without any of the ``near`` words before it.
+
+    A span that follows a text which matches ``barred`` is never one.
+    """
 
     name: str
     pattern: str
@@ -56,6 +60,12 @@ class Kind:
     confirmed: object
     near: str
     score: float = 1.0
+    barred: str | None = None
+
+    def weigh(self, before: Column) -> Column:
+        """The score of a confirmed span, given the characters before it."""
+        score = F.lit(self.score) + F.when(F.lower(before).rlike(self.near), 0.4).otherwise(0.0)
+        return score if self.barred is None else F.when(before.rlike(self.barred), 0.0).otherwise(score)
 
 
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
@@ -69,6 +79,11 @@ KINDS = (
          lambda m: F.length(digits(m)).between(9, 15), "tel|phone|call|mobile"),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
          "", mod_97, "iban|account|bank|konto|cuenta|compte", 0.6),
+    # An area code in brackets or with a leading zero; not the rest of a number that began with "+".
+    Kind("local_phone", r"(?<![0-9A-Za-z+.)/-])(?:\([0-9]{2,5}\)|0[0-9]{1,4}+)(?:[\x20/-]?[0-9]{2,5}+){1,4}+"
+         r"(?![0-9A-Za-z@]|[\x20./-]?[0-9])",
+         "", lambda m: F.length(digits(m)).between(7, 12), "tel|phone|call|mobile|fax", 0.3,
+         r"\+[0-9][\x20().0-9-]*\z"),
 )
 
 
@@ -78,7 +93,7 @@ def _found(text: Column, kind: Kind) -> Column:
     scored = F.transform(F.filter(spans, lambda s: kind.confirmed(s["match"])), lambda s: F.struct(
         F.lit(kind.name).alias("kind"), s["start"].alias("start"),
         (s["start"] + F.length(s["match"])).alias("end"), s["match"].alias("value"),
-        (F.lit(kind.score) + F.when(F.lower(s["before"]).rlike(kind.near), 0.4).otherwise(0.0)).alias("score")))
+        kind.weigh(s["before"]).alias("score")))
     kept = F.filter(scored, lambda s: s["score"] >= LEAST_SCORE)
     return F.coalesce(kept, F.expr("cast(array() as array<struct<kind:string,start:bigint,"
                                    "end:bigint,value:string,score:double>>)"))
@@ -94,15 +109,17 @@ def find_personal_data(docs: DataFrame, name: str = "personal_data") -> DataFram
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """The documents with every confirmed span replaced by its kind, as in [EMAIL].
+    """The documents with every span of personal data replaced by its kind, as in [EMAIL].
 
     Null texts stay null; all other columns stay as they are.
     """
     for kind in KINDS:
         text = F.col("text")
+        is_one = lambda p: kind.confirmed(p["match"]) & (
+            kind.weigh(F.right(p["before"], F.lit(40))) >= LEAST_SCORE)
         masked = F.array_join(F.transform(parts(text, kind.pattern), lambda p: F.concat(
             p["before"], F.when(p["match"].isNull(), "").when(
-                kind.confirmed(p["match"]), f"[{kind.name.upper()}]").otherwise(p["match"]))), "")
+                is_one(p), f"[{kind.name.upper()}]").otherwise(p["match"]))), "")
         docs = docs.withColumn("text", F.when(
             text.contains(kind.hint) & text.rlike(kind.pattern), masked).otherwise(text))
     return docs
