@@ -2,9 +2,9 @@
 
 Brand from description
     A multinomial naive Bayes classifier over description tokens, trained and
-    applied entirely with joins and aggregations: the model is two tables
-    (per-brand base terms, per token-and-brand weights) and scoring a line is a
-    join of its tokens to the weights followed by a sum per candidate brand.
+    applied with joins and aggregations: the model is two tables (per-brand
+    base terms, per token-and-brand weights) and the score of a brand for a line
+    is a sum over their common tokens.
     Candidates are the brands sharing at least one vocabulary token with the
     line; a line without any gets no prediction.  Every distinct description is
     counted and scored once, however many lines carry it.
@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -32,6 +34,10 @@ from tillslip.plans.model import Warehouse
 from tillslip.sources.tables import materialize
 
 SMOOTHING = 1.0
+#: A word of more brands than this is common.
+COMMON_BRANDS = 100
+#: Brands and patterns of common words that are weighed together.
+BLOCK_BRANDS, BLOCK_PATTERNS = 4096, 8192
 
 
 def holdout_flag(receipt_id) -> F.Column:
@@ -82,31 +88,100 @@ def train_brand_model(training: DataFrame, alpha: float = SMOOTHING) -> tuple[Da
             materialize(brands, "brand_model_brands"))
 
 
+def best_by_common_words(patterns: DataFrame, weights: DataFrame, brands: DataFrame) -> DataFrame:
+    """Per pattern of common words, the brand that these words alone favour: (pattern, top, top_label, rest).
+
+    ``top`` is its score and ``rest`` the sum of e^(score - top) over all brands that share a
+    word with the pattern.  Common words stand in very many brands, so patterns and brands are
+    dealt into blocks, and each pair of blocks is weighed with arrays instead of joined rows.
+    """
+    blocks = brands.count() // BLOCK_BRANDS + 1
+    chunks = patterns.count() // BLOCK_PATTERNS + 1
+    in_block = Window.partitionBy("block").orderBy("label")
+    placed = materialize(brands.withColumn("block", F.pmod(F.xxhash64("label"), F.lit(blocks))).withColumn(
+        "at", F.row_number().over(in_block) - 1), "brand_blocks")
+    brand = F.sort_array(F.collect_list(F.struct("at", "label", "prior_term", "per_token")))
+    own = placed.groupBy("block").agg(brand.alias("b")).select(
+        "block", "b.label", "b.prior_term", "b.per_token")
+    words = weights.join(placed.select("label", "block", "at"), "label").groupBy("block", "token").agg(
+        F.collect_list(F.struct("at", "weight")).alias("w")).select("block", "token", "w.at", "w.weight")
+    numbers = lambda n, name: patterns.sparkSession.range(n).select(F.col("id").alias(name))
+    tables = own.unionByName(words, allowMissingColumns=True).crossJoin(F.broadcast(numbers(chunks, "chunk")))
+    dealt = patterns.select("pattern", F.pmod(F.xxhash64("pattern"), F.lit(chunks)).alias("chunk")).crossJoin(
+        F.broadcast(numbers(blocks, "block")))
+
+    def weigh(dealt: pd.DataFrame, tables: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        is_own = tables["token"].isna()
+        by_word = {t: (at, w) for t, at, w in tables.loc[~is_own, ["token", "at", "weight"]].itertuples(index=False)}
+        for labels, prior, per_token in tables.loc[is_own, ["label", "prior_term", "per_token"]].itertuples(index=False):
+            for pattern in dealt["pattern"]:
+                length, *counted = pattern.split(" ")
+                match = np.zeros(len(labels))
+                for token, n in (word.split(":") for word in counted):
+                    if token in by_word:
+                        at, weight = by_word[token]
+                        match[at] += int(n) * weight
+                sharing = np.flatnonzero(match)
+                if len(sharing):
+                    score = prior[sharing] + int(length) * per_token[sharing] + match[sharing]
+                    best = score.argmax()
+                    found.append((pattern, score[best], labels[sharing[best]], np.exp(score - score[best]).sum()))
+        return pd.DataFrame(found, columns=["pattern", "top", "top_label", "rest"])
+
+    per_block = materialize(dealt.groupBy("block", "chunk").cogroup(tables.groupBy("block", "chunk")).applyInPandas(
+        weigh, "pattern string, top double, top_label string, rest double"), "common_words")
+    best = per_block.groupBy("pattern").agg(F.min(F.struct(-F.col("top"), "top_label")).alias("best")).select(
+        "pattern", (-F.col("best.col1")).alias("best"), F.col("best.top_label").alias("best_label"))
+    return per_block.join(best, "pattern").groupBy("pattern", F.col("best").alias("top"), F.col("best_label").alias(
+        "top_label")).agg(exact_sum(F.col("rest") * F.exp(F.col("top") - F.col("best"))).alias("rest"))
+
+
 def predict_brands(lines: DataFrame, weights: DataFrame, brands: DataFrame,
                    brand_bound=None) -> DataFrame:
-    """Best candidate brand per line and its posterior among candidates."""
-    tokens = description_tokens(lines).join(weights.select("token").distinct(), "token",
-                                            "left_semi")
-    length = tokens.groupBy("description").agg(F.sum("n").alias("_len"))
-    matched = (tokens.join(weights, "token")
-               .groupBy("description", "label")
-               .agg(exact_sum(F.col("n") * F.col("weight")).alias("_match")))
-    scored = (matched.join(length, "description")
-              .join(maybe_broadcast(brands, brand_bound), "label")
-              .select("description", "label",
-                      (F.col("prior_term") + F.col("_len") * F.col("per_token")
-                       + F.col("_match")).alias("_score")))
-    per_line = Window.partitionBy("description")
-    ranked = scored.withColumn(
-        "_rn", F.row_number().over(per_line.orderBy(F.col("_score").desc(), "label")))
-    with_norm = ranked.withColumn("_max", F.max("_score").over(per_line)).withColumn(
-        "_z", F.sum(F.exp(F.col("_score") - F.col("_max")).cast("decimal(28,12)"))
-        .over(per_line).cast("double"))
-    best = with_norm.where(F.col("_rn") == 1).select(
-        "description", F.col("label").alias("predicted_brand"),
-        (F.lit(1.0) / F.col("_z")).alias("score"))
+    """Best candidate brand per line and its posterior among candidates.
+
+    Words of at most ``COMMON_BRANDS`` brands are joined to the weights of these brands.  The
+    other words are common and recur in the same patterns, so all their brands are weighed
+    once per pattern.  Of those only the best and a sum are needed, in which the brands found
+    by a rarer word are replaced by their full score.
+    """
+    spread = weights.groupBy("token").agg((F.count(F.lit(1)) > COMMON_BRANDS).alias("common"))
+    tokens = materialize(description_tokens(lines).join(spread, "token"), "description_tokens")
+    common_words = F.sort_array(F.collect_list(F.when(F.col("common"), F.struct("token", "n"))))
+    texts = materialize(tokens.groupBy("description").agg(
+        F.sum("n").alias("length"), common_words.alias("words")).withColumn("pattern", F.when(
+            F.size("words") > 0, F.concat_ws(" ", F.col("length").cast("string"), F.transform(
+                "words", lambda w: F.concat_ws(":", w["token"], w["n"].cast("string")))))), "description_words")
+    by_common = best_by_common_words(
+        texts.where(F.col("pattern").isNotNull()).select("pattern").distinct(),
+        weights.join(spread.where("common"), "token", "left_semi"), brands)
+
+    by_rare = tokens.where(~F.col("common")).join(weights, "token").groupBy("description", "label").agg(
+        exact_sum(F.col("n") * F.col("weight")).alias("_rare"))
+    matched = by_rare.join(texts, "description").select(
+        "description", "label", "_rare", "length", F.inline_outer("words")).join(
+        weights, ["token", "label"], "left").groupBy("description", "label", "_rare", "length").agg(
+        exact_sum(F.col("n") * F.col("weight")).alias("_common"))
+    base = F.col("prior_term") + F.col("length") * F.col("per_token") + F.coalesce("_common", F.lit(0.0))
+    near = matched.join(maybe_broadcast(brands, brand_bound), "label").groupBy("description").agg(F.sort_array(
+        F.collect_list(F.struct((-(base + F.col("_rare"))).alias("cost"), "label", F.when(
+            F.col("_common").isNotNull(), base).alias("without_rare")))).alias("near"))
+
+    first = F.col("near")[0]
+    by_words = F.col("top").isNotNull() & (first.isNull() | (F.struct(-F.col("top"), "top_label")
+                                                             < F.struct(first["cost"], first["label"])))
+    best = F.when(by_words, F.col("top")).otherwise(-first["cost"])
+    replaced = F.aggregate("near", F.lit(0.0), lambda z, b: z + F.exp(-b["cost"] - F.col("best")) - F.coalesce(
+        F.exp(b["without_rare"] - F.col("best")), F.lit(0.0)))
+    total = (F.coalesce(F.col("rest") * F.exp(F.col("top") - F.col("best")), F.lit(0.0))
+             + F.coalesce(replaced, F.lit(0.0)))
+    predicted = texts.select("description", "pattern").join(by_common, "pattern", "left").join(
+        near, "description", "left").withColumn("best", best).select(
+        "description", F.when(by_words, F.col("top_label")).otherwise(first["label"]).alias("predicted_brand"),
+        (F.lit(1.0) / F.greatest(total, F.lit(1.0))).alias("score"))
     return lines.select("receipt_id", "item_pos", "description").join(
-        best, "description", "left").select(
+        predicted, "description", "left").select(
         "receipt_id", "item_pos", "predicted_brand",
         F.coalesce("score", F.lit(0.0)).alias("score"))
 
