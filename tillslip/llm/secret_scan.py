@@ -5,15 +5,16 @@ run of letters and digits is read in the narrowest encoding that holds it (hexad
 base 32 or base 64) and tested for even use of the alphabet (chi-squared), for the number
 of runs above and below the middle, and for correlation between neighbours.
 
-Runs that look random are reported if they are long enough.  How long depends on the
-corpus: the chance that ordinary text of a given length passes all tests falls with the
-length, and the Benjamini-Hochberg rule sets the shortest length at which expected false
-finds stay under ``FALSE_SHARE`` of all finds.
+The tests give each run the probability that random characters depart as far from what is
+expected.  Runs with small ones are set aside as ordinary text, the others are reported.  How
+small depends on the corpus: among many keys some look uneven by chance, so the
+Benjamini-Hochberg rule sets the limit at which at most ``FALSE_SHARE`` of the runs set aside
+are expected to be random.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,18 +31,16 @@ PATTERNS = {
 SHORTEST_VALUE = 6
 #: An equals sign may stand before a run, as in NAME=value, and pads its end.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+=*+"
-#: Encodings by name, narrowest first: their alphabets, and how many bits of surprise each
-#: character of ordinary text, read in that alphabet, is expected to lack.
+#: Encodings by name, narrowest first, with their alphabets.
 ENCODINGS = {
-    "base16": ("0123456789abcdef", 1.0),
-    "base16_upper": ("0123456789ABCDEF", 1.0),
-    "base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 1.0),
-    "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 1.5),
+    "base16": "0123456789abcdef",
+    "base16_upper": "0123456789ABCDEF",
+    "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-",
 }
-FALSE_SHARE = 0.01
-#: The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
-LARGEST_DEPARTURE = 16.27
-LONGEST_TOLD_APART = 128
+FALSE_SHARE = 0.001
+#: Departures are counted in steps of this size, and those over the last step as one.
+STEP, LAST_STEP = 0.05, 3000
 
 
 def _statistics(codes: Column, size: int) -> Column:
@@ -79,47 +78,50 @@ def _departure(s: Column) -> Column:
             + correlation * correlation * n)
 
 
-def _accepted_in(alphabet: str) -> Callable[[Column], Column]:
-    """Whether the tests together accept a match as random characters of the alphabet."""
-    def accepted(span: Column) -> Column:
-        codes = F.transform(F.split(F.rtrim(span["match"], F.lit("=")), ""),
-                            lambda c: F.instr(F.lit(alphabet), c) - 1)
-        return _departure(_statistics(codes, len(alphabet))) <= LARGEST_DEPARTURE
-    return accepted
+def _departure_in(run: Column, alphabet: str) -> Column:
+    """How far a match departs from random characters of the alphabet."""
+    codes = F.transform(F.split(F.rtrim(run["match"], F.lit("=")), ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
+    return _departure(_statistics(codes, len(alphabet)))
 
 
-def _random_runs(text: Column) -> Column:
-    """Long runs that hold a digit and a letter and pass the tests, with their encoding."""
-    runs = F.filter(placed(parts(text, CANDIDATE)), lambda s: s["match"].rlike("[0-9]")
-                    & s["match"].rlike("[A-Za-z]"))
-    left, found = runs, []
-    for name, (alphabet, _) in ENCODINGS.items():
+def _long_runs(text: Column) -> dict[str, Column]:
+    """Long runs that hold a digit and a letter, by their narrowest encoding."""
+    left, found = F.filter(placed(parts(text, CANDIDATE)), lambda s: s["match"].rlike("[0-9]")
+                           & s["match"].rlike("[A-Za-z]")), {}
+    for name, alphabet in ENCODINGS.items():
         written = rf"^[{alphabet}]+=*\z"
-        own = F.filter(left, lambda s: s["match"].rlike(written))
+        found[name] = F.filter(left, lambda s: s["match"].rlike(written))
         left = F.filter(left, lambda s: ~s["match"].rlike(written))
-        found.append(named(F.filter(own, _accepted_in(alphabet)), name))
-    return F.concat(*found)
+    return found
 
 
-def shortest_lengths(docs: DataFrame) -> dict[str, int]:
-    """Per encoding the length from which random-looking runs are reported.
+def _random_runs(text: Column, limit: float) -> Column:
+    """Long runs that depart from random characters by less than the limit, with their encoding."""
+    return F.concat(*(named(F.filter(runs, lambda s: _departure_in(s, ENCODINGS[name]) < limit), name)
+                      for name, runs in _long_runs(text).items()))
 
-    Counts the runs of each length in all documents: a few hundred numbers.
+
+def _chance(departure: float) -> float:
+    """The share of random runs that depart at least so far: chi-squared, three degrees of freedom."""
+    return math.erfc(math.sqrt(departure / 2)) + math.sqrt(2 * departure / math.pi) * math.exp(-departure / 2)
+
+
+def ordinary_from(docs: DataFrame) -> float:
+    """The departure from which long runs count as ordinary text in these documents.
+
+    Counts the departures of all long runs in steps: a few thousand numbers.
     """
-    run = F.explode(_random_runs(text_of())).alias("r")
-    counts: dict[str, dict[int, int]] = {name: {} for name in ENCODINGS}
-    for row in docs.where(text_of().rlike(CANDIDATE)).select(run).groupBy(
-            "r.kind", F.least(F.length("r.value"), F.lit(LONGEST_TOLD_APART)).alias("n")).count().collect():
-        counts[row.kind][row.n] = row["count"]
-    limits = {}
-    for name, (_, bits) in ENCODINGS.items():
-        total, limits[name] = sum(counts[name].values()), LONGEST_TOLD_APART + 1
-        found = 0
-        for n in sorted(counts[name], reverse=True):
-            found += counts[name][n]
-            if total * 2 ** (-bits * n) <= FALSE_SHARE * found:
-                limits[name] = n
-    return limits
+    departures = F.concat(*(F.transform(runs, lambda s: _departure_in(s, ENCODINGS[name]))
+                            for name, runs in _long_runs(text_of()).items()))
+    counts = {row.step: row["count"] for row in docs.where(text_of().rlike(CANDIDATE)).select(
+        F.explode(departures).alias("departure")).groupBy(F.least(
+            F.floor(F.col("departure") / STEP), F.lit(LAST_STEP)).alias("step")).count().collect()}
+    limit, so_far, total = math.inf, 0, sum(counts.values())
+    for step in sorted(counts, reverse=True):
+        so_far += counts[step]
+        if _chance(step * STEP) * total <= FALSE_SHARE * so_far:
+            limit = step * STEP
+    return limit
 
 
 def find_secrets(docs: DataFrame, name: str = "secrets") -> DataFrame:
@@ -129,7 +131,7 @@ def find_secrets(docs: DataFrame, name: str = "secrets") -> DataFrame:
     that overlap a span of a known form are left out.  Null and empty texts have none.
     A column already called ``name`` is replaced.
     """
-    limits = shortest_lengths(docs)
+    limit = ordinary_from(docs)
     text = text_of()
     none = F.expr("cast(array() as array<struct<kind:string,start:bigint,end:bigint,value:string>>)")
     known = []
@@ -140,12 +142,10 @@ def find_secrets(docs: DataFrame, name: str = "secrets") -> DataFrame:
             spans = F.filter(spans, lambda s: F.length(
                 F.regexp_extract(s["match"], value, 1)) >= SHORTEST_VALUE)
         known.append(F.coalesce(F.when(text.rlike(pattern), named(spans, kind)), none))
-    random = F.coalesce(F.when(text.rlike(CANDIDATE), _random_runs(text)), none)
-    long_enough = lambda s: F.length(s["value"]) >= F.element_at(F.create_map(
-        *(F.lit(x) for pair in limits.items() for x in pair)), s["kind"])
+    random = F.coalesce(F.when(text.rlike(CANDIDATE), _random_runs(text, limit)), none)
     order = F.create_map(*(F.lit(x) for i, k in enumerate([*PATTERNS, *ENCODINGS]) for x in (k, i)))
     formed, runs = new_name(docs, "known_spans"), new_name(docs, "random_spans")
-    docs = docs.withColumn(formed, F.concat(*known)).withColumn(runs, F.filter(random, long_enough))
+    docs = docs.withColumn(formed, F.concat(*known)).withColumn(runs, random)
     apart = F.filter(runs, lambda r: ~F.exists(
         formed, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
     keyed = F.transform(F.concat(formed, apart), lambda s: F.struct(
