@@ -53,6 +53,20 @@ def test_a_stopped_refresh_goes_on_and_a_refused_one_leaves_the_model(spark, dat
     assert T.latest_version(spark, f"{root}/model") == run
 
 
+def test_a_refresh_keeps_its_exports_while_another_job_writes_there(spark, data_dir, tmp_path, monkeypatch):
+    wh, read = Warehouse.from_exports(spark, os.path.join(data_dir, "sf0.001")), T.read_json_lines
+
+    def read_while_users_are_cleaned(session, path, schema):
+        found = read(session, path, schema)
+        if "users" in path:
+            P.clean_export(wh, "users", str(tmp_path))
+        return found
+
+    P.clean_export(wh, "users", str(tmp_path))
+    monkeypatch.setattr(T, "read_json_lines", read_while_users_are_cleaned)
+    assert dict(rows(P.refresh_warehouse(wh, str(tmp_path)).counts))["dim_users"] == wh.dim_users.count() > 0
+
+
 def test_one_failing_staging_table_is_named_and_the_others_load(spark, data_dir, tmp_path):
     wh = Warehouse.from_exports(spark, os.path.join(data_dir, "sf0.001"))
     for name in ("brands", "users", "items"):
