@@ -251,13 +251,12 @@ def rejection_features(wh: Warehouse) -> DataFrame:
         F.sum("final_price").cast("double").alias("item_spend"),
         F.sum("quantity_purchased").alias("_quantity"),
         F.avg(F.coalesce("_branded", F.lit(0))).alias("_branded_share"))
-    receipts = wh.fct_receipts
+    # Written once, as the totals per user and the join around hot users read it again.
+    receipts = materialize(wh.fct_receipts.join(per_receipt, "receipt_id", "left"), "receipt_features")
     rejected = (F.col("rewards_receipt_status") == "REJECTED").cast("int")
     per_user = receipts.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_u_n"), F.sum(rejected).alias("_u_rej"))
-    # Written once: training reads the features repeatedly, and the join below reads it twice.
-    base = join_around_hot_keys(materialize(receipts.join(per_receipt, "receipt_id", "left"), "receipt_features"),
-                                per_user, "user_id", "left")
+    base = join_around_hot_keys(receipts, per_user, "user_id", "left")
     own_rejected = F.coalesce(rejected, F.lit(0))
     others = F.coalesce(F.col("_u_n"), F.lit(1)) - 1
     return base.select(
@@ -308,7 +307,8 @@ def predict_receipt_rejection(wh: Warehouse, model_path: str | None = None,
     With ``model_path``, the model is saved there, and its measure on held-out receipts in
     the folder ``holdout`` beside its parts.
     """
-    features = rejection_features(wh)
+    # Training reads the features in every iteration.
+    features = materialize(rejection_features(wh), "rejection_features")
     model = train_rejection_model(features)
     if model_path:
         model.write().overwrite().save(model_path)

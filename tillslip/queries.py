@@ -546,7 +546,7 @@ def learn_brand_from_description(spark: SparkSession, exports_dir: str) -> DataF
 def predict_receipt_rejection(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Risk of rejection for submitted receipts, from a logistic regression trained on accepted
     (0) and rejected (1) receipts."""
-    return L.predict_receipt_rejection(warehouse(spark, exports_dir))
+    return L.predict_receipt_rejection(warehouse(spark, exports_dir).parsed_once())
 
 
 # --- streaming -------------------------------------------------------------------
