@@ -107,3 +107,18 @@ def test_stream_user_upsert_and_key_violation(spark, exports_dir):
         S.stream_user_upsert(spark, run)
     after = S.read_epochs(spark, f"{run.output}/dim_users", S.DIM_USER_SCHEMA)
     assert normalized(rows(after.select(*got.columns))) == normalized(rows(got))
+
+
+@pytest.mark.parametrize("job", ["stream_clean_receipts"])
+def test_the_lines_of_one_file_are_parsed_by_several_tasks(spark, tmp_path, monkeypatch, job):
+    lines = spark.range(500).selectExpr("timestamp'2024-01-01' AS exported_at", "concat('{broken ', id) AS doc")
+    lines.coalesce(1).write.parquet(f"{tmp_path}/landing")
+    parse, tasks = S.parse_lines, []
+
+    def counted(batch):
+        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+        return parse(batch)
+
+    monkeypatch.setattr(S, "parse_lines", counted)
+    getattr(S, job)(spark, S.StreamRun(f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    assert tasks and min(tasks) > 4

@@ -60,6 +60,16 @@ def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema) if found is None else found.drop("epoch")
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """The lines of a batch dealt over the cluster, however few row groups its files have.
+
+    A row group is read by one task, which would otherwise parse and keep all of its lines.
+    """
+    spark = batch.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return batch.repartition(tasks, F.xxhash64("doc"))
+
+
 @dataclass
 class StreamRun:
     """Where a streaming job keeps its checkpoint and its outputs."""
@@ -93,7 +103,7 @@ def stream_clean_receipts(spark: SparkSession, run: StreamRun) -> tuple[DataFram
     out = run.output.rstrip("/")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        parsed = parse_lines(batch).persist()
+        parsed = parse_lines(spread(batch)).persist()
         try:
             write_epoch(C.clean_receipts(parsed), f"{out}/clean_receipts", epoch_id)
             bad = parsed.where(F.col("line_status").isin(*BAD)).select(
