@@ -109,7 +109,7 @@ def test_stream_user_upsert_and_key_violation(spark, exports_dir):
     assert normalized(rows(after.select(*got.columns))) == normalized(rows(got))
 
 
-@pytest.mark.parametrize("job", ["stream_clean_receipts"])
+@pytest.mark.parametrize("job", ["stream_clean_receipts", "stream_receipt_upsert"])
 def test_the_lines_of_one_file_are_parsed_by_several_tasks(spark, tmp_path, monkeypatch, job):
     lines = spark.range(500).selectExpr("timestamp'2024-01-01' AS exported_at", "concat('{broken ', id) AS doc")
     lines.coalesce(1).write.parquet(f"{tmp_path}/landing")
