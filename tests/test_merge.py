@@ -67,3 +67,14 @@ def test_unfinished_and_repeated_merges(spark, tmp_path):
     assert merge.merge_receipts(store, one, "v1")
     assert merge.merge_receipts(store, line(spark, "b" * 24, 1, "1"), "v1") == []
     assert merge.read_facts(store)["fct_receipts"].count() == 1
+
+
+def test_the_first_slice_is_stored_once(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame([(None, '{"_id": {"$oid": "r%d"}}' % i) for i in range(5)],
+                                  "exported_at timestamp, doc string")
+    store, stored, keep = BucketStore(spark, str(tmp_path), 2), [], merge.materialize
+    monkeypatch.setattr(merge, "materialize", lambda rows, name: stored.append(name) or keep(rows, name))
+    merge.merge_receipts(store, parse_lines(lines))
+    assert stored == ["receipt_slice"] and merge.read_facts(store)["fct_receipts"].count() == 5
+    assert merge.merge_receipts(store, parse_lines(lines)) == []
+    assert stored == ["receipt_slice", "receipt_slice", "receipt_changes"]

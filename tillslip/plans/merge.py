@@ -57,9 +57,11 @@ def merge_receipts(store: BucketStore, parsed_receipts: DataFrame, version: str
     newest = materialize(keep_first(receipt_state_lines(parsed_receipts), ["_id"], state_order()).withColumn(
         "bucket", store.bucket("_id")), "receipt_slice")
     touched = [row.bucket for row in newest.select("bucket").distinct().collect()]
-    held = store.read("receipt_state", STATE, touched).select("_id", order.alias("held"))
-    later = materialize(newest.join(held, "_id", "left").where(F.col("held").isNull() | (order > F.col("held"))).drop(
-        "held"), "receipt_changes")
+    later = newest
+    if store.holds("receipt_state", touched):
+        held = store.read("receipt_state", STATE, touched).select("_id", order.alias("held"))
+        later = materialize(newest.join(held, "_id", "left").where(
+            F.col("held").isNull() | (order > F.col("held"))).drop("held"), "receipt_changes")
     changed = sorted(row.bucket for row in later.select("bucket").distinct().collect())
     written = {}
     if changed:

@@ -55,6 +55,11 @@ class BucketStore:
         return self.log().select("version", F.explode("changed").alias("change")).groupBy(
             "change.table", "change.bucket").agg(held.alias("held")).select("table", "bucket", "held.*").collect()
 
+    def holds(self, table: str, buckets: Iterable[int]) -> bool:
+        """Whether any of these buckets has rows of the table."""
+        wanted = set(buckets)
+        return any(row.table == table and row.filled and row.bucket in wanted for row in self.current())
+
     def read(self, table: str, schema: str | StructType, buckets: Iterable[int] | None = None) -> DataFrame:
         """Current rows of a table, or of some of its buckets."""
         wanted = None if buckets is None else set(buckets)
@@ -68,8 +73,8 @@ class BucketStore:
     def write(self, table: str, rows: DataFrame, key: str, version: str) -> DataFrame:
         """Writes new content of some buckets, not yet current; returns it read back."""
         path = f"{self.root}/{table}/version={version}"
-        rows.withColumn("bucket", self.bucket(key)).repartition("bucket").write.mode("overwrite").partitionBy(
-            "bucket").parquet(path)
+        rows.withColumn("bucket", self.bucket(key)).repartition("bucket").write.mode("overwrite").option(
+            "compression", "zstd").partitionBy("bucket").parquet(path)
         schema = StructType([*rows.schema.fields, StructField("bucket", IntegerType())])
         return self.spark.read.schema(schema).parquet(path)
 
