@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tillslip import queries as Q
-from tillslip.plans import learn
+from tillslip.plans import learn, profile
 
 
 class Seen(Exception):
@@ -25,3 +25,9 @@ def files_read(monkeypatch, module, name, job, spark, data_dir, table=lambda giv
 def test_training_reads_stored_features(spark, data_dir, monkeypatch):
     files = files_read(monkeypatch, learn, "train_rejection_model", Q.predict_receipt_rejection, spark, data_dir)
     assert files and all("/rejection_features-" in f for f in files)
+
+
+def test_null_counts_read_parsed_lines(spark, data_dir, monkeypatch):
+    files = files_read(monkeypatch, profile, "profile_nulls", Q.profile_nulls, spark, data_dir,
+                       lambda wh: wh.receipt_lines)
+    assert files and all("/parsed-" in f for f in files)

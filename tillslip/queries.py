@@ -304,7 +304,7 @@ def profile_value_counts(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 def profile_nulls(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Null and non-null counts for every column of the four model tables."""
-    return R.profile_nulls(warehouse(spark, exports_dir))
+    return R.profile_nulls(warehouse(spark, exports_dir).parsed_once())
 
 
 def profile_raw_keys(spark: SparkSession, exports_dir: str) -> DataFrame:
