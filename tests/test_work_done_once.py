@@ -4,8 +4,9 @@ import os
 
 import pytest
 
+from tillslip import blocks as B
 from tillslip import queries as Q
-from tillslip.plans import learn, profile
+from tillslip.plans import learn, pipeline, profile
 
 
 class Seen(Exception):
@@ -31,3 +32,8 @@ def test_null_counts_read_parsed_lines(spark, data_dir, monkeypatch):
     files = files_read(monkeypatch, profile, "profile_nulls", Q.profile_nulls, spark, data_dir,
                        lambda wh: wh.receipt_lines)
     assert files and all("/parsed-" in f for f in files)
+
+
+def test_keyed_tables_are_loaded_from_parsed_lines(spark, data_dir, monkeypatch):
+    files = files_read(monkeypatch, pipeline, "load_keyed", B.enforce_keys, spark, data_dir)
+    assert files and all("/parsed-" in f for f in files)
