@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -141,3 +142,14 @@ def test_receipt_items_equal_the_join(case):
     joined = wh.fct_items.join(wh.fct_receipts.select(*cols), "receipt_id")
     order = sorted(fused.columns)
     assert normalized(rows(fused.select(*order))) == normalized(rows(joined.select(*order)))
+
+
+def test_cleaning_is_compiled(spark, data_dir, tmp_path, capsys):
+    """Java leaves methods of more than 8,000 bytes uncompiled, many times slower."""
+    wh = Warehouse.from_exports(spark, os.path.join(data_dir, "sf0.001"))
+    wh.write_parsed(str(tmp_path))
+    wh = wh.read_parsed(str(tmp_path))
+    for rows in (wh.clean_receipts, wh.clean_items):
+        rows.explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert sizes and max(map(int, sizes)) <= 8000

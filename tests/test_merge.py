@@ -78,3 +78,15 @@ def test_the_first_slice_is_stored_once(spark, tmp_path, monkeypatch):
     assert stored == ["receipt_slice"] and merge.read_facts(store)["fct_receipts"].count() == 5
     assert merge.merge_receipts(store, parse_lines(lines)) == []
     assert stored == ["receipt_slice", "receipt_slice", "receipt_changes"]
+
+
+def test_facts_are_made_from_changed_receipts_only(spark, tmp_path, monkeypatch):
+    store, made, make = BucketStore(spark, str(tmp_path), 1), [], merge.facts_from_state
+    monkeypatch.setattr(merge, "facts_from_state", lambda state: made.append(state.count()) or make(state))
+    old = [line(spark, letter * 24, 1, "1") for letter in "abc"]
+    merge.merge_receipts(store, old[0].unionByName(old[1]).unionByName(old[2]))
+    merge.merge_receipts(store, line(spark, "b" * 24, 2, "2"))
+    assert made == [3, 1]
+    facts = merge.read_facts(store)
+    assert sorted(str(r.total_spent) for r in facts["fct_receipts"].collect()) == ["1.00", "1.00", "2.00"]
+    assert facts["fct_items"].count() == 6

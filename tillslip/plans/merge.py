@@ -2,7 +2,8 @@
 
 The store keeps the line that holds each receipt's current state, and the facts made from it,
 in buckets by receipt id.  A slice is compared with the buckets that its ids fall into; only
-those in which a receipt is new or changed are written again.
+those in which a receipt is new or changed are written again.  Facts are made from the lines of
+new and changed receipts alone; those of the others are copied.
 """
 
 from __future__ import annotations
@@ -65,11 +66,14 @@ def merge_receipts(store: BucketStore, parsed_receipts: DataFrame, version: str
     changed = sorted(row.bucket for row in later.select("bucket").distinct().collect())
     written = {}
     if changed:
-        kept = store.read("receipt_state", STATE, changed).join(later.select("_id"), "_id", "left_anti")
-        state = store.write("receipt_state", kept.unionByName(later.drop("bucket")), "_id", version)
-        written = {"receipt_state": state} | {
-            name: store.write(name, facts, "receipt_id", version)
-            for name, facts in zip(TABLES, facts_from_state(state))}
+        later = later.drop("bucket")
+        tables = {"receipt_state": (later, "_id")} | {
+            name: (facts, "receipt_id") for name, facts in zip(TABLES, facts_from_state(later))}
+        for name, (rows, key) in tables.items():
+            if store.holds(name, changed):
+                replaced = later.select(F.col("_id").alias(key))
+                rows = store.read(name, rows.schema, changed).join(replaced, key, "left_anti").unionByName(rows)
+            written[name] = store.write(name, rows, key, version)
     store.commit(version, written, changed, info)
     return changed
 
