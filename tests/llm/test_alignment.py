@@ -2,10 +2,12 @@
 
 import hashlib
 import os
+import tracemalloc
 from bisect import bisect_left
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -64,3 +66,13 @@ def test_against_plain_loops(spark, data_dir, monkeypatch, frequent):
 
 def test_no_rows(spark):
     assert alignment.align_tokens(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_borders_of_a_long_text_take_little_memory():
+    ends = np.full(200_000, 5), np.full(250_000, 4)
+    tracemalloc.start()
+    cuts = alignment.borders(*ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [cut.tolist() for cut in cuts] == [list(range(4, 200_001, 4)), list(range(5, 250_001, 5))]
+    assert peak < 20e6

@@ -1,8 +1,8 @@
 """Alignment of two tokenizers' tokens over the same texts.
 
-Both token sequences spell the same bytes.  Two dictionaries map the place where each token
-ends to its number; the places in both are the borders of groups, and each group holds one
-slice of either sequence.  Within a group every token of one side is linked to every token of
+Both token sequences spell the same bytes.  A table maps the place where each token of one
+sequence ends to its number; the places where one of the other ends too are the borders of
+groups, and each group holds one slice of either sequence.  Within a group every token of one side is linked to every token of
 the other.
 
 How many documents link two ids says which translation of an id is the usual one.  These
@@ -85,9 +85,11 @@ class Tokenizers:
 
 def borders(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of either side come before the end of each group."""
-    ends_a, ends_b = (dict(zip(np.cumsum(sizes).tolist(), range(1, len(sizes) + 1))) for sizes in (sizes_a, sizes_b))
-    common = sorted(ends_a.keys() & ends_b.keys())
-    return tuple(np.array(list(map(ends.__getitem__, common)), np.int64) for ends in (ends_a, ends_b))
+    ends_a, ends_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
+    number = np.zeros(int(ends_b[-1]) + 1, np.int64)
+    number[ends_b] = np.arange(1, len(ends_b) + 1)
+    met = number[ends_a]
+    return np.flatnonzero(met) + 1, met[met > 0]
 
 
 def links(a: np.ndarray, b: np.ndarray, cuts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
