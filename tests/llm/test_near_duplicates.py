@@ -3,8 +3,10 @@
 import os
 import random
 import re
+import tracemalloc
 
 from tillslip.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from tillslip.llm.words import words_per_text
 
 
 def brute_force(rows):
@@ -82,3 +84,12 @@ def test_near_copies_without_an_id(spark):
 
 def test_no_rows(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_hashing_many_texts_takes_little_memory():
+    texts = ["some words of a text " * 50] * 4000
+    tracemalloc.start()
+    assert sum(map(len, words_per_text(texts))) == 4000 * 250
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25e6

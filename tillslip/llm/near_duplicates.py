@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillslip.llm.common import checkpointed, new_name, text_of
-from tillslip.llm.words import mixed, shingle_hashes, words_per_text
+from tillslip.llm.words import in_rows, mixed, shingle_hashes, words_per_text
 from tillslip.operators.components import component_labels
 
 WORDS_IN_SHINGLE = 5
@@ -53,7 +53,7 @@ def set_name(tokens: np.ndarray) -> int:
 def _described(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per document, then the task's counts of hashed tokens in pieces."""
     counts = np.zeros(COUNTERS, np.int64)
-    for frame in frames:
+    for frame in in_rows(frames):
         rows = []
         for tokens in token_sets(frame["text"].tolist()):
             rows.append((len(tokens), set_name(tokens)))
@@ -145,7 +145,7 @@ def _similar(docs: DataFrame, described: DataFrame, counts: np.ndarray) -> DataF
 
     def rare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = set()  # One copy of each class is enough.
-        for frame in frames:
+        for frame in in_rows(frames):
             sets = {name: t for t in token_sets(frame["text"].tolist())
                     if len(t) and (name := set_name(t)) not in seen}
             seen.update(sets)
@@ -197,7 +197,7 @@ def _similar(docs: DataFrame, described: DataFrame, counts: np.ndarray) -> DataF
 
     def whole(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = set()  # Rows without an id may be repeated any number of times.
-        for frame in frames:
+        for frame in in_rows(frames):
             sets = {name: t for t in token_sets(frame["text"].tolist()) if (name := set_name(t)) not in seen}
             seen.update(sets)
             yield pd.DataFrame({"name": list(sets), "tokens": [t.tobytes() for t in sets.values()]})

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240607))
 _CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -57,7 +58,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total + np.uint64(width))
 
 
-def in_parts(texts: list[str], most: int = 1_000_000) -> Iterator[slice]:
+def in_parts(texts: list[str], most: int = 250_000) -> Iterator[slice]:
     """Slices of the texts of about ``most`` characters each, to bound memory."""
     start = size = 0
     for i, text in enumerate(texts):
@@ -69,6 +70,12 @@ def in_parts(texts: list[str], most: int = 1_000_000) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
+def in_rows(frames: Iterator[pd.DataFrame], most: int = 1000) -> Iterator[pd.DataFrame]:
+    """The rows in frames of ``most`` at most, to bound what is made of them at a time."""
+    for frame in frames:
+        yield from (frame.iloc[i:i + most] for i in range(0, len(frame), most))
+
+
 def words_per_text(texts: list[str]) -> Iterator[np.ndarray]:
     """Word hashes of one text after the other."""
     for part in in_parts(texts):
