@@ -2,6 +2,7 @@
 
 import random
 
+from tillslip.llm import repeats
 from tillslip.llm.repeats import repeated_passages
 
 
@@ -65,3 +66,44 @@ def test_a_passage_repeated_over_many_partitions(spark):
 
 def test_no_rows(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_all_pairs_agree_and_copies_are_not_sorted(spark, monkeypatch):
+    # Made-up texts: copies of one another with single words changed, so that passages overlap in many ways.
+    random.seed(3)
+    texts = []
+    for _ in range(6):
+        base = words(400)
+        for _ in range(5):
+            copy = list(base)
+            for place in random.sample(range(400), random.choice([0, 0, 2, 5])):
+                copy[place] = words(1)[0]
+            texts.append(copy[random.randrange(60):])
+    holders = {}
+    for doc_id, text in enumerate(texts):
+        for i in range(len(text) - 49):
+            holders.setdefault(tuple(text[i:i + 50]), set()).add(doc_id)
+    want = []
+    for doc_id, text in enumerate(texts):
+        for i in range(len(text) - 49):
+            if len(holders[tuple(text[i:i + 50])]) > 1:
+                if want and want[-1][0] == doc_id and i <= want[-1][2]:
+                    want[-1][2] = i + 50
+                else:
+                    want.append([doc_id, i, i + 50])
+    compared, shared = [], repeats._shared
+
+    def counted(places, side):
+        compared.append(places.count())
+        return shared(places, side)
+
+    monkeypatch.setattr(repeats, "_shared", counted)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = repeated_passages(docs.repartition(7)).collect()
+    assert sorted([r.doc_id, r.start, r.end] for r in found) == want
+    assert compared[0] > 0
+
+    compared.clear()
+    copies = spark.createDataFrame([(i, " ".join(texts[0])) for i in range(50)], "doc_id long, text string")
+    assert {(r.start, r.end) for r in repeated_passages(copies).collect()} == {(0, len(texts[0]))}
+    assert compared == [0, 0]

@@ -3,9 +3,13 @@
 Of all places in a text where a suffix could begin, only minimisers are kept: the place of
 the smallest hash of eight words in every stretch as long as the shortest passage.  A shared
 passage therefore has a kept place in common, wherever it stands.  Places whose eight words
-occur in one document only are dropped.  The others are sorted by the words that follow and
-compared with their neighbours, then sorted again by the words before; each match is
-extended to both sides.
+occur in one document only are dropped.
+
+Each place stands for the stretches that it was picked for.  Most places of copied texts have
+these words in common with another document from end to end, which a hash of them tells.  Only
+the others, mostly at the ends of passages, are sorted by the words that follow and compared
+with their neighbours, then sorted again by the words before; each match is extended to both
+sides.  Of places with equal words, those of two documents take part for all.
 
 Neighbours tell how far a place agrees with any other document on either side.  Where no
 single neighbour agrees as far on both sides, another document may still share a passage.
@@ -18,38 +22,45 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillslip.llm.common import checkpointed, text_of
-from tillslip.llm.words import mixed, shingle_hashes, words_per_text
+from tillslip.llm.common import text_of
+from tillslip.llm.words import mixed, run_hashes, shingle_hashes, words_per_text
+from tillslip.sources.tables import materialize
 
 #: Words in the shortest passage reported, and in the hash that picks a place.
 SHORTEST, GRAM = 50, 8
 WINDOW = SHORTEST - GRAM + 1
 BROADCAST_ROWS = 1_000_000
+PICKED = "gram long, doc_id long, place int, before int, after int, around long"
 PLACES = "gram long, doc_id long, place int, behind binary, ahead binary"
 #: Words before a place that a shortest passage around its eight words can have.
 BEFORE = SHORTEST - GRAM
 
 
-def minimisers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the smallest hash in each window, and these hashes."""
+def minimisers(words: np.ndarray) -> pd.DataFrame:
+    """Places of the smallest hash in each window, with these hashes.
+
+    ``before`` and ``after`` tell how far the stretches reach that a place was picked for, and
+    ``around`` is a hash of all their words.
+    """
     if len(words) < SHORTEST:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return pd.DataFrame({c: np.zeros(0, np.int64) for c in ("gram", "place", "before", "after", "around")})
     grams = shingle_hashes(words, GRAM)
     windows = np.lib.stride_tricks.sliding_window_view(grams, WINDOW)
-    places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return places, grams[places]
+    places, starts = np.unique(windows.argmin(axis=1) + np.arange(len(windows)), return_index=True)
+    ends = np.append(starts[1:], len(windows)) - 1 + SHORTEST
+    return pd.DataFrame({"gram": grams[places].astype(np.int64), "place": places, "before": places - starts,
+                         "after": ends - places, "around": run_hashes(words, starts, ends).astype(np.int64)})
 
 
 def _picked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         found = [minimisers(words) for words in words_per_text(frame["text"].tolist())]
-        yield pd.DataFrame({
-            "gram": np.concatenate([g for _, g in found]).astype(np.int64),
-            "doc_id": np.repeat(frame["doc_id"].to_numpy(), [len(g) for _, g in found]),
-            "place": np.concatenate([p for p, _ in found])})
+        if found:
+            yield pd.concat(found, ignore_index=True).assign(
+                doc_id=np.repeat(frame["doc_id"].to_numpy(), [len(rows) for rows in found]))
 
 
 def _with_context(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,8 +135,8 @@ def _shared(places: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
     schema = ("doc_id long, start long, end long, other_id long, gram long, place int, behind binary, "
               "ahead binary, reach int, rest int")
     order = ["gram", side, "doc_id", "place"]
-    found = checkpointed(places.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
-        _comparing(side), schema))
+    found = materialize(places.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+        _comparing(side), schema), "neighbours")
     edges = found.where("ahead is not null").select("gram", "doc_id", "place", "behind", "ahead")
     between = edges.coalesce(1).sortWithinPartitions(*order).mapInPandas(_comparing(side), schema)
     return (found.unionByName(between).where("other_id is not null").select("doc_id", "start", "end", "other_id"),
@@ -147,6 +158,11 @@ def _stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "start": place - BEFORE + first})
 
 
+def _other() -> Column:
+    """The id ``a`` of a group, or ``b`` for rows of ``a`` itself."""
+    return F.when(F.col("a") == F.col("doc_id"), F.col("b")).otherwise(F.col("a"))
+
+
 def _looked_up(places: DataFrame, ahead: DataFrame, behind: DataFrame) -> DataFrame:
     """Passages around the places where neighbours leave some open."""
     key = ["gram", "doc_id", "place"]
@@ -155,20 +171,19 @@ def _looked_up(places: DataFrame, ahead: DataFrame, behind: DataFrame) -> DataFr
                          none.alias("left"), none.alias("right_then")).unionByName(
         behind.select(*key, none.alias("right"), none.alias("left_then"),
                       F.least("reach", F.lit(BEFORE)).alias("left"), F.col("rest").alias("right_then")))
-    left_open = checkpointed(sides.groupBy(*key).agg(
+    left_open = materialize(sides.groupBy(*key).agg(
         F.max("right").alias("right"), F.min("left_then").alias("left_then"), F.max("left").alias("left"),
         F.min("right_then").alias("right_then")).where(
         (F.col("left") + F.col("right") >= SHORTEST) & (F.col("left_then") < F.col("left"))
-        & (F.col("right_then") < F.col("right"))).select(*key))
+        & (F.col("right_then") < F.col("right"))).select(*key), "open_places")
     stretches = lambda rows: rows.mapInPandas(_stretches, "stretch long, doc_id long, place int, start long")
     # Written first, so that the join may split a stretch that many documents hold.
-    common = checkpointed(stretches(places.join(left_open.select("gram").distinct(), "gram", "left_semi")).groupBy(
-        "stretch").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b"))
-    other = F.when(F.col("a") == F.col("doc_id"), F.col("b")).otherwise(F.col("a"))
+    common = materialize(stretches(places.join(left_open.select("gram").distinct(), "gram", "left_semi")).groupBy(
+        "stretch").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b"), "common_stretches")
     # Stretches around one place overlap, so they make one passage.
     return stretches(places.join(left_open, key, "left_semi")).join(common, "stretch").groupBy("doc_id", "place").agg(
         F.min("start").alias("start"), (F.max("start") + SHORTEST).alias("end"),
-        F.min(other).alias("other_id")).drop("place")
+        F.min(_other()).alias("other_id")).drop("place")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -181,16 +196,29 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    picked = docs.mapInPandas(_picked, "gram long, doc_id long, place int")
-    # Written first, so that the join may split a gram that many documents hold.
-    common = checkpointed(picked.groupBy("gram").agg(
-        F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("gram"))
-    kept = checkpointed(picked.join(common, "gram").groupBy("doc_id").agg(F.collect_set("place").alias("places")))
-    wanted = F.broadcast(kept) if kept.select(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[
-        0] <= BROADCAST_ROWS else kept
-    places = checkpointed(docs.join(wanted, "doc_id").mapInPandas(_with_context, PLACES))
+    picked = docs.mapInPandas(_picked, PICKED)
+    # Written first, so that the joins may split what many documents hold.
+    common = materialize(picked.groupBy("gram").agg(
+        F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("gram"), "common_grams")
+    kept = materialize(picked.join(common, "gram"), "kept_places")
+    around = ["gram", "around"]
+    first = materialize(kept.groupBy(*around).agg(F.min("doc_id").alias("a")), "first_holders")
+    # The two smallest ids that hold the same words; the second is null if there is one only.
+    held = materialize(kept.join(first, around).groupBy(*around, "a").agg(
+        F.min(F.when(F.col("doc_id") > F.col("a"), F.col("doc_id"))).alias("b")), "holders")
+    known = kept.join(held, around)
+    whole = known.where("b is not null").select(
+        "doc_id", (F.col("place") - F.col("before")).cast("long").alias("start"),
+        (F.col("place") + F.col("after")).cast("long").alias("end"), _other().alias("other_id"))
+    single = materialize(held.where("b is null").select("gram").distinct(), "compared_grams")
+    compared = known.where("b is null").unionByName(
+        known.where("doc_id in (a, b) and b is not null").join(single, "gram", "left_semi"))
+    wanted = materialize(compared.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "compared_places")
+    if wanted.select(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0] <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    places = materialize(docs.join(wanted, "doc_id").mapInPandas(_with_context, PLACES), "places")
     (one, ahead), (two, behind) = _shared(places, "ahead"), _shared(places, "behind")
-    spans = one.unionByName(two).unionByName(_looked_up(places, ahead, behind)).groupBy(
+    spans = whole.unionByName(one).unionByName(two).unionByName(_looked_up(places, ahead, behind)).groupBy(
         "doc_id", "start", "end").agg(F.min("other_id").alias("other_id"))
     order = Window.partitionBy("doc_id").orderBy("start", "end")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))

@@ -19,6 +19,7 @@ _GAP = np.zeros(256, bool)
 _GAP[[9, 10, 11, 12, 13, 32]] = True
 _CODES[_GAP] = 0
 _BASE = np.uint64(0x5851F42D4C957F2D)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _PLACES = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -58,6 +59,15 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total + np.uint64(width))
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words from each start up to its end; runs may overlap."""
+    powers = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(words), _BASE)))
+    sums = np.append(np.uint64(0), np.cumsum(words * powers[:-1]))
+    # Divided by the power at the start, so that a run has the same hash wherever it stands.
+    shift = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(words), _INVERSE)))[starts]
+    return mixed((sums[ends] - sums[starts]) * shift + (ends - starts).astype(np.uint64))
+
+
 def in_parts(texts: list[str], most: int = 250_000) -> Iterator[slice]:
     """Slices of the texts of about ``most`` characters each, to bound memory."""
     start = size = 0
