@@ -2,11 +2,14 @@
 
 import os
 
+import pyarrow.dataset
 import pytest
 
 from tillslip import blocks as B
 from tillslip import queries as Q
 from tillslip.plans import learn, pipeline, profile
+from tillslip.plans.model import Warehouse
+from tillslip.sources.raw import EXPORT_TABLES
 
 
 class Seen(Exception):
@@ -37,3 +40,12 @@ def test_null_counts_read_parsed_lines(spark, data_dir, monkeypatch):
 def test_keyed_tables_are_loaded_from_parsed_lines(spark, data_dir, monkeypatch):
     files = files_read(monkeypatch, pipeline, "load_keyed", B.enforce_keys, spark, data_dir)
     assert files and all("/parsed-" in f for f in files)
+
+
+def test_parsed_documents_are_stored_whole(spark, tmp_path):
+    # A line made up for the test.
+    lines = spark.createDataFrame([(None, '{"_id": {"$oid": "r"}, "userId": "u"}')], "exported_at timestamp, doc string")
+    Warehouse.from_raw(spark, lines, lines, lines).write_parsed(str(tmp_path))
+    for export in EXPORT_TABLES:
+        stored = pyarrow.dataset.dataset(f"{tmp_path}/{export}", format="parquet").schema.field("v").type
+        assert {field.name for field in stored} == {"value", "metadata"}
