@@ -67,6 +67,20 @@ def test_a_refresh_keeps_its_exports_while_another_job_writes_there(spark, data_
     assert dict(rows(P.refresh_warehouse(wh, str(tmp_path)).counts))["dim_users"] == wh.dim_users.count() > 0
 
 
+def test_a_newer_state_without_items_replaces_older_items(spark, tmp_path):
+    # Receipts made up for the test; every state is exported, the newest counts in the model.
+    state = '{"_id": {"$oid": "%s"}, "modifyDate": {"$date": %d}, "rewardsReceiptItemList": %s}'
+    states = [("r", 1, '[{"barcode": "1"}]'), ("r", 2, "[]"), ("s", 1, '[{"barcode": "2"}, {}]')]
+    receipts = spark.createDataFrame([(None, state % s) for s in states], "exported_at timestamp, doc string")
+    wh = Warehouse.from_raw(spark, receipts, receipts.limit(0), receipts.limit(0))
+    result = P.refresh_warehouse(wh, str(tmp_path))
+    model = P.read_model(spark, result.model_root)
+    assert sorted(rows(model["fct_items"].select("item_id", "barcode"))) == [("s:0", "2"), ("s:1", None)]
+    assert sorted(rows(model["fct_receipts"].select("receipt_id"))) == [("r",), ("s",)]
+    items = spark.read.parquet(f"{tmp_path}/staging/run={result.version}/stg_items")
+    assert sorted(rows(items.select("receipt_id", "item_pos"))) == [("r", 0), ("s", 0), ("s", 1)]
+
+
 def test_one_failing_staging_table_is_named_and_the_others_load(spark, data_dir, tmp_path):
     wh = Warehouse.from_exports(spark, os.path.join(data_dir, "sf0.001"))
     for name in ("brands", "users", "items"):

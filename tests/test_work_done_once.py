@@ -42,6 +42,11 @@ def test_keyed_tables_are_loaded_from_parsed_lines(spark, data_dir, monkeypatch)
     assert files and all("/parsed-" in f for f in files)
 
 
+def test_a_refresh_exports_stored_cleaned_rows(spark, data_dir, monkeypatch):
+    files = files_read(monkeypatch, pipeline, "write_clean_export", B.run_pipeline, spark, data_dir)
+    assert files and all("/cleaned/" in f for f in files)
+
+
 def test_parsed_documents_are_stored_whole(spark, tmp_path):
     # A line made up for the test.
     lines = spark.createDataFrame([(None, '{"_id": {"$oid": "r"}, "userId": "u"}')], "exported_at timestamp, doc string")
